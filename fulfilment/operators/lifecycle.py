@@ -74,7 +74,9 @@ def stall_episodes(events: DataFrame, gap_ms: int = EPISODE_GAP_MS, threshold_mi
     short of ``gap_ms``: events exactly ``gap_ms`` apart then fall in separate episodes.
     Session merging is done partially in each task before the shuffle.
     """
-    stalls = events.where(C.is_stalled()).withColumn("t", C.event_time())
+    stalls = events.where(C.is_stalled())
+    if "t" not in stalls.columns:
+        stalls = stalls.withColumn("t", C.event_time())
     gap = f"{gap_ms * 1000 - 1} microseconds"
     ep = stalls.groupBy("order_id", F.session_window("t", gap).alias("s")).agg(
         F.min_by("facility_id", "seq").alias("facility_id"),
