@@ -107,7 +107,7 @@ def land_warehouse(spark: SparkSession, events: DataFrame, database: str, locati
 def warehouse_sink(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "warehouse_sink")
     database = sinks.table_name("warehouse", run)
-    land_warehouse(spark, read_order_events(spark, source_dir), database, f"{run}/warehouse")
+    land_warehouse(spark, Q.read_events_stream(spark, source_dir), database, f"{run}/warehouse")
     frames = [spark.table(f"{database}.{t}").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("name"), "rows")
               for t in ("enriched_events", "facility_metrics")]
     return frames[0].unionByName(frames[1])

@@ -118,3 +118,38 @@ def stream_facility_metrics_event_time(spark: SparkSession, source_dir: str) ->
     enriched = E.enrich(Q.read_events_stream(spark, source_dir))
     Q.await_all([Q.start_facility_metrics(enriched, run, time_col="event_timestamp")])
     return spark.read.schema(S.FACILITY_METRICS).parquet(f"{run}/facility_metrics")
+
+
+def _closed_by_watermark(sql: str) -> str:
+    """Rows of a windowed result whose window the 30-second arrival watermark has closed."""
+    return f"""
+SELECT * FROM ({sql}) AS r
+WHERE r.window_end <= (
+  SELECT max(rowtime) - INTERVAL 30 SECOND FROM order_events
+  WHERE order_id IS NOT NULL AND facility_id IS NOT NULL AND order_state IS NOT NULL
+    AND region IS NOT NULL AND customer_id IS NOT NULL)
+"""
+
+
+def _reference_sql():
+    from fulfilment.plans import core, lifecycle, quality
+
+    metrics = _closed_by_watermark(core.FACILITY_METRICS_SQL)
+    features = _closed_by_watermark(core.ML_FEATURES_SQL)
+    counts = f"""
+SELECT 'enriched_events' AS sink, count(*)::BIGINT AS rows FROM order_events
+WHERE order_id IS NOT NULL AND facility_id IS NOT NULL AND order_state IS NOT NULL
+  AND region IS NOT NULL AND customer_id IS NOT NULL
+UNION ALL SELECT 'facility_metrics', count(*)::BIGINT FROM ({metrics})
+UNION ALL SELECT 'ml_features', count(*)::BIGINT FROM ({features})
+"""
+    status = f"""
+SELECT *, is_open AND last_event_ms < max(last_event_ms) OVER () - 30000 - 86400000 AS timed_out
+FROM ({lifecycle.ORDER_STATUS_SQL})
+"""
+    quarantine = f"SELECT * FROM ({quality.CONTRACT_CHECK_SQL}) WHERE violations <> ''"
+    return metrics, features, counts, status, quarantine
+
+
+(STREAM_FACILITY_METRICS_SQL, STREAM_ML_FEATURES_SQL, RUN_STREAMING_JOBS_SQL, STREAM_ORDER_STATUS_SQL,
+ STREAM_CONTRACT_CHECK_SQL) = _reference_sql()

@@ -1,124 +1,89 @@
-"""Order tracker as a stateful stream: one small state record per order, kept up to date.
-
-``applyInPandasWithState`` folds each order's new events into a fixed-size state:
-the first and last event by lifecycle sequence, counts, a terminal marker and the
-hashes of events already seen (so redelivered and retried copies count once).
-Rows arrive in Arrow chunks, so an order with many new events is folded chunk by
-chunk rather than held whole. A terminal event closes the order; a closed order's
-state is kept until its event-time timeout so a straggler cannot reopen it, then
-released. An open order idle for ``timeout`` of event time is reported as timed
-out and released. Updated rows are upserted into a status table keyed by order.
+"""Order tracker as a stateful stream, kept in the JVM state store.
+
+Each order's events are folded by a streaming aggregate keyed by order id and a
+tumbling window of arrival time as long as the idle timeout (a day). The
+aggregate's state for an order lives only while that window is open; once the
+watermark passes its end the state is released. Everything the status needs is
+mergeable (first and last event by lifecycle sequence, time bounds, counts, a
+terminal marker), so a window emits partial status rows in update mode, each
+micro-batch appends them to a versioned log, and the status table merges the
+latest partial of every (order, window). A terminal event closes an order for
+good: later events only add to its counts, they never reopen it.
+
+Redelivered and retried copies (equal but for rowtime) are dropped within the
+watermark before the aggregate, so they count once. An open order whose last
+event lies more than the timeout before the newest event time (minus the
+watermark delay) is reported as timed out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from fulfilment import schemas as S
 from fulfilment.functions import columns as C
-from fulfilment.operators import status_table as ST
+from fulfilment.operators.status_table import STATUS_COLUMNS
 
 DAY_MS = 86_400_000
-
-STATUS_SCHEMA = ("order_id string, facility_id string, latest_state string, first_event_ms long, "
-                 "last_event_ms long, events long, is_open boolean, timed_out boolean")
-STATE_SCHEMA = ("facility_id string, first_key string, latest_state string, last_key string, first_event_ms long, "
-                "last_event_ms long, events long, closed boolean, seen array<long>")
-_SEQ_FIELDS = ["event_timestamp", "pos", "previous_state", "facility_id", "facility_type", "region",
-               "customer_id", "item_count", "order_value", "priority_tier"]
-
-
-def _key(row) -> tuple:
-    """Sort key of an event; NULLs sort first, as in the batch sequence."""
-    out = []
-    for f in _SEQ_FIELDS:
-        v = row[f]
-        out.append((0, "") if v is None or (isinstance(v, float) and v != v) else (1, v))
-    return tuple(out)
-
-
-def _encode(key: tuple) -> str:
-    import json
-
-    return json.dumps(key)
-
-
-def _decode(text: str) -> tuple:
-    import json
-
-    return tuple(tuple(x) for x in json.loads(text))
-
-
-def track_orders(events: DataFrame, timeout_ms: int = DAY_MS, watermark: str = "30 seconds") -> DataFrame:
-    """Streaming status per order, emitted in update mode whenever an order changes or times out."""
-    prepared = events.where(C.enriched_ok()).select(
-        "order_id", "rowtime", *[c for c in _SEQ_FIELDS if c != "pos"], "order_state",
-        C.state_position().alias("pos"),
-        F.xxhash64(F.to_json(F.struct(*S.V2_FIELDS), {"ignoreNullFields": "false"})).alias("event_hash"),
-    ).withWatermark("rowtime", watermark)
-
-    def fold(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        order_id = key[0]
-        if state.hasTimedOut:
-            s = state.get
-            state.remove()
-            if not s[7]:
-                yield pd.DataFrame([{"order_id": order_id, "facility_id": s[0], "latest_state": s[2],
-                                     "first_event_ms": s[4], "last_event_ms": s[5], "events": s[6],
-                                     "is_open": True, "timed_out": True}])
-            return
-        if state.exists:
-            fac, fk, latest, lk, first_ms, last_ms, n, closed, seen = state.get
-            fk, lk, seen = _decode(fk), _decode(lk), set(seen or [])
-        else:
-            fac, fk, latest, lk, first_ms, last_ms, n, closed, seen = None, None, None, None, None, None, 0, False, set()
-        for pdf in chunks:
-            for row in pdf.to_dict("records"):
-                h = int(row["event_hash"])
-                if h in seen:
-                    continue
-                seen.add(h)
-                n += 1
-                k = _key(row)
-                ts = int(row["event_timestamp"])
-                if fk is None or k < fk:
-                    fk, fac = k, row["facility_id"]
-                if lk is None or k > lk:
-                    lk, latest = k, row["order_state"]
-                first_ms = ts if first_ms is None else min(first_ms, ts)
-                last_ms = ts if last_ms is None else max(last_ms, ts)
-                closed = closed or row["order_state"] in S.TERMINAL_STATES
-        state.update((fac, _encode(fk), latest, _encode(lk), first_ms, last_ms, n, closed, list(seen)))
-        # Idle orders time out a day of event time after their last event; a closed order is
-        # kept for the same span so a straggler cannot reopen it. Never earlier than the watermark.
-        state.setTimeoutTimestamp(max(last_ms + timeout_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame([{"order_id": order_id, "facility_id": fac, "latest_state": latest,
-                             "first_event_ms": first_ms, "last_event_ms": last_ms, "events": n,
-                             "is_open": not closed, "timed_out": False}])
-
-    return prepared.groupBy("order_id").applyInPandasWithState(
-        fold, STATUS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+WATERMARK_MS = 30_000
+PARTIAL_COLUMNS = ["order_id", "window_start", "first", "last", "first_event_ms", "last_event_ms", "events",
+                   "closed"]
+
+
+def track_orders(events: DataFrame, timeout: str = "1 day", copy_horizon: str = "10 minutes") -> DataFrame:
+    """Partial status per order and arrival window, emitted in update mode as events arrive."""
+    prepared = events.where(C.enriched_ok()).withColumn("seq", C.lifecycle_sequence()).withWatermark(
+        "rowtime", copy_horizon)
+    prepared = prepared.dropDuplicatesWithinWatermark(list(S.V2_FIELDS))
+    agg = prepared.groupBy("order_id", F.window("rowtime", timeout).alias("w")).agg(
+        F.min(F.struct(F.col("seq"), F.col("facility_id"))).alias("first"),
+        F.max(F.struct(F.col("seq"), F.col("order_state"))).alias("last"),
+        F.min("event_timestamp").alias("first_event_ms"),
+        F.max("event_timestamp").alias("last_event_ms"),
+        F.count(F.lit(1)).alias("events"),
+        F.bool_or(C.is_terminal()).alias("closed"),
+    )
+    return agg.select("order_id", F.col("w.start").alias("window_start"), *PARTIAL_COLUMNS[2:])
 
 
 def start_order_tracker(spark: SparkSession, events: DataFrame, store: str, trigger: str | None = "availableNow",
-                        timeout_ms: int = DAY_MS):
-    """Run the tracker and upsert every micro-batch of changed orders into the status log under ``store``."""
-    columns = ST.STATUS_COLUMNS + ["timed_out"]
+                        timeout: str = "1 day"):
+    """Run the tracker, appending each micro-batch's partial rows to the log under ``store``.
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        (batch.select(*columns).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{store}/status"))
+    A replayed micro-batch overwrites its own partition, so the log stays exactly-once.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{store}/partials"))
 
-    w = track_orders(events, timeout_ms).writeStream.outputMode("update").option(
-        "checkpointLocation", f"{store}/_checkpoints/tracker").foreachBatch(upsert)
+    w = track_orders(events, timeout).writeStream.outputMode("update").option(
+        "checkpointLocation", f"{store}/_checkpoints/tracker").foreachBatch(append)
     w = w.trigger(availableNow=True) if trigger in (None, "availableNow") else w.trigger(processingTime=trigger)
     return w.start()
 
 
+def merge_partials(partials: DataFrame, timeout_ms: int = DAY_MS, watermark_ms: int = WATERMARK_MS) -> DataFrame:
+    """Status per order from the partial log: latest version per (order, window), then merged per order."""
+    rest = [c for c in PARTIAL_COLUMNS if c not in ("order_id", "window_start")]
+    latest = partials.groupBy("order_id", "window_start").agg(
+        F.max_by(F.struct(*rest), F.col("batch_id")).alias("p")).select("order_id", "p.*")
+    status = latest.groupBy("order_id").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.min("first_event_ms").alias("first_event_ms"), F.max("last_event_ms").alias("last_event_ms"),
+        F.sum("events").cast("long").alias("events"), F.bool_or("closed").alias("closed"),
+    )
+    newest = status.agg(F.max("last_event_ms")).scalar()
+    is_open = ~F.col("closed")
+    return status.select(
+        "order_id",
+        F.col("first.facility_id").alias("facility_id"),
+        F.col("last.order_state").alias("latest_state"),
+        "first_event_ms", "last_event_ms", "events",
+        is_open.alias("is_open"),
+        (is_open & (F.col("last_event_ms") < newest - F.lit(watermark_ms + timeout_ms))).alias("timed_out"),
+    )
+
+
 def read_tracked_status(spark: SparkSession, store: str) -> DataFrame:
-    return ST.latest_versions(spark.read.parquet(f"{store}/status"), "order_id", ST.STATUS_COLUMNS + ["timed_out"])
+    return merge_partials(spark.read.parquet(f"{store}/partials")).select(*STATUS_COLUMNS, "timed_out")
