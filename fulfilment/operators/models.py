@@ -8,23 +8,24 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 FEATURE_COLUMNS = ["rolling_order_volume", "rolling_cancel_rate", "rolling_avg_value", "sla_breach_flag"]
 
 
-def features_at_creation(orders: DataFrame, features: DataFrame, slide_ms: int = 300_000) -> DataFrame:
-    """Each order with the rolling features of its facility's latest window that closed by its creation.
+def features_at(orders: DataFrame, features: DataFrame, time_col: str = "dispatched_ms", slide_ms: int = 300_000
+                ) -> DataFrame:
+    """Each order with the rolling features of its facility's latest window closed by ``time_col``.
 
-    That window ends at the last slide boundary at or before creation, so the lookup is an
+    That window ends at the last slide boundary at or before the instant, so the lookup is an
     equi-join on (facility, window end) rather than a range join. Facility groups whose type
     or region drifted are folded into the one with the most events.
     """
     per_facility = features.groupBy("facility_id", "window_end").agg(
         F.max_by(F.struct(*FEATURE_COLUMNS), F.col("rolling_order_volume")).alias("f"))
-    keyed = orders.withColumn("window_end", F.timestamp_millis(F.floor(F.col("created_ms") / slide_ms) * slide_ms))
+    keyed = orders.withColumn("window_end", F.timestamp_millis(F.floor(F.col(time_col) / slide_ms) * slide_ms))
     joined = keyed.join(per_facility, ["facility_id", "window_end"], "left")
     return joined.select(
         *orders.columns,
@@ -38,25 +39,30 @@ def held_out(col: str = "order_id", percent: int = 20):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(100)) < F.lit(percent)
 
 
-def train_delivery_time(examples: DataFrame, label: str = "cycle_minutes", seed: int = 7) -> DataFrame:
-    """Fit a gradient-boosted regressor on the training split and predict every order.
+def train_delivery_time(examples: DataFrame, label: str = "cycle_minutes", kind: str = "linear", seed: int = 7
+                        ) -> DataFrame:
+    """Fit a regressor of delivery minutes on the training split and predict every order.
 
-    Returns each order with ``split`` (train or test) and ``predicted_minutes``.
+    Inputs are the facility features at dispatch, the minutes the order already took to be
+    dispatched, and its item count and value. ``kind`` is ``linear`` (one pass over the
+    data) or ``gbt`` (boosted trees). Returns each order with ``split`` and ``predicted_minutes``.
     """
-    inputs = FEATURE_COLUMNS + ["has_features_d", "item_count_d", "order_value_d", "created_hour"]
+    inputs = FEATURE_COLUMNS + ["has_features_d", "elapsed_minutes", "item_count_d", "order_value_d"]
     prepared = examples.select(
         "*",
         F.col("has_features").cast("double").alias("has_features_d"),
+        ((F.col("dispatched_ms") - F.col("created_ms")) / F.lit(60_000.0)).alias("elapsed_minutes"),
         F.col("item_count").cast("double").alias("item_count_d"),
         F.col("order_value").cast("double").alias("order_value_d"),
-        F.hour(F.timestamp_millis(F.col("created_ms"))).cast("double").alias("created_hour"),
         F.when(held_out(), F.lit("test")).otherwise(F.lit("train")).alias("split"),
     )
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=inputs, outputCol="x", handleInvalid="keep"),
-        GBTRegressor(featuresCol="x", labelCol=label, predictionCol="predicted_minutes", maxIter=30, maxDepth=4,
-                     seed=seed),
-    ])
+    if kind == "gbt":
+        regressor = GBTRegressor(featuresCol="x", labelCol=label, predictionCol="predicted_minutes", maxIter=20,
+                                 maxDepth=4, seed=seed)
+    else:
+        regressor = LinearRegression(featuresCol="x", labelCol=label, predictionCol="predicted_minutes",
+                                     regParam=0.01, solver="normal")
+    pipeline = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="x", handleInvalid="keep"), regressor])
     model = pipeline.fit(prepared.where(F.col("split") == "train"))
     return model.transform(prepared).select(*examples.columns, "split", "predicted_minutes")
 
