@@ -63,6 +63,7 @@ def train_delivery_time(examples: DataFrame, label: str = "cycle_minutes", kind:
         regressor = LinearRegression(featuresCol="x", labelCol=label, predictionCol="predicted_minutes",
                                      regParam=0.01, solver="normal")
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="x", handleInvalid="keep"), regressor])
+    prepared = prepared.persist()
     model = pipeline.fit(prepared.where(F.col("split") == "train"))
     return model.transform(prepared).select(*examples.columns, "split", "predicted_minutes")
 

@@ -16,7 +16,7 @@ from fulfilment.functions import columns as C
 # Rank error of the quantile sketch is about 1 / accuracy of the group size.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+DISTINCT_RSD = 0.02
 
 
 def lag_quantiles(enriched: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

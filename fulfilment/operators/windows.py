@@ -88,6 +88,9 @@ def ml_features(df: DataFrame, size: str = "15 minutes", slide: str = "5 minutes
         raise ValueError("breach must be 'entered' or 'stalled'")
     flag = C.entered_processing() if breach == "entered" else C.is_stalled()
     df, tcol = _with_event_time(df, time_col)
+    size_s, slide_s = _seconds(size), _seconds(slide)
+    if not df.isStreaming and size_s % slide_s == 0:
+        return _features_from_slides(df, tcol, size_s, slide_s, flag)
     df = _windowed(df, tcol, None, watermark)
     agg = df.groupBy(hop(tcol, size, slide).alias("window"), *GROUP_COLUMNS).agg(
         F.count(F.lit(1)).alias("rolling_order_volume"),
@@ -96,3 +99,39 @@ def ml_features(df: DataFrame, size: str = "15 minutes", slide: str = "5 minutes
         (F.count_if(flag) > 0).alias("sla_breach_flag"),
     )
     return _flatten(agg, ["rolling_order_volume", "rolling_cancel_rate", "rolling_avg_value", "sla_breach_flag"])
+
+
+def _seconds(text: str) -> int:
+    num, unit = text.split()
+    return int(num) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+
+
+def _features_from_slides(df: DataFrame, tcol: str, size_s: int, slide_s: int, flag: Column) -> DataFrame:
+    """Batch sliding windows in two steps: aggregate each slide-long tumbling window once, then
+    fan the (much smaller) partials out to the ``size / slide`` sliding windows holding them.
+
+    Every event is aggregated once instead of once per overlapping window, and the second
+    shuffle carries one row per group and slide. Only exact in batch: on a stream, an event
+    too late for its slide can still belong to open sliding windows.
+    """
+    slide_us = slide_s * 1_000_000
+    part = df.groupBy(F.window(tcol, f"{slide_s} seconds").alias("w"), *GROUP_COLUMNS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.col("order_value").cast("double")).alias("v"),
+        F.count_if(C.is_cancelled()).alias("c"),
+        F.count_if(flag).alias("f"),
+    )
+    fanned = part.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(size_s // slide_s - 1)))).withColumn(
+        "start_us", F.unix_micros(F.col("w.start")) - F.col("i") * F.lit(slide_us))
+    agg = fanned.groupBy("start_us", *GROUP_COLUMNS).agg(
+        F.sum("n").alias("n"), F.sum("v").alias("v"), F.sum("c").alias("c"), F.sum("f").alias("f"))
+    start = F.timestamp_micros(F.col("start_us"))
+    return agg.select(
+        F.col("facility_id").alias("key"), *GROUP_COLUMNS,
+        start.alias("window_start"),
+        F.timestamp_micros(F.col("start_us") + F.lit(size_s * 1_000_000)).alias("window_end"),
+        F.col("n").alias("rolling_order_volume"),
+        (F.col("c").cast("double") / F.col("n").cast("double")).alias("rolling_cancel_rate"),
+        (F.col("v") / F.col("n").cast("double")).alias("rolling_avg_value"),
+        (F.col("f") > 0).alias("sla_breach_flag"),
+    )

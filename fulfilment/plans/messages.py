@@ -74,10 +74,9 @@ def to_records(enriched: DataFrame, schema_id: int = ENRICHED_SCHEMA_ID, partiti
         *[c for c in enriched.columns if c not in ("processing_time", "rowtime")],
         F.unix_millis("processing_time").alias("processing_time"),
     )
-    framed = avro.encode_values(rows, S.avro_enriched_event_schema(), schema_id)
-    return framed.select(
+    return rows.select(
         F.encode(F.col("facility_id"), "UTF-8").alias("key"),
-        F.col("value"),
+        avro.avro_binary(S.avro_enriched_event_schema(), schema_id).alias("value"),
         F.pmod(F.hash(F.col("facility_id")), F.lit(partitions)).cast("int").alias("partition"),
     )
 

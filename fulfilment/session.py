@@ -11,14 +11,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for; callers building their own session may apply them.
+# Settings the jobs are tuned for on a large cluster; callers building their own session may apply them.
+# Shuffles start wide and AQE coalesces them to ~256 MB partitions, so one setting serves any scale;
+# streaming state (windows, deduplication) lives in RocksDB so it is not bounded by executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "8000",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

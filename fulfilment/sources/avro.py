@@ -3,9 +3,10 @@
 Tables are read and written by Spark's Avro file format with an explicit schema, so
 enum symbols and NOT NULL fields are enforced on write and defaults are filled on
 read. Single message values (a 0 magic byte, a 4-byte big-endian schema id, then
-one Avro binary record) are decoded and encoded by the small codec below, which
-runs inside ``mapInPandas`` on Arrow batches: Spark partitions the records, and each
-task walks only its own batch.
+one Avro binary record) are encoded JVM-side by :func:`avro_binary`, built from
+Spark column expressions, and decoded by the small codec below, which runs inside
+``mapInPandas`` on Arrow batches: Spark partitions the records, and each task walks
+only its own batch.
 """
 
 from __future__ import annotations
@@ -246,22 +247,70 @@ def decode_messages(records: DataFrame, writers: dict, reader_schema_json: str,
     return records.select("msg_value", *passthrough).mapInPandas(run, out_schema.replace(":", " "))
 
 
-def encode_values(df: DataFrame, schema_json: str, schema_id: int, value_col: str = "value",
-                  ts_millis: tuple[str, ...] = ()) -> DataFrame:
-    """Add ``value_col``: the registry-framed Avro encoding of each row's schema fields.
+# JVM-side encoding: the Avro binary of a flat record built from Spark column expressions,
+# so framing runs in whole-stage code rather than in Python workers.
 
-    Columns named in ``ts_millis`` must already hold epoch milliseconds.
-    """
-    fields = _fields(schema_json)
-    names = [n for n, _, _ in fields]
-    keep = df.columns
-    out_schema = df.select(*keep).schema.add(value_col, "binary")
+def _byte(x) -> "Column":
+    from pyspark.sql import functions as F
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            recs = pdf[names].astype(object).where(pdf[names].notna(), None).to_dict("records")
-            pdf = pdf.copy()
-            pdf[value_col] = [frame(schema_id, encode_record(fields, r)) for r in recs]
-            yield pdf
+    return F.unhex(F.lpad(F.hex(x.bitwiseAND(F.lit(0xFF))), 2, "0"))
+
+
+def _varint(z) -> "Column":
+    """Unsigned base-128 varint of a long (already zigzagged), least significant group first."""
+    from pyspark.sql import functions as F
+
+    parts = []
+    for i in range(10):
+        group = F.shiftrightunsigned(z, 7 * i).bitwiseAND(F.lit(0x7F))
+        more = F.shiftrightunsigned(z, 7 * (i + 1)) != F.lit(0)
+        b = _byte(F.when(more, group.bitwiseOR(F.lit(0x80))).otherwise(group))
+        parts.append(b if i == 0 else F.when(F.shiftrightunsigned(z, 7 * i) != F.lit(0), b)
+                     .otherwise(F.lit(bytearray())))
+    return F.concat(*parts)
+
+
+def _zigzag(v) -> "Column":
+    from pyspark.sql import functions as F
+
+    v = v.cast("long")
+    return F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
+
+
+def _encode_column(t, c) -> "Column":
+    from pyspark.sql import functions as F
+
+    if isinstance(t, list):
+        null_at = t.index("null")
+        other = [b for b in t if b != "null"][0]
+        return F.when(c.isNull(), _varint(_zigzag(F.lit(null_at)))).otherwise(
+            F.concat(_varint(_zigzag(F.lit(1 - null_at))), _encode_column(other, c)))
+    if isinstance(t, dict):
+        if t["type"] == "enum":
+            idx = None
+            for i, sym in enumerate(t["symbols"]):
+                idx = (F.when(c == F.lit(sym), F.lit(i)) if idx is None else idx.when(c == F.lit(sym), F.lit(i)))
+            return _varint(_zigzag(idx.otherwise(F.raise_error(F.lit("value outside the enum")))))
+        return _encode_column(t["type"], c)
+    if t in ("int", "long"):
+        return _varint(_zigzag(c))
+    if t == "string":
+        raw = F.encode(c, "UTF-8")
+        return F.concat(_varint(_zigzag(F.octet_length(raw))), raw)
+    if t == "boolean":
+        return _byte(F.when(c, F.lit(1)).otherwise(F.lit(0)))
+    if t == "float":
+        bits = F.call_function("java_method", F.lit("java.lang.Float"), F.lit("floatToIntBits"), c.cast("float"))
+        return F.concat(*[_byte(F.shiftright(bits, 8 * i)) for i in range(4)])
+    raise AvroError(f"unsupported type {t}")
+
+
+def avro_binary(schema_json: str, schema_id: int | None = None) -> "Column":
+    """Column holding each row's Avro binary encoding under ``schema_json`` (fields by name),
+    prefixed with the registry frame when ``schema_id`` is given."""
+    from pyspark.sql import functions as F
 
-    return df.mapInPandas(run, out_schema)
+    parts = [_encode_column(t, F.col(name)) for name, t, _ in _fields(schema_json)]
+    if schema_id is not None:
+        parts = [F.lit(bytearray(bytes([MAGIC]) + struct.pack(">I", schema_id)))] + parts
+    return F.concat(*parts)

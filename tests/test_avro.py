@@ -88,6 +88,20 @@ def test_published_values_decode_to_their_rows(spark, sf001):
     assert all(len(p) == 1 for p in rows.values())
 
 
+def test_jvm_encoding_equals_the_codec_byte_for_byte(spark, odd):
+    from pyspark.sql import functions as F
+
+    enriched = E.enrich(read_table(spark, odd, "order_events")).withColumn(
+        "processing_time", F.unix_millis("processing_time"))
+    schema = S.avro_enriched_event_schema()
+    fields = avro._fields(schema)
+    rows = enriched.withColumn("value", avro.avro_binary(schema, 9)).collect()
+    for r in rows:
+        d = r.asDict()
+        assert bytes(d["value"]) == avro.frame(9, avro.encode_record(fields, d))
+        assert avro.decode_record(fields, bytes(d["value"])[5:]) == {n: d[n] for n, _, _ in fields}
+
+
 def test_avro_file_write_rejects_unknown_symbol(spark, tmp_path):
     bad = frame(spark, [event("A", "FAC-001", None, "processing", 10.0, at(0))]).select(*S.V2_FIELDS)
     with pytest.raises(Exception):

@@ -34,10 +34,10 @@ def test_facility_metrics_shuffles_once_with_partial_aggregation(spark, sf001):
     assert "EvalPython" not in plan
 
 
-def test_ml_features_expands_before_one_shuffle(spark, sf001):
+def test_batch_ml_features_aggregate_slides_before_fanning_out(spark, sf001):
     plan = _plan(W.ml_features(core.enriched_events(spark, sf001)))
-    assert plan.count("Exchange (") == 1
-    assert "Expand" in plan
+    assert "Expand" not in plan
+    assert "Generate" in plan and plan.count("Exchange (") == 2
 
 
 def test_report_scan_reads_only_needed_columns(spark, sf001):
