@@ -144,3 +144,39 @@ def avro_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 AVRO_ROUND_TRIP_SQL = f"SELECT {', '.join(S.V2_FIELDS)} FROM ({CONTRACT_CHECK_SQL}) WHERE violations = ''"
+
+
+FACILITY_CAPACITY_UTILIZATION_SQL = """
+WITH created AS (
+  SELECT facility_id, floor(event_timestamp / 3600000)::BIGINT * 3600000 AS hour_ms
+  FROM order_events
+  WHERE order_id IS NOT NULL AND facility_id IS NOT NULL AND order_state IS NOT NULL
+    AND region IS NOT NULL AND customer_id IS NOT NULL AND order_state = 'ORDER_CREATED'
+), hourly AS (SELECT facility_id, hour_ms, count(*)::BIGINT AS created_orders FROM created GROUP BY 1, 2)
+SELECT h.facility_id, to_timestamp(h.hour_ms / 1000) AS hour, h.created_orders, f.capacity_per_hour,
+       h.created_orders / f.capacity_per_hour AS utilization
+FROM hourly h LEFT JOIN facilities f ON h.facility_id = f.facility_id
+"""
+
+
+def facility_capacity_utilization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders created per facility and hour against the facility's planned hourly capacity."""
+    from fulfilment.operators.capacity import capacity_utilization
+
+    return capacity_utilization(E.enrich(read_order_events(spark, source_dir)), read_table(spark, source_dir, "facilities"))
+
+
+CLOSED_FACILITY_ACTIVITY_SQL = """
+SELECT e.facility_id, f.facility_name, count(*)::BIGINT AS events, count(DISTINCT e.order_id)::BIGINT AS orders,
+       min(e.rowtime) AS first_rowtime, max(e.rowtime) AS last_rowtime
+FROM order_events e JOIN facilities f ON e.facility_id = f.facility_id
+WHERE NOT f.is_active
+GROUP BY e.facility_id, f.facility_name
+"""
+
+
+def closed_facility_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Facilities the lookup marks closed that still receive events."""
+    from fulfilment.operators.capacity import closed_facility_activity as activity
+
+    return activity(read_order_events(spark, source_dir), read_table(spark, source_dir, "facilities"))

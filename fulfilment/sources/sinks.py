@@ -40,3 +40,12 @@ def table_name(prefix: str, path: str) -> str:
 def ensure_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database whose managed tables live under ``location`` (a shared folder)."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+
+
+def distribute(df: DataFrame, buckets: int, key: str = "key") -> DataFrame:
+    """Hash-partition rows into ``buckets`` by key, the layout of a keyed topic with that many partitions.
+
+    Use it only where the consumer needs exactly ``buckets`` partitions (a topic write); for
+    tables prefer :func:`write_bucketed`, which keeps the write spread over all tasks.
+    """
+    return df.repartition(buckets, F.col(key))

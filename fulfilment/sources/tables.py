@@ -51,3 +51,28 @@ def read_stream_folder(spark: SparkSession, path: str, schema, max_files_per_tri
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
+
+
+def read_events(spark: SparkSession, fmt: str, path: str | None = None, options: dict | None = None,
+                streaming: bool = False, schema=S.ORDER_EVENT) -> DataFrame:
+    """Order events from any file format or a topic, batch or streaming, never inferring a schema.
+
+    For ``fmt="kafka"`` the options name the brokers and topic; records come back raw (key,
+    value, timestamp) for :func:`fulfilment.plans.messages.decode` to frame-decode. File
+    formats get ``schema``.
+    """
+    reader = spark.readStream if streaming else spark.read
+    reader = reader.format(fmt).options(**(options or {}))
+    if fmt != "kafka":
+        reader = reader.schema(schema)
+    return reader.load(path) if path else reader.load()
+
+
+def with_rowtime(df: DataFrame, col: str = "timestamp") -> DataFrame:
+    """Expose the record time as ``rowtime``: a topic's ``timestamp`` column, or epoch milliseconds."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    dtype = df.schema[col].dataType
+    c = F.col(col) if isinstance(dtype, T.TimestampType) else F.timestamp_millis(F.col(col).cast("long"))
+    return df.withColumn("rowtime", c)

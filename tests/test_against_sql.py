@@ -45,6 +45,9 @@ CASES = {
     "facility_attribute_mismatch": (quality.facility_attribute_mismatch, quality.FACILITY_ATTRIBUTE_MISMATCH_SQL),
     "late_data_report": (quality.late_data_report, quality.LATE_DATA_REPORT_SQL),
     "avro_round_trip": (quality.avro_round_trip, quality.AVRO_ROUND_TRIP_SQL),
+    "facility_capacity_utilization": (quality.facility_capacity_utilization,
+                                      quality.FACILITY_CAPACITY_UTILIZATION_SQL),
+    "closed_facility_activity": (quality.closed_facility_activity, quality.CLOSED_FACILITY_ACTIVITY_SQL),
 }
 
 
