@@ -7,8 +7,9 @@ position (so a tie keeps CREATED before ASSIGNED), then previous state.
 Per-order results that only need the first or last event (status, outcomes, cycle
 times) are ``groupBy`` aggregates with ``min_by`` / ``max_by`` on the sequence key:
 they aggregate partially before the shuffle, so an order id with very many events
-never gathers its rows in one task. Only operators that need each event's
-neighbour (the audit and time in state) use a window over the order.
+never gathers its rows in one task. Operators that need each event's neighbour
+(the audit and time in state) use :func:`with_neighbours`, which splits a large
+order over several tasks.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fulfilment import schemas as S
 from fulfilment.functions import columns as C
+from fulfilment.operators.sequence import with_neighbours
 
 # Stall episodes split when consecutive stall events are this far apart or more.
 EPISODE_GAP_MS = 15 * 60_000
@@ -29,10 +31,6 @@ def lifecycle_events(df: DataFrame) -> DataFrame:
     return df.where(C.enriched_ok()).dropDuplicates(list(S.V2_FIELDS)).withColumn("seq", C.lifecycle_sequence())
 
 
-def _order_window() -> Window:
-    return Window.partitionBy("order_id").orderBy("seq")
-
-
 def audit_transitions(events: DataFrame) -> DataFrame:
     """Each lifecycle event with the state of the order's prior event and a verdict.
 
@@ -45,7 +43,7 @@ def audit_transitions(events: DataFrame) -> DataFrame:
         p = F.col("previous_state").isNull() if prev is None else F.col("previous_state") == F.lit(prev)
         c = p & (F.col("order_state") == F.lit(cur))
         legal = c if legal is None else legal | c
-    e = events.withColumn("prior_state", F.lag("order_state").over(_order_window()))
+    e = with_neighbours(events, "order_id", "seq", {"order_state": "prior_state"}, {})
     exempt = C.is_stalled() & F.coalesce(F.col("prior_state") == F.lit("FACILITY_ASSIGNED"), F.lit(False))
     verdict = (F.when(~F.coalesce(legal, F.lit(False)), F.lit("illegal_edge"))
                .when(~F.col("previous_state").eqNullSafe(F.col("prior_state")) & ~exempt, F.lit("broken_chain"))
@@ -124,14 +122,12 @@ def order_cycle_times(events: DataFrame) -> DataFrame:
 
 def time_in_state(events: DataFrame) -> DataFrame:
     """Mean per-order minutes spent in each state, per facility of the order's first event."""
-    w = _order_window()
-    e = events.withColumn("next_ms", F.lead("event_timestamp").over(w)).withColumn(
-        "first_facility", F.first("facility_id").over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    )
-    spans = e.where(F.col("next_ms").isNotNull()).groupBy("order_id", "first_facility", "order_state").agg(
+    e = with_neighbours(events, "order_id", "seq", {}, {"event_timestamp": "next_ms"})
+    spans = e.where(F.col("next_ms").isNotNull()).groupBy("order_id", "order_state").agg(
         F.sum(F.col("next_ms") - F.col("event_timestamp")).alias("ms")
     )
-    return spans.groupBy(F.col("first_facility").alias("facility_id"), "order_state").agg(
+    first = events.groupBy("order_id").agg(F.min_by("facility_id", "seq").alias("facility_id"))
+    return spans.join(first, "order_id").groupBy("facility_id", "order_state").agg(
         F.count(F.lit(1)).alias("orders"), (F.avg("ms") / F.lit(60_000.0)).alias("mean_minutes")
     )
 
