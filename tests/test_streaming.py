@@ -116,3 +116,18 @@ def test_decode_stream_drops_redeliveries_across_batches(spark, sf001, tmp_path)
         F.col("reason").isNull()).select(*M.DECODED_COLUMNS)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_distinct_orders_stream_equals_batch_for_closed_windows(spark, sf001, tmp_path):
+    from fulfilment.operators import sketches as K
+
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _write_batches(folder, _split_by_rowtime(spark, sf001, "order_events", 2), S.ORDER_EVENT)
+    stream = E.enrich(read_stream_folder(spark, folder, S.ORDER_EVENT, 1))
+    Q.await_all([Q.write_files(K.distinct_orders(stream), out, str(tmp_path / "ck"))])
+    streamed = spark.read.parquet(out)
+    events = E.enrich(read_table(spark, sf001, "order_events"))
+    cut = events.agg(F.max("rowtime")).first()[0] - dt.timedelta(seconds=30 + 300)
+    batch = K.distinct_orders(events).where(F.col("window_start") <= F.lit(cut))
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
