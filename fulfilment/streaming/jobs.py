@@ -15,7 +15,6 @@ from fulfilment import schemas as S
 from fulfilment.functions import columns as C
 from fulfilment.operators import enrich as E
 from fulfilment.operators import lifecycle as L
-from fulfilment.operators import windows as W
 from fulfilment.session import new_run_dir
 from fulfilment.sources.tables import read_stream_folder, read_stream_table, read_table
 from fulfilment.streaming import order_tracker as OT
