@@ -99,8 +99,10 @@ def stall_episodes_stream(events: DataFrame, watermark: str = "30 seconds", gap_
                           threshold_minutes: float = L.BREACH_MINUTES) -> DataFrame:
     """Stall episodes on event time from a stream: copies within the watermark count once, and
     each episode is emitted when the watermark passes its end (late stall events are dropped)."""
-    stalls = events.where(C.enriched_ok() & C.is_stalled()).withColumn("t", C.event_time()).withWatermark("t", watermark)
-    stalls = stalls.dropDuplicatesWithinWatermark(list(S.V2_FIELDS)).withColumn("seq", C.lifecycle_sequence())
+    # The watermark is taken over all events, so event time advances without stall events too.
+    timed = events.where(C.enriched_ok()).withColumn("t", C.event_time()).withWatermark("t", watermark)
+    stalls = timed.where(C.is_stalled()).dropDuplicatesWithinWatermark(list(S.V2_FIELDS)).withColumn(
+        "seq", C.lifecycle_sequence())
     return L.stall_episodes(stalls, gap_ms=gap_ms, threshold_minutes=threshold_minutes)
 
 

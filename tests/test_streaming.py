@@ -131,3 +131,35 @@ def test_distinct_orders_stream_equals_batch_for_closed_windows(spark, sf001, tm
     batch = K.distinct_orders(events).where(F.col("window_start") <= F.lit(cut))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_event_time_metrics_stream_drops_rows_behind_the_watermark(spark, tmp_path):
+    # Made-up arrivals: batch 1 moves event time to 00:06, so a later 00:02 event is too late.
+    batches = [[event("A", "FAC-001", None, "ORDER_CREATED", 10.0, at(1)),
+                event("B", "FAC-001", None, "ORDER_CREATED", 10.0, at(6))],
+               [event("C", "FAC-001", None, "ORDER_CREATED", 10.0, at(7))],
+               [event("D", "FAC-001", None, "ORDER_CREATED", 10.0, at(7), event_timestamp=int(at(2).timestamp() * 1000))],
+               [event("E", "FAC-001", None, "ORDER_CREATED", 10.0, at(30))]]
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _write_batches(folder, batches, S.ORDER_EVENT)
+    stream = E.enrich(read_stream_folder(spark, folder, S.ORDER_EVENT, 1))
+    q = Q.start_facility_metrics(stream, out, time_col="event_timestamp")
+    Q.await_all([q])
+    got = {r.window_start.strftime("%H:%M"): r.total_orders
+           for r in spark.read.parquet(f"{out}/facility_metrics").collect()}
+    assert got == {"00:00": 1, "00:05": 2}
+    assert Q.dropped_by_watermark(q) == 1
+
+
+def test_stall_episodes_stream_emits_closed_episodes(spark, tmp_path):
+    from fulfilment.streaming.jobs import stall_episodes_stream
+
+    stall = [event("S", "FAC-003", "PROCESSING", "PROCESSING", 10.0, at(m)) for m in (3, 4, 12)]
+    later = [event("S", "FAC-003", "PROCESSING", "PROCESSING", 10.0, at(40))]
+    tail = [event("T", "FAC-001", None, "ORDER_CREATED", 10.0, at(120))]
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _write_batches(folder, [stall, stall[:1], later, tail], S.ORDER_EVENT)
+    stream = read_stream_folder(spark, folder, S.ORDER_EVENT, 1)
+    Q.await_all([Q.write_files(stall_episodes_stream(stream), out, str(tmp_path / "ck"))])
+    eps = sorted((r.stall_events, r.minutes_stuck, r.breached) for r in spark.read.parquet(out).collect())
+    assert eps == [(1, 0.0, False), (3, 9.0, True)]
