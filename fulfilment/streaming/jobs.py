@@ -100,8 +100,11 @@ def stall_episodes_stream(events: DataFrame, watermark: str = "30 seconds", gap_
     """Stall episodes on event time from a stream: copies within the watermark count once, and
     each episode is emitted when the watermark passes its end (late stall events are dropped)."""
     # The watermark is taken over all events, so event time advances without stall events too.
+    # Catalyst pushes filters that do not use the event-time column below the watermark, so the
+    # stall test is phrased through that column to stay above it.
     timed = events.where(C.enriched_ok()).withColumn("t", C.event_time()).withWatermark("t", watermark)
-    stalls = timed.where(C.is_stalled()).dropDuplicatesWithinWatermark(list(S.V2_FIELDS)).withColumn(
+    stalls = timed.where(F.when(F.col("t").isNotNull(), C.is_stalled()).otherwise(F.lit(False)))
+    stalls = stalls.dropDuplicatesWithinWatermark(list(S.V2_FIELDS)).withColumn(
         "seq", C.lifecycle_sequence())
     return L.stall_episodes(stalls, gap_ms=gap_ms, threshold_minutes=threshold_minutes)
 
