@@ -229,9 +229,19 @@ def registry_writers(registry: DataFrame) -> dict:
             for r in registry.select("schema_id", "version", "schema_text").collect()}
 
 
+def _ship_by_value() -> None:
+    """Serialise this module's functions with the task, so Python workers need only pandas."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def decode_messages(records: DataFrame, writers: dict, reader_schema_json: str, reader_spark_schema) -> DataFrame:
     """Decode framed ``msg_value`` of each record; keeps partition, offset and rowtime, adds
     ``schema_version`` and ``reason`` (NULL when decoded)."""
+    _ship_by_value()
     reader_fields = _fields(reader_schema_json)
     passthrough = ["kafka_partition", "kafka_offset", "rowtime"]
     out_schema = (reader_spark_schema.simpleString()[len("struct<"):-1]

@@ -29,7 +29,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DECLARED[name]).parquet(table_path(source_dir, name))
 
 
-def read_stream_table(spark: SparkSession, source_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch for file streams: a backfill over a large folder runs as bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
+
+def read_stream_table(spark: SparkSession, source_dir: str, name: str,
+                      max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Streaming read of one landed table: a file stream over the folder, filtered to that table's files.
 
     New files that land under ``<name>.parquet`` (or the single file of that name) are
@@ -45,7 +50,8 @@ def read_order_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "order_events")
 
 
-def read_stream_folder(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_stream_folder(spark: SparkSession, path: str, schema,
+                       max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
     """Streaming read of a folder of Parquet files (e.g. another job's file sink)."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:

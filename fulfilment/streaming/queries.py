@@ -127,6 +127,6 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
 
 
 def read_events_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    from fulfilment.sources.tables import read_stream_table
+    from fulfilment.sources.tables import MAX_FILES_PER_TRIGGER, read_stream_table
 
-    return read_stream_table(spark, source_dir, "order_events", max_files_per_trigger)
+    return read_stream_table(spark, source_dir, "order_events", max_files_per_trigger or MAX_FILES_PER_TRIGGER)
