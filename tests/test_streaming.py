@@ -163,3 +163,35 @@ def test_stall_episodes_stream_emits_closed_episodes(spark, tmp_path):
     Q.await_all([Q.write_files(stall_episodes_stream(stream), out, str(tmp_path / "ck"))])
     eps = sorted((r.stall_events, r.minutes_stuck, r.breached) for r in spark.read.parquet(out).collect())
     assert eps == [(1, 0.0, False), (3, 9.0, True)]
+
+
+def test_order_tracker_resumes_to_the_full_status(spark, sf001, tmp_path):
+    from fulfilment.operators import lifecycle as L
+    from fulfilment.streaming import order_tracker as OT
+
+    batches = _split_by_rowtime(spark, sf001, "order_events", 3)
+    folder, store = str(tmp_path / "in"), str(tmp_path / "store")
+    _write_batches(folder, batches[:1], S.ORDER_EVENT)
+    Q.await_all([OT.start_order_tracker(spark, read_stream_folder(spark, folder, S.ORDER_EVENT, 1), store)])
+    more = str(tmp_path / "more")
+    _write_batches(more, batches[1:], S.ORDER_EVENT)
+    for i, f in enumerate(sorted(os.listdir(more))):
+        os.rename(f"{more}/{f}", f"{folder}/late-{i:04d}.parquet")
+        os.utime(f"{folder}/late-{i:04d}.parquet", (2_000_000 + i, 2_000_000 + i))
+    Q.await_all([OT.start_order_tracker(spark, read_stream_folder(spark, folder, S.ORDER_EVENT, 1), store)])
+    tracked = OT.read_tracked_status(spark, store).drop("timed_out")
+    full = L.order_status(L.lifecycle_events(read_table(spark, sf001, "order_events")))
+    assert tracked.exceptAll(full).count() == 0 and full.exceptAll(tracked).count() == 0
+
+
+def test_pipeline_rerun_leaves_sink_counts_unchanged(spark, sf001, tmp_path):
+    from fulfilment.streaming import jobs as J
+
+    out = str(tmp_path / "pipeline")
+    J.run_pipeline(spark, Q.read_events_stream(spark, sf001), out)
+    first = {r.sink: r.rows for r in J.sink_counts(spark, out, ("enriched_events", "facility_metrics",
+                                                                 "ml_features")).collect()}
+    J.run_pipeline(spark, Q.read_events_stream(spark, sf001), out)
+    second = {r.sink: r.rows for r in J.sink_counts(spark, out, ("enriched_events", "facility_metrics",
+                                                                  "ml_features")).collect()}
+    assert first == second and first["enriched_events"] > 0
