@@ -79,10 +79,10 @@ def ml_features(df: DataFrame, size: str = "15 minutes", slide: str = "5 minutes
                 watermark: str | None = "30 seconds", breach: str = "entered") -> DataFrame:
     """Four rolling features per facility and sliding window over enriched events.
 
-    ``breach="entered"`` flags a window holding a healthy FACILITY_ASSIGNED -> PROCESSING
-    entry, which is what the original feature SQL tests; ``breach="stalled"`` flags a
-    window holding a stall event (PROCESSING after PROCESSING), which is what an SLA
-    breach means everywhere else. The flag is a count test, so it is never NULL.
+    ``breach="entered"`` (the default feature definition) flags a window holding a healthy
+    FACILITY_ASSIGNED -> PROCESSING entry; ``breach="stalled"`` flags a window holding a
+    stall event (PROCESSING after PROCESSING), which is what an SLA breach means in the
+    metrics job. The flag is a count test, so it is never NULL.
     """
     if breach not in ("entered", "stalled"):
         raise ValueError("breach must be 'entered' or 'stalled'")

@@ -109,7 +109,7 @@ ML_FEATURES_EVENT_TIME_SQL = _features_sql("FACILITY_ASSIGNED", "event_timestamp
 
 
 def ml_features(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rolling features per 15-minute window sliding every 5, flag as the original SQL has it; landed in 3 buckets."""
+    """Rolling features per 15-minute window sliding every 5, flag raised by a healthy entry into processing; landed in 3 buckets."""
     run = new_run_dir(spark, "ml_features")
     feats = E.conform(W.ml_features(enriched_events(spark, source_dir)), S.ML_FEATURES)
     sinks.write_bucketed(feats, sinks.table_name("ml_features", run), f"{run}/ml_features", FEATURES_BUCKETS)

@@ -135,7 +135,7 @@ WHERE r.window_end <= (
 """
 
 
-def _reference_sql():
+def _expected_sql():
     from fulfilment.plans import core, lifecycle, quality
 
     metrics = _closed_by_watermark(core.FACILITY_METRICS_SQL)
@@ -156,4 +156,4 @@ FROM ({lifecycle.ORDER_STATUS_SQL})
 
 
 (STREAM_FACILITY_METRICS_SQL, STREAM_ML_FEATURES_SQL, RUN_STREAMING_JOBS_SQL, STREAM_ORDER_STATUS_SQL,
- STREAM_CONTRACT_CHECK_SQL) = _reference_sql()
+ STREAM_CONTRACT_CHECK_SQL) = _expected_sql()

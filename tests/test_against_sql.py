@@ -1,4 +1,4 @@
-"""Each job that has reference SQL must return the same rows as DuckDB over the same tables."""
+"""Each job that has expected-result SQL must return the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -53,7 +53,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     from tests.conftest import data_root
 
     fn, sql = CASES[name]
