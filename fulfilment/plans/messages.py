@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from fulfilment import schemas as S
 from fulfilment.functions import columns as C
@@ -33,8 +32,7 @@ def decode(records: DataFrame, registry: DataFrame) -> DataFrame:
     """Distinct records decoded under the version 2 reader schema, with ``reason`` NULL when decodable."""
     writers = avro.registry_writers(registry)
     distinct = records.dropDuplicates(RECORD_KEY)
-    reader = T.StructType([f for f in S.ORDER_EVENT.fields if f.name != "rowtime"])
-    return avro.decode_messages(distinct, writers, S.avro_order_event_schema(2), reader)
+    return avro.decode_messages(distinct, writers, S.avro_order_event_schema(2), S.ORDER_EVENT_RECORD)
 
 
 def land_decoded(decoded: DataFrame, out_dir: str) -> None:

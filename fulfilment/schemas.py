@@ -79,6 +79,8 @@ def _struct(names, extra=()):
 
 ORDER_EVENT_V1 = _struct(V1_FIELDS, [("rowtime", T.TimestampType())])
 ORDER_EVENT = _struct(V2_FIELDS, [("rowtime", T.TimestampType())])
+# The fields of one version 2 record, as a topic value carries them (no arrival time).
+ORDER_EVENT_RECORD = _struct(V2_FIELDS)
 
 EVENT_MESSAGE = T.StructType(
     [

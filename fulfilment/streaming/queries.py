@@ -89,8 +89,7 @@ def start_decode(records: DataFrame, registry: DataFrame, out_dir: str, trigger:
 
     writers = avro.registry_writers(registry)
     distinct = records.withWatermark("rowtime", redelivery_horizon).dropDuplicates(M.RECORD_KEY + ["rowtime"])
-    reader = S.ORDER_EVENT.__class__([f for f in S.ORDER_EVENT.fields if f.name != "rowtime"])
-    decoded = avro.decode_messages(distinct, writers, S.avro_order_event_schema(2), reader)
+    decoded = avro.decode_messages(distinct, writers, S.avro_order_event_schema(2), S.ORDER_EVENT_RECORD)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -61,6 +61,9 @@ def duck(source_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _normal(df: pd.DataFrame) -> pd.DataFrame:
+    """Timestamps and dates as integer microseconds since the epoch (UTC), floats as float."""
+    import datetime as dt
+
     out = df.copy()
     for c in out.columns:
         s = out[c]
@@ -68,10 +71,8 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[us]").astype("int64")
-        elif s.dtype == object and len(s.dropna()) and hasattr(s.dropna().iloc[0], "isoformat"):
-            out[c] = pd.to_datetime(s).astype("datetime64[us]").astype("int64") if not hasattr(
-                s.dropna().iloc[0], "hour") else pd.to_datetime(s, utc=True).dt.tz_localize(None).astype(
-                "datetime64[us]").astype("int64")
+        elif s.dtype == object and isinstance(next(iter(s.dropna()), None), (dt.date, dt.datetime)):
+            out[c] = pd.to_datetime(s, utc=True).dt.tz_localize(None).astype("datetime64[us]").astype("int64")
         elif pd.api.types.is_float_dtype(s):
             out[c] = s.astype(float)
     return out

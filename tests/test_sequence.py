@@ -9,11 +9,11 @@ from fulfilment.operators.sequence import with_neighbours
 
 
 def test_hot_order_split_over_slices_matches_pandas(spark):
+    # Made-up rows: one order with 5000 events and fifty small orders.
     rows = [("HOT", i * 7 % 5003, f"s{i % 5}") for i in range(5000)]
     rows += [(f"O{j}", t, f"s{t}") for j in range(50) for t in range(j % 4 + 1)]
     df = spark.createDataFrame(rows, "order_id string, ts long, state string")
     got = with_neighbours(df, "order_id", "ts", {"state": "prev_state"}, {"ts": "next_ts"}, slices=16).toPandas()
-    # A hot order spread over 16 slices: most of its rows are in a slice with other HOT rows only.
     pdf = pd.DataFrame(rows, columns=["order_id", "ts", "state"]).sort_values(["order_id", "ts"])
     pdf["prev_state"] = pdf.groupby("order_id")["state"].shift(1)
     pdf["next_ts"] = pdf.groupby("order_id")["ts"].shift(-1)
