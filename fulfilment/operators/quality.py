@@ -83,22 +83,26 @@ def late_data_report(enriched: DataFrame, delay_ms: int = 30_000, size_ms: int =
 
     W of an event is the greatest event_timestamp among events that arrived strictly
     earlier, minus the delay; the event is late if its event-time window ends at or
-    before W. The running maximum is split in two so no task sees all rows: a prefix
-    maximum over arrival-time buckets of ``bucket_ms`` (one row per bucket), and a
-    running maximum inside each bucket.
+    before W. Events that arrive at the same instant share W, so the running maximum runs
+    over distinct arrival instants (a partial aggregate first, however many rows share an
+    instant), split in two so no task sees every instant: a prefix maximum over
+    ``bucket_ms`` arrival buckets, and a running maximum inside each bucket, which holds
+    at most ``bucket_ms`` distinct millisecond instants. Each event then looks up W by its
+    arrival instant.
     """
     ev = enriched.select("facility_id", "event_timestamp", F.unix_micros("rowtime").alias("arr_us"))
-    ev = ev.withColumn("bucket", C.window_floor("arr_us", bucket_ms * 1000))
-    per_bucket = ev.groupBy("bucket").agg(F.max("event_timestamp").alias("bucket_max"))
+    instants = ev.groupBy("arr_us").agg(F.max("event_timestamp").alias("t_max")).withColumn(
+        "bucket", C.window_floor("arr_us", bucket_ms * 1000))
+    per_bucket = instants.groupBy("bucket").agg(F.max("t_max").alias("bucket_max"))
     prefix = per_bucket.withColumn(
         "before_max",
         F.max("bucket_max").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("bucket", "before_max")
-    inner = Window.partitionBy("bucket").orderBy("arr_us").rangeBetween(Window.unboundedPreceding, -1)
-    ev = ev.withColumn("inner_max", F.max("event_timestamp").over(inner)).join(prefix, "bucket", "left")
-    ev = ev.withColumn("wm", F.greatest(F.col("before_max"), F.col("inner_max")) - F.lit(delay_ms))
+    inner = Window.partitionBy("bucket").orderBy("arr_us").rowsBetween(Window.unboundedPreceding, -1)
+    marks = instants.withColumn("inner_max", F.max("t_max").over(inner)).join(prefix, "bucket", "left").select(
+        "arr_us", (F.greatest(F.col("before_max"), F.col("inner_max")) - F.lit(delay_ms)).alias("wm"))
     window_end = C.window_floor("event_timestamp", size_ms) + F.lit(size_ms)
-    late = ev.where(F.col("wm").isNotNull() & (window_end <= F.col("wm")))
+    late = ev.join(marks, "arr_us").where(F.col("wm").isNotNull() & (window_end <= F.col("wm")))
     return late.groupBy("facility_id").agg(
         F.count(F.lit(1)).alias("late_events"),
         F.max(F.col("wm") - F.col("event_timestamp")).alias("max_lateness_ms"),
