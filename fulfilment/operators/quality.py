@@ -107,3 +107,23 @@ def late_data_report(enriched: DataFrame, delay_ms: int = 30_000, size_ms: int =
         F.count(F.lit(1)).alias("late_events"),
         F.max(F.col("wm") - F.col("event_timestamp")).alias("max_lateness_ms"),
     )
+
+
+def canonical_facility_id(col: str = "facility_id"):
+    """The lookup form of a facility id: trimmed, upper case, '-' as separator."""
+    return F.upper(F.trim(F.regexp_replace(F.col(col), "_", "-")))
+
+
+def facility_id_variants(events: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Event facility ids missing from the lookup, each with the lookup id it normalises to.
+
+    ``canonical_id`` is NULL when even the normalised id is unknown. Events are counted per
+    distinct id first, so both joins see one row per id.
+    """
+    ids = events.where(F.col("facility_id").isNotNull()).groupBy("facility_id").agg(
+        F.count(F.lit(1)).alias("events"))
+    dim = checked_broadcast(facilities.select("facility_id"))
+    unknown = ids.join(dim, "facility_id", "left_anti")
+    canon = dim.select(F.col("facility_id").alias("canonical_id"))
+    return unknown.withColumn("_c", canonical_facility_id()).join(
+        canon, F.col("_c") == F.col("canonical_id"), "left").select("facility_id", "canonical_id", "events")

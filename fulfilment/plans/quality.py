@@ -180,3 +180,19 @@ def closed_facility_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     from fulfilment.operators.capacity import closed_facility_activity as activity
 
     return activity(read_order_events(spark, source_dir), read_table(spark, source_dir, "facilities"))
+
+
+FACILITY_ID_VARIANTS_SQL = """
+WITH ids AS (
+  SELECT facility_id, count(*)::BIGINT AS events FROM order_events WHERE facility_id IS NOT NULL GROUP BY 1
+), unknown AS (
+  SELECT * FROM ids WHERE facility_id NOT IN (SELECT facility_id FROM facilities)
+)
+SELECT u.facility_id, f.facility_id AS canonical_id, u.events
+FROM unknown u LEFT JOIN facilities f ON upper(trim(replace(u.facility_id, '_', '-'))) = f.facility_id
+"""
+
+
+def facility_id_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Unknown event facility ids and the lookup id each one normalises to."""
+    return Q.facility_id_variants(read_order_events(spark, source_dir), read_table(spark, source_dir, "facilities"))

@@ -48,6 +48,7 @@ CASES = {
     "facility_capacity_utilization": (quality.facility_capacity_utilization,
                                       quality.FACILITY_CAPACITY_UTILIZATION_SQL),
     "closed_facility_activity": (quality.closed_facility_activity, quality.CLOSED_FACILITY_ACTIVITY_SQL),
+    "facility_id_variants": (quality.facility_id_variants, quality.FACILITY_ID_VARIANTS_SQL),
 }
 
 
