@@ -68,23 +68,34 @@ def train_delivery_time(examples: DataFrame, label: str = "cycle_minutes", kind:
     return model.transform(prepared).select(*examples.columns, "split", "predicted_minutes")
 
 
-def score_anomalies(features: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Score each feature window against its facility's own history.
+def score_anomalies(features: DataFrame, threshold: float = 5.0, accuracy: int = 10_000) -> DataFrame:
+    """Score each feature window against its facility's own history, robustly.
 
-    Per facility the mean and spread of volume, cancel rate and average value, and the
-    rate of SLA-flagged windows, are learned in one partial aggregate; a window's score
-    is its largest absolute standardised deviation, and it is anomalous above ``threshold``.
+    Per facility the median and the median absolute deviation (MAD) of volume, cancel rate
+    and average value are learned with mergeable quantile sketches, and the rate of
+    SLA-flagged windows with a mean; outliers do not move these baselines. A window's score
+    is its largest absolute robust z-score (deviation over 1.4826 x MAD, or over the
+    binomial spread for the flag), and it is anomalous above ``threshold``.
     """
-    stats = features.groupBy("facility_id").agg(
-        *[F.avg(F.col(c).cast("double")).alias(f"{c}_mean") for c in FEATURE_COLUMNS],
-        *[F.stddev_pop(F.col(c).cast("double")).alias(f"{c}_sd") for c in FEATURE_COLUMNS],
+    numeric = FEATURE_COLUMNS[:3]
+    med = features.groupBy("facility_id").agg(
+        *[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(f"{c}_med") for c in numeric],
+        F.avg(F.col("sla_breach_flag").cast("double")).alias("flag_rate"),
     )
-    j = features.join(stats, "facility_id", "left")
+    j = features.join(med, "facility_id", "left")
+    mad = j.groupBy("facility_id").agg(
+        *[F.percentile_approx(F.abs(F.col(c).cast("double") - F.col(f"{c}_med")), 0.5, accuracy).alias(f"{c}_mad")
+          for c in numeric])
+    j = j.join(mad, "facility_id", "left")
     zs = []
-    for c in FEATURE_COLUMNS:
-        sd = F.col(f"{c}_sd")
-        z = F.when(sd > 0, (F.col(c).cast("double") - F.col(f"{c}_mean")) / sd).otherwise(F.lit(0.0))
-        zs.append(z.alias(f"{c}_z"))
+    for c in numeric:
+        spread = F.col(f"{c}_mad") * F.lit(1.4826)
+        zs.append(F.when(spread > 0, (F.col(c).cast("double") - F.col(f"{c}_med")) / spread)
+                  .otherwise(F.lit(0.0)).alias(f"{c}_z"))
+    p = F.col("flag_rate")
+    flag_sd = F.sqrt(p * (F.lit(1.0) - p))
+    zs.append(F.when(flag_sd > 0, (F.col("sla_breach_flag").cast("double") - p) / flag_sd)
+              .otherwise(F.lit(0.0)).alias("sla_breach_flag_z"))
     scored = j.select(*features.columns, *zs)
     score = F.greatest(*[F.abs(F.col(f"{c}_z")) for c in FEATURE_COLUMNS])
     return scored.withColumn("anomaly_score", score).withColumn("is_anomaly", F.col("anomaly_score") > threshold)
