@@ -64,7 +64,10 @@ def train_delivery_time(examples: DataFrame, label: str = "cycle_minutes", kind:
                                      regParam=0.01, solver="normal")
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="x", handleInvalid="keep"), regressor])
     prepared = prepared.persist()
-    model = pipeline.fit(prepared.where(F.col("split") == "train"))
+    train = prepared.where(F.col("split") == "train")
+    if train.limit(1).count() == 0:
+        return prepared.select(*examples.columns, "split", F.lit(None).cast("double").alias("predicted_minutes"))
+    model = pipeline.fit(train)
     return model.transform(prepared).select(*examples.columns, "split", "predicted_minutes")
 
 

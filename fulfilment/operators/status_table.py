@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from fulfilment import schemas as S
 from fulfilment.functions import columns as C
 from fulfilment.operators import lifecycle as L
+from fulfilment.sources.tables import read_landed
 
 STATUS_COLUMNS = ["order_id", "facility_id", "latest_state", "first_event_ms", "last_event_ms", "events", "is_open"]
 
@@ -23,12 +26,6 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
 
 
 def latest_versions(log: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -51,17 +48,18 @@ def merge_order_events(spark: SparkSession, store: str, batch: DataFrame, batch_
         "event_hash", F.xxhash64(F.to_json(F.struct(*[c for c in batch.columns if c != "rowtime"]),
                                            {"ignoreNullFields": "false"})))
     incoming = incoming.dropDuplicates(["order_id", "event_hash"])
-    if _exists(spark, events_path):
-        seen = spark.read.parquet(events_path).where(F.col("batch_id") != F.lit(batch_id)).select(
-            "order_id", "event_hash")
-        incoming = incoming.join(seen, ["order_id", "event_hash"], "left_anti")
+    stored_schema = S.with_field(incoming.schema, "batch_id", T.IntegerType())
+    seen = read_landed(spark, events_path, stored_schema).where(F.col("batch_id") != F.lit(batch_id)).select(
+        "order_id", "event_hash")
+    incoming = incoming.join(seen, ["order_id", "event_hash"], "left_anti")
     incoming = incoming.checkpoint()
     _write_partition(incoming, events_path, batch_id)
     touched = incoming.select("order_id").distinct()
-    stored = spark.read.parquet(events_path).drop("batch_id").join(touched, "order_id", "left_semi")
+    stored = read_landed(spark, events_path, stored_schema).drop("batch_id").join(touched, "order_id", "left_semi")
     status = L.order_status(stored.withColumn("seq", C.lifecycle_sequence()))
     _write_partition(status.select(*STATUS_COLUMNS), status_path, batch_id)
 
 
 def read_status(spark: SparkSession, store: str) -> DataFrame:
-    return latest_versions(spark.read.parquet(f"{store}/status"), "order_id", STATUS_COLUMNS)
+    log = read_landed(spark, f"{store}/status", S.with_field(S.ORDER_STATUS, "batch_id", T.IntegerType()))
+    return latest_versions(log, "order_id", STATUS_COLUMNS)

@@ -18,7 +18,7 @@ from fulfilment.operators import enrich as E
 from fulfilment.operators import windows as W
 from fulfilment.session import new_run_dir
 from fulfilment.sources import sinks
-from fulfilment.sources.tables import read_order_events
+from fulfilment.sources.tables import read_landed, read_order_events
 
 ENRICHED_BUCKETS = 6
 METRICS_BUCKETS = 3
@@ -51,7 +51,7 @@ def enrich_events(spark: SparkSession, source_dir: str) -> DataFrame:
     sinks.write_bucketed(enriched, sinks.table_name("enriched_events", run), f"{run}/enriched_events",
                          ENRICHED_BUCKETS)
     sinks.write_folder(E.quarantined(raw), f"{run}/quarantine")
-    return spark.read.schema(S.ENRICHED_EVENT).parquet(f"{run}/enriched_events")
+    return read_landed(spark, f"{run}/enriched_events", S.ENRICHED_EVENT)
 
 
 FACILITY_METRICS_SQL = ENRICHED_CTE + """
@@ -75,7 +75,7 @@ def facility_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     metrics = E.conform(W.facility_metrics(enriched_events(spark, source_dir)), S.FACILITY_METRICS)
     sinks.write_bucketed(metrics, sinks.table_name("facility_metrics", run), f"{run}/facility_metrics",
                          METRICS_BUCKETS)
-    return spark.read.schema(S.FACILITY_METRICS).parquet(f"{run}/facility_metrics")
+    return read_landed(spark, f"{run}/facility_metrics", S.FACILITY_METRICS)
 
 
 FACILITY_METRICS_EVENT_TIME_SQL = FACILITY_METRICS_SQL.replace(
@@ -113,7 +113,7 @@ def ml_features(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "ml_features")
     feats = E.conform(W.ml_features(enriched_events(spark, source_dir)), S.ML_FEATURES)
     sinks.write_bucketed(feats, sinks.table_name("ml_features", run), f"{run}/ml_features", FEATURES_BUCKETS)
-    return spark.read.schema(S.ML_FEATURES).parquet(f"{run}/ml_features")
+    return read_landed(spark, f"{run}/ml_features", S.ML_FEATURES)
 
 
 def ml_features_stalled(spark: SparkSession, source_dir: str) -> DataFrame:

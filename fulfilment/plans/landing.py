@@ -6,6 +6,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fulfilment import schemas as S
 from fulfilment.functions import columns as C
@@ -22,7 +23,7 @@ from fulfilment.plans.core import (
 )
 from fulfilment.session import new_run_dir
 from fulfilment.sources import sinks
-from fulfilment.sources.tables import read_order_events, read_stream_folder
+from fulfilment.sources.tables import read_landed, read_order_events, read_stream_folder
 from fulfilment.streaming import queries as Q
 
 
@@ -39,15 +40,17 @@ def bucketed_write(spark: SparkSession, source_dir: str) -> DataFrame:
     enriched = E.conform(E.enrich(read_order_events(spark, source_dir)), S.ENRICHED_EVENT)
     sinks.write_bucketed(enriched, sinks.table_name("enriched_events", run), f"{run}/enriched_events",
                          outputs["enriched_events"])
-    landed = spark.read.parquet(f"{run}/enriched_events")
+    landed = read_landed(spark, f"{run}/enriched_events", S.ENRICHED_EVENT)
     sinks.write_bucketed(E.conform(W.facility_metrics(landed), S.FACILITY_METRICS),
                          sinks.table_name("facility_metrics", run), f"{run}/facility_metrics",
                          outputs["facility_metrics"])
     sinks.write_bucketed(E.conform(W.ml_features(landed), S.ML_FEATURES), sinks.table_name("ml_features", run),
                          f"{run}/ml_features", outputs["ml_features"])
+    schemas = {"enriched_events": S.ENRICHED_EVENT, "facility_metrics": S.FACILITY_METRICS,
+               "ml_features": S.ML_FEATURES}
     reports = []
     for name in outputs:
-        rows = spark.read.parquet(f"{run}/{name}").select("key", sinks.bucket_id().alias("bucket"))
+        rows = read_landed(spark, f"{run}/{name}", schemas[name]).select("key", sinks.bucket_id().alias("bucket"))
         reports.append(rows.groupBy("key").agg(
             F.count_distinct("bucket").cast("int").alias("buckets"), F.count(F.lit(1)).alias("rows")
         ).select(F.lit(name).alias("output"), "key", "buckets", "rows"))
@@ -139,7 +142,7 @@ def backfill_metrics(spark: SparkSession, events: DataFrame, metrics_path: str,
     fresh = E.conform(W.facility_metrics(E.enrich(events.where((F.col("rowtime") >= lo) & (F.col("rowtime") < hi)))),
                       S.FACILITY_METRICS)
     days = spark.range(1).select(F.explode(F.sequence(C.utc_day(lo), C.utc_day(hi))).alias("window_day"))
-    stored = spark.read.parquet(metrics_path)
+    stored = read_landed(spark, metrics_path, S.with_field(S.FACILITY_METRICS, "window_day", T.DateType()))
     kept = stored.join(F.broadcast(days), "window_day", "left_semi").where(
         (F.col("window_start") < lo) | (F.col("window_start") >= hi)).drop("window_day")
     merged = kept.unionByName(fresh).checkpoint()
@@ -149,7 +152,7 @@ def backfill_metrics(spark: SparkSession, events: DataFrame, metrics_path: str,
 
 def replay_range(spark: SparkSession, source_dir: str) -> tuple[_dt.datetime, _dt.datetime]:
     """The range the registered backfill replays: 06:00 to 12:00 UTC of the second day of arrivals."""
-    first_ms = read_order_events(spark, source_dir).agg(F.unix_millis(F.min("rowtime"))).first()[0]
+    first_ms = read_order_events(spark, source_dir).agg(F.unix_millis(F.min("rowtime"))).first()[0] or 0
     day0 = _dt.datetime.fromtimestamp(first_ms // 86_400_000 * 86_400, tz=_dt.timezone.utc)
     return day0 + _dt.timedelta(days=1, hours=6), day0 + _dt.timedelta(days=1, hours=12)
 

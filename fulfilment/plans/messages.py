@@ -19,7 +19,7 @@ from fulfilment.operators import enrich as E
 from fulfilment.operators import windows as W
 from fulfilment.session import new_run_dir
 from fulfilment.sources import avro
-from fulfilment.sources.tables import read_table
+from fulfilment.sources.tables import read_landed, read_table
 
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 DECODED_COLUMNS = list(S.V2_FIELDS) + ["schema_version", "kafka_partition", "kafka_offset", "rowtime"]
@@ -49,7 +49,7 @@ def land_decoded(decoded: DataFrame, out_dir: str) -> None:
 
 
 def read_decoded(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/events").select(*DECODED_COLUMNS)
+    return read_landed(spark, f"{out_dir}/events", S.DECODED_EVENT).select(*DECODED_COLUMNS)
 
 
 def decode_event_messages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -203,3 +203,45 @@ def avro_enriched_event_schema(namespace: str = "fulfilment.events") -> str:
         {"name": "processing_time", "type": {"type": "long", "logicalType": "timestamp-millis"}},
     ]
     return json.dumps({"type": "record", "name": "EnrichedEvent", "namespace": namespace, "fields": fields})
+
+
+DECODED_EVENT = T.StructType(
+    list(ORDER_EVENT_RECORD.fields)
+    + [
+        T.StructField("schema_version", T.IntegerType(), True),
+        T.StructField("kafka_partition", T.IntegerType(), True),
+        T.StructField("kafka_offset", T.LongType(), True),
+        T.StructField("rowtime", T.TimestampType(), True),
+    ]
+)
+
+LABELLED_EVENT = T.StructType(list(ORDER_EVENT.fields) + [T.StructField("violations", T.StringType(), True)])
+
+STALL_EPISODE = T.StructType(
+    [
+        T.StructField("order_id", T.StringType(), True),
+        T.StructField("facility_id", T.StringType(), True),
+        T.StructField("stuck_since_ms", T.LongType(), True),
+        T.StructField("last_stall_ms", T.LongType(), True),
+        T.StructField("stall_events", T.LongType(), True),
+        T.StructField("minutes_stuck", T.DoubleType(), True),
+        T.StructField("breached", T.BooleanType(), True),
+    ]
+)
+
+ORDER_STATUS = T.StructType(
+    [
+        T.StructField("order_id", T.StringType(), True),
+        T.StructField("facility_id", T.StringType(), True),
+        T.StructField("latest_state", T.StringType(), True),
+        T.StructField("first_event_ms", T.LongType(), True),
+        T.StructField("last_event_ms", T.LongType(), True),
+        T.StructField("events", T.LongType(), True),
+        T.StructField("is_open", T.BooleanType(), True),
+    ]
+)
+
+
+def with_field(schema: T.StructType, name: str, dtype) -> T.StructType:
+    """A copy of ``schema`` with one more nullable field (``StructType.add`` changes it in place)."""
+    return T.StructType(list(schema.fields) + [T.StructField(name, dtype, True)])

@@ -82,3 +82,16 @@ def with_rowtime(df: DataFrame, col: str = "timestamp") -> DataFrame:
     dtype = df.schema[col].dataType
     c = F.col(col) if isinstance(dtype, T.TimestampType) else F.timestamp_millis(F.col(col).cast("long"))
     return df.withColumn("rowtime", c)
+
+
+def read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read an output folder with its declared schema; an output that never received a row
+    (no folder, or no data files yet) reads as an empty frame of that schema."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.schema  # resolves the path now, so a missing folder surfaces here
+        return df
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

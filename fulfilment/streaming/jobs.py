@@ -16,7 +16,7 @@ from fulfilment.functions import columns as C
 from fulfilment.operators import enrich as E
 from fulfilment.operators import lifecycle as L
 from fulfilment.session import new_run_dir
-from fulfilment.sources.tables import read_stream_folder, read_stream_table, read_table
+from fulfilment.sources.tables import read_landed, read_stream_folder, read_stream_table, read_table
 from fulfilment.streaming import order_tracker as OT
 from fulfilment.streaming import queries as Q
 
@@ -24,21 +24,21 @@ from fulfilment.streaming import queries as Q
 def stream_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_enrich")
     Q.await_all(Q.start_enrichment(Q.read_events_stream(spark, source_dir), run))
-    return spark.read.schema(S.ENRICHED_EVENT).parquet(f"{run}/enriched_events")
+    return read_landed(spark, f"{run}/enriched_events", S.ENRICHED_EVENT)
 
 
 def stream_facility_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_facility_metrics")
     enriched = E.enrich(Q.read_events_stream(spark, source_dir))
     Q.await_all([Q.start_facility_metrics(enriched, run)])
-    return spark.read.schema(S.FACILITY_METRICS).parquet(f"{run}/facility_metrics")
+    return read_landed(spark, f"{run}/facility_metrics", S.FACILITY_METRICS)
 
 
 def stream_ml_features(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_ml_features")
     enriched = E.enrich(Q.read_events_stream(spark, source_dir))
     Q.await_all([Q.start_ml_features(enriched, run)])
-    return spark.read.schema(S.ML_FEATURES).parquet(f"{run}/ml_features")
+    return read_landed(spark, f"{run}/ml_features", S.ML_FEATURES)
 
 
 def run_pipeline(spark: SparkSession, events: DataFrame, out_dir: str, trigger: str | None = "availableNow"):
@@ -60,7 +60,9 @@ def run_pipeline(spark: SparkSession, events: DataFrame, out_dir: str, trigger:
 
 def sink_counts(spark: SparkSession, out_dir: str, sinks: tuple[str, ...], column: str = "sink") -> DataFrame:
     """One row per sink folder with its row count."""
-    frames = [spark.read.parquet(f"{out_dir}/{s}").agg(F.count(F.lit(1)).alias("rows")).select(
+    schemas = {"enriched_events": S.ENRICHED_EVENT, "facility_metrics": S.FACILITY_METRICS,
+               "ml_features": S.ML_FEATURES}
+    frames = [read_landed(spark, f"{out_dir}/{s}", schemas[s]).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(s).alias(column), "rows") for s in sinks]
     out = frames[0]
     for f in frames[1:]:
@@ -77,7 +79,7 @@ def run_streaming_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_contract_check(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_contract_check")
     Q.await_all(Q.start_contract_split(Q.read_events_stream(spark, source_dir), run))
-    return spark.read.parquet(f"{run}/quarantine")
+    return read_landed(spark, f"{run}/quarantine", S.LABELLED_EVENT)
 
 
 def stream_decode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def stream_decode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_decode_messages")
     records = read_stream_table(spark, source_dir, "event_messages")
     Q.await_all([Q.start_decode(records, read_table(spark, source_dir, "schema_registry"), run)])
-    return spark.read.parquet(f"{run}/events").select(*DECODED_COLUMNS)
+    return read_landed(spark, f"{run}/events", S.DECODED_EVENT).select(*DECODED_COLUMNS)
 
 
 def stream_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -113,7 +115,7 @@ def stream_stall_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_stall_episodes")
     episodes = stall_episodes_stream(Q.read_events_stream(spark, source_dir))
     Q.await_all([Q.write_files(episodes, f"{run}/stall_episodes", f"{run}/_checkpoints/stall_episodes")])
-    return spark.read.parquet(f"{run}/stall_episodes")
+    return read_landed(spark, f"{run}/stall_episodes", S.STALL_EPISODE)
 
 
 def stream_facility_metrics_event_time(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -121,7 +123,7 @@ def stream_facility_metrics_event_time(spark: SparkSession, source_dir: str) ->
     run = new_run_dir(spark, "stream_facility_metrics_event_time")
     enriched = E.enrich(Q.read_events_stream(spark, source_dir))
     Q.await_all([Q.start_facility_metrics(enriched, run, time_col="event_timestamp")])
-    return spark.read.schema(S.FACILITY_METRICS).parquet(f"{run}/facility_metrics")
+    return read_landed(spark, f"{run}/facility_metrics", S.FACILITY_METRICS)
 
 
 def _closed_by_watermark(sql: str) -> str:

@@ -20,10 +20,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fulfilment import schemas as S
 from fulfilment.functions import columns as C
 from fulfilment.operators.status_table import STATUS_COLUMNS
+from fulfilment.sources.tables import read_landed
 
 DAY_MS = 86_400_000
 WATERMARK_MS = 30_000
@@ -85,5 +87,11 @@ def merge_partials(partials: DataFrame, timeout_ms: int = DAY_MS, watermark_ms:
     )
 
 
+def partial_schema(spark: SparkSession):
+    """Schema of the partial log: the tracker's aggregate applied to an empty batch frame."""
+    return S.with_field(track_orders(spark.createDataFrame([], S.ORDER_EVENT)).schema, "batch_id", T.IntegerType())
+
+
 def read_tracked_status(spark: SparkSession, store: str) -> DataFrame:
-    return merge_partials(spark.read.parquet(f"{store}/partials")).select(*STATUS_COLUMNS, "timed_out")
+    partials = read_landed(spark, f"{store}/partials", partial_schema(spark))
+    return merge_partials(partials).select(*STATUS_COLUMNS, "timed_out")
