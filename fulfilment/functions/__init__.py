@@ -8,6 +8,7 @@ from fulfilment.functions.columns import (
     event_time,
     gate_ok,
     high_value,
+    interval_seconds,
     is_cancelled,
     is_stalled,
     is_terminal,
@@ -25,6 +26,7 @@ __all__ = [
     "event_time",
     "gate_ok",
     "high_value",
+    "interval_seconds",
     "is_cancelled",
     "is_stalled",
     "is_terminal",

@@ -95,6 +95,12 @@ def window_floor(ms: str | Column, size_ms: int) -> Column:
     return F.floor(c / F.lit(size_ms)).cast("long") * F.lit(size_ms)
 
 
+def interval_seconds(text: str) -> int:
+    """Seconds in a duration string such as ``"5 minutes"`` or ``"30 seconds"``."""
+    num, unit = text.split()
+    return int(num) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
+
+
 def state_position(col: str = "order_state") -> Column:
     """Lifecycle position of a state, breaking timestamp ties; unknown states come last."""
     expr = None

@@ -154,13 +154,13 @@ def metrics_feature_reconciliation(metrics: DataFrame, features: DataFrame, size
     Each metric row is fanned out to the (size / slide) feature windows that contain it and
     joined on the group and window start, an equi-join instead of a range join.
     """
-    slide_ms = _interval_ms(slide)
+    slide_ms = C.interval_seconds(slide) * 1000
     fw = features.select("facility_id", "facility_type", "region", "window_start", "window_end",
                          "rolling_order_volume", "rolling_cancel_rate")
     mw = metrics.select("facility_id", "facility_type", "region", F.unix_millis("window_start").alias("m_start"),
                         "total_orders", "cancellation_count")
     # Each metric window belongs to the feature windows starting at m_start - i * slide, i in [0, n).
-    n_max = -(-_interval_ms(size) // slide_ms)
+    n_max = -(-C.interval_seconds(size) * 1000 // slide_ms)
     fanned = mw.withColumn("i", F.explode(F.sequence(F.lit(0), F.lit(n_max - 1)))).withColumn(
         "f_start_ms", F.col("m_start") - F.col("i") * F.lit(slide_ms)
     )
@@ -177,9 +177,3 @@ def metrics_feature_reconciliation(metrics: DataFrame, features: DataFrame, size
     )
     return bad.select("facility_id", "facility_type", "region", "window_start", "rolling_order_volume",
                       F.coalesce(F.col("expected_volume"), F.lit(0)).cast("long").alias("expected_volume"))
-
-
-def _interval_ms(text: str) -> int:
-    num, unit = text.split()
-    scale = {"second": 1000, "minute": 60_000, "hour": 3_600_000}[unit.rstrip("s")]
-    return int(num) * scale

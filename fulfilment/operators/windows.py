@@ -30,7 +30,7 @@ def hop(time_col: str | Column, size: str, slide: str) -> Column:
     return F.window(c, size, slide)
 
 
-def _windowed(df: DataFrame, time_col: str, window: Column, watermark: str | None) -> DataFrame:
+def _windowed(df: DataFrame, time_col: str, watermark: str | None) -> DataFrame:
     if time_col not in df.columns:
         raise ValueError(f"no time column {time_col}")
     if watermark and df.isStreaming:
@@ -63,7 +63,7 @@ def facility_metrics(df: DataFrame, size: str = "5 minutes", time_col: str = "ro
     The watermark only applies to streaming input.
     """
     df, tcol = _with_event_time(df, time_col)
-    df = _windowed(df, tcol, None, watermark)
+    df = _windowed(df, tcol, watermark)
     agg = df.groupBy(tumble(tcol, size).alias("window"), *GROUP_COLUMNS).agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.avg(F.col("order_value").cast("double")).alias("avg_order_value"),
@@ -88,10 +88,10 @@ def ml_features(df: DataFrame, size: str = "15 minutes", slide: str = "5 minutes
         raise ValueError("breach must be 'entered' or 'stalled'")
     flag = C.entered_processing() if breach == "entered" else C.is_stalled()
     df, tcol = _with_event_time(df, time_col)
-    size_s, slide_s = _seconds(size), _seconds(slide)
+    size_s, slide_s = C.interval_seconds(size), C.interval_seconds(slide)
     if not df.isStreaming and size_s % slide_s == 0:
         return _features_from_slides(df, tcol, size_s, slide_s, flag)
-    df = _windowed(df, tcol, None, watermark)
+    df = _windowed(df, tcol, watermark)
     agg = df.groupBy(hop(tcol, size, slide).alias("window"), *GROUP_COLUMNS).agg(
         F.count(F.lit(1)).alias("rolling_order_volume"),
         (F.count_if(C.is_cancelled()).cast("double") / F.count(F.lit(1)).cast("double")).alias("rolling_cancel_rate"),
@@ -101,11 +101,6 @@ def ml_features(df: DataFrame, size: str = "15 minutes", slide: str = "5 minutes
     return _flatten(agg, ["rolling_order_volume", "rolling_cancel_rate", "rolling_avg_value", "sla_breach_flag"])
 
 
-def _seconds(text: str) -> int:
-    num, unit = text.split()
-    return int(num) * {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-
-
 def _features_from_slides(df: DataFrame, tcol: str, size_s: int, slide_s: int, flag: Column) -> DataFrame:
     """Batch sliding windows in two steps: aggregate each slide-long tumbling window once, then
     fan the (much smaller) partials out to the ``size / slide`` sliding windows holding them.
