@@ -63,7 +63,9 @@ def train_delivery_time(examples: DataFrame, label: str = "cycle_minutes", kind:
         regressor = LinearRegression(featuresCol="x", labelCol=label, predictionCol="predicted_minutes",
                                      regParam=0.01, solver="normal")
     pipeline = Pipeline(stages=[VectorAssembler(inputCols=inputs, outputCol="x", handleInvalid="keep"), regressor])
-    prepared = prepared.persist()
+    # Fitting and scoring both read the examples: a reliable checkpoint computes them once,
+    # holds no executor memory, and survives the loss of an executor.
+    prepared = prepared.checkpoint()
     train = prepared.where(F.col("split") == "train")
     if train.limit(1).count() == 0:
         return prepared.select(*examples.columns, "split", F.lit(None).cast("double").alias("predicted_minutes"))
