@@ -43,7 +43,8 @@ def audit_transitions(events: DataFrame) -> DataFrame:
         p = F.col("previous_state").isNull() if prev is None else F.col("previous_state") == F.lit(prev)
         c = p & (F.col("order_state") == F.lit(cur))
         legal = c if legal is None else legal | c
-    e = with_neighbours(events, "order_id", "seq", {"order_state": "prior_state"}, {})
+    needed = events.select("order_id", "seq", "event_timestamp", "previous_state", "order_state")
+    e = with_neighbours(needed, "order_id", "seq", {"order_state": "prior_state"}, {})
     exempt = C.is_stalled() & F.coalesce(F.col("prior_state") == F.lit("FACILITY_ASSIGNED"), F.lit(False))
     verdict = (F.when(~F.coalesce(legal, F.lit(False)), F.lit("illegal_edge"))
                .when(~F.col("previous_state").eqNullSafe(F.col("prior_state")) & ~exempt, F.lit("broken_chain"))
@@ -122,7 +123,8 @@ def order_cycle_times(events: DataFrame) -> DataFrame:
 
 def time_in_state(events: DataFrame) -> DataFrame:
     """Mean per-order minutes spent in each state, per facility of the order's first event."""
-    e = with_neighbours(events, "order_id", "seq", {}, {"event_timestamp": "next_ms"})
+    needed = events.select("order_id", "seq", "event_timestamp", "order_state")
+    e = with_neighbours(needed, "order_id", "seq", {}, {"event_timestamp": "next_ms"})
     spans = e.where(F.col("next_ms").isNotNull()).groupBy("order_id", "order_state").agg(
         F.sum(F.col("next_ms") - F.col("event_timestamp")).alias("ms")
     )
