@@ -1,14 +1,15 @@
 """Order tracker as a stateful stream, kept in the JVM state store.
 
 Each order's events are folded by a streaming aggregate keyed by order id and a
-tumbling window of arrival time as long as the idle timeout (a day). The
-aggregate's state for an order lives only while that window is open; once the
-watermark passes its end the state is released. Everything the status needs is
-mergeable (first and last event by lifecycle sequence, time bounds, counts, a
-terminal marker), so a window emits partial status rows in update mode, each
-micro-batch appends them to a versioned log, and the status table merges the
-latest partial of every (order, window). A terminal event closes an order for
-good: later events only add to its counts, they never reopen it.
+tumbling window of arrival time (an hour). The aggregate's state for an order
+lives only while that window is open; once the watermark passes its end the state
+is released, so a finished or idle order holds no state after its last window
+closes. Everything the status needs is mergeable (first and last event by
+lifecycle sequence, time bounds, counts, a terminal marker), so a window emits
+partial status rows in update mode, each micro-batch appends them to a versioned
+log, and the status table merges the latest partial of every (order, window). A
+terminal event closes an order for good: later events only add to its counts,
+they never reopen it.
 
 Redelivered and retried copies (equal but for rowtime) are dropped within the
 watermark before the aggregate, so they count once. An open order whose last
@@ -33,12 +34,12 @@ PARTIAL_COLUMNS = ["order_id", "window_start", "first", "last", "first_event_ms"
                    "closed"]
 
 
-def track_orders(events: DataFrame, timeout: str = "1 day", copy_horizon: str = "10 minutes") -> DataFrame:
+def track_orders(events: DataFrame, state_window: str = "1 hour", copy_horizon: str = "10 minutes") -> DataFrame:
     """Partial status per order and arrival window, emitted in update mode as events arrive."""
     prepared = events.where(C.enriched_ok()).withColumn("seq", C.lifecycle_sequence()).withWatermark(
         "rowtime", copy_horizon)
     prepared = prepared.dropDuplicatesWithinWatermark(list(S.V2_FIELDS))
-    agg = prepared.groupBy("order_id", F.window("rowtime", timeout).alias("w")).agg(
+    agg = prepared.groupBy("order_id", F.window("rowtime", state_window).alias("w")).agg(
         F.min(F.struct(F.col("seq"), F.col("facility_id"))).alias("first"),
         F.max(F.struct(F.col("seq"), F.col("order_state"))).alias("last"),
         F.min("event_timestamp").alias("first_event_ms"),
@@ -50,7 +51,7 @@ def track_orders(events: DataFrame, timeout: str = "1 day", copy_horizon: str =
 
 
 def start_order_tracker(spark: SparkSession, events: DataFrame, store: str, trigger: str | None = "availableNow",
-                        timeout: str = "1 day"):
+                        state_window: str = "1 hour"):
     """Run the tracker, appending each micro-batch's partial rows to the log under ``store``.
 
     A replayed micro-batch overwrites its own partition, so the log stays exactly-once.
@@ -59,7 +60,7 @@ def start_order_tracker(spark: SparkSession, events: DataFrame, store: str, trig
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{store}/partials"))
 
-    w = track_orders(events, timeout).writeStream.outputMode("update").option(
+    w = track_orders(events, state_window).writeStream.outputMode("update").option(
         "checkpointLocation", f"{store}/_checkpoints/tracker").foreachBatch(append)
     w = w.trigger(availableNow=True) if trigger in (None, "availableNow") else w.trigger(processingTime=trigger)
     return w.start()
