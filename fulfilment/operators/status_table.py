@@ -63,3 +63,22 @@ def merge_order_events(spark: SparkSession, store: str, batch: DataFrame, batch_
 def read_status(spark: SparkSession, store: str) -> DataFrame:
     log = read_landed(spark, f"{store}/status", S.with_field(S.ORDER_STATUS, "batch_id", T.IntegerType()))
     return latest_versions(log, "order_id", STATUS_COLUMNS)
+
+
+def compact(spark: SparkSession, store: str, target: str) -> None:
+    """Fold the store's logs into one version under a new store ``target``.
+
+    The event log keeps each distinct event once and the status log the latest row per
+    order, both as batch 0; later merges into ``target`` continue from there. The old
+    store is left as it is, so readers can switch over when the new one is complete.
+    """
+    events = read_landed(spark, f"{store}/events", S.with_field(_event_log_schema(spark), "batch_id",
+                                                                  T.IntegerType()))
+    _write_partition(events.drop("batch_id").dropDuplicates(["order_id", "event_hash"]), f"{target}/events", 0)
+    _write_partition(read_status(spark, store), f"{target}/status", 0)
+
+
+def _event_log_schema(spark: SparkSession):
+    """Columns of the event log: lifecycle event columns plus the event hash."""
+    empty = spark.createDataFrame([], S.ORDER_EVENT)
+    return L.lifecycle_events(empty).drop("seq").withColumn("event_hash", F.lit(0).cast("long")).schema
