@@ -95,3 +95,34 @@ def upgrade_events(v1: DataFrame, v2: DataFrame) -> DataFrame:
     Only version 1 rows get the default tier; a NULL tier on a version 2 row stays NULL.
     """
     return upgrade_v1(v1).unionByName(v2.select(*S.ORDER_EVENT.fieldNames()))
+
+
+def split_outputs(df: DataFrame, high_value: float = C.HIGH_VALUE_THRESHOLD, now: _dt.datetime | None = None
+                  ) -> DataFrame:
+    """Enriched and quarantined rows from one pass, told apart by ``output``.
+
+    ``output`` is ``enriched_events`` for rows fit for the enriched table and ``quarantine``
+    for gated rows missing region or customer (with ``reason``). Enriched rows are guarded
+    against NULLs in NOT NULL columns; quarantined rows keep their NULLs and their tier.
+    """
+    gated = df.where(C.gate_ok())
+    ok = C.enriched_ok()
+    reason = F.concat(F.lit("null:"), F.concat_ws(",", *[F.when(F.col(n).isNull(), F.lit(n))
+                                                          for n in S.ENRICHED_REQUIRED]))
+    cols = [F.when(ok, F.lit("enriched_events")).otherwise(F.lit("quarantine")).alias("output")]
+    for f in S.ENRICHED_EVENT.fields:
+        if f.name == "key":
+            c = F.col("facility_id")
+        elif f.name == "is_high_value":
+            c = C.high_value(high_value)
+        elif f.name == "is_terminal":
+            c = C.is_terminal()
+        elif f.name == "processing_time":
+            c = processing_time(now)
+        else:
+            c = F.col(f.name)
+        if not f.nullable:
+            c = F.when(ok & c.isNull(), F.raise_error(F.lit(f"NULL in NOT NULL column {f.name}"))).otherwise(c)
+        cols.append(c.cast(f.dataType).alias(f.name))
+    cols += [F.col("priority_tier"), F.when(~ok, reason).alias("reason")]
+    return gated.select(*cols)

@@ -43,15 +43,16 @@ def enriched_events(spark: SparkSession, source_dir: str) -> DataFrame:
 def enrich_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Gate, enrich and land the enriched-events table in 6 key buckets; quarantine the rest.
 
-    Output rows + quarantined rows + gate drops equal the input rows.
+    One scan and one write: the landing table is partitioned by ``output``, so the enriched
+    table is its ``output=enriched_events`` partition and the quarantine its
+    ``output=quarantine`` partition. Output rows + quarantined rows + gate drops equal the
+    input rows.
     """
     run = new_run_dir(spark, "enrich_events")
-    raw = read_order_events(spark, source_dir)
-    enriched = E.conform(E.enrich(raw), S.ENRICHED_EVENT)
-    sinks.write_bucketed(enriched, sinks.table_name("enriched_events", run), f"{run}/enriched_events",
-                         ENRICHED_BUCKETS)
-    sinks.write_folder(E.quarantined(raw), f"{run}/quarantine")
-    return read_landed(spark, f"{run}/enriched_events", S.ENRICHED_EVENT)
+    landed = E.split_outputs(read_order_events(spark, source_dir))
+    sinks.write_bucketed(landed, sinks.table_name("enriched_events", run), f"{run}/landing", ENRICHED_BUCKETS,
+                         partition_by=("output",))
+    return read_landed(spark, f"{run}/landing/output=enriched_events", S.ENRICHED_EVENT)
 
 
 FACILITY_METRICS_SQL = ENRICHED_CTE + """

@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 
 
 def write_bucketed(df: DataFrame, table: str, path: str, buckets: int, key: str = "key",
-                   mode: str = "append") -> None:
-    """Write ``df`` as a Parquet table at ``path`` with ``buckets`` hash buckets on ``key``."""
-    (df.write.mode(mode).format("parquet").bucketBy(buckets, key).option("path", path).saveAsTable(table))
+                   mode: str = "append", partition_by: tuple[str, ...] = ()) -> None:
+    """Write ``df`` as a Parquet table at ``path`` with ``buckets`` hash buckets on ``key``,
+    optionally partitioned (each partition bucketed the same way)."""
+    w = df.write.mode(mode).format("parquet")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.bucketBy(buckets, key).option("path", path).saveAsTable(table)
 
 
 def write_folder(df: DataFrame, path: str, mode: str = "append", partition_by: tuple[str, ...] = ()) -> None:

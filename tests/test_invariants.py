@@ -66,3 +66,15 @@ def test_mixed_avro_files_under_either_reader(spark, odd, tmp_path):
     assert v2_back.exceptAll(v2).count() == 0 and v2.exceptAll(v2_back).count() == 0
     as_v1 = avro.read_avro(spark, str(tmp_path / "events/*"), S.avro_order_event_schema(1))
     assert as_v1.count() == v1.count() + v2.count() and "priority_tier" not in as_v1.columns
+
+
+def test_split_outputs_matches_enrich_and_quarantine(spark, odd):
+    raw = read_order_events(spark, odd)
+    split = E.split_outputs(raw).cache()
+    enriched = split.where("output = 'enriched_events'").select(*S.ENRICHED_EVENT.fieldNames()).drop(
+        "processing_time")
+    expected = E.enrich(raw).drop("processing_time")
+    assert enriched.exceptAll(expected).count() == 0 and expected.exceptAll(enriched).count() == 0
+    q = split.where("output = 'quarantine'").select("order_id", "event_timestamp", "reason")
+    eq = E.quarantined(raw).select("order_id", "event_timestamp", "reason")
+    assert q.exceptAll(eq).count() == 0 and eq.exceptAll(q).count() == 0
