@@ -242,6 +242,14 @@ ORDER_STATUS = T.StructType(
 )
 
 
+# One pass of enrichment lands enriched and quarantined rows together, told apart by ``output``.
+ENRICHMENT_LANDING = T.StructType(
+    [T.StructField("output", T.StringType(), True)]
+    + [T.StructField(f.name, f.dataType, True) for f in ENRICHED_EVENT.fields]
+    + [T.StructField("priority_tier", T.StringType(), True), T.StructField("reason", T.StringType(), True)]
+)
+
+
 def with_field(schema: T.StructType, name: str, dtype) -> T.StructType:
     """A copy of ``schema`` with one more nullable field (``StructType.add`` changes it in place)."""
     return T.StructType(list(schema.fields) + [T.StructField(name, dtype, True)])

@@ -16,7 +16,7 @@ from fulfilment.functions import columns as C
 from fulfilment.operators import enrich as E
 from fulfilment.operators import lifecycle as L
 from fulfilment.session import new_run_dir
-from fulfilment.sources.tables import read_landed, read_stream_folder, read_stream_table, read_table
+from fulfilment.sources.tables import read_landed, read_stream_table, read_table
 from fulfilment.streaming import order_tracker as OT
 from fulfilment.streaming import queries as Q
 
@@ -24,7 +24,7 @@ from fulfilment.streaming import queries as Q
 def stream_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_enrich")
     Q.await_all(Q.start_enrichment(Q.read_events_stream(spark, source_dir), run))
-    return read_landed(spark, f"{run}/enriched_events", S.ENRICHED_EVENT)
+    return Q.read_enrichment(spark, run)
 
 
 def stream_facility_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def run_pipeline(spark: SparkSession, events: DataFrame, out_dir: str, trigger:
     bounded = trigger in (None, "availableNow")
     if bounded:
         Q.await_all(enrich_queries)
-    enriched = read_stream_folder(spark, f"{out_dir}/enriched_events", S.ENRICHED_EVENT)
+    enriched = Q.stream_enriched(spark, out_dir)
     downstream = [Q.start_facility_metrics(enriched, out_dir, trigger), Q.start_ml_features(enriched, out_dir, trigger)]
     if bounded:
         Q.await_all(downstream)
@@ -60,9 +60,13 @@ def run_pipeline(spark: SparkSession, events: DataFrame, out_dir: str, trigger:
 
 def sink_counts(spark: SparkSession, out_dir: str, sinks: tuple[str, ...], column: str = "sink") -> DataFrame:
     """One row per sink folder with its row count."""
-    schemas = {"enriched_events": S.ENRICHED_EVENT, "facility_metrics": S.FACILITY_METRICS,
-               "ml_features": S.ML_FEATURES}
-    frames = [read_landed(spark, f"{out_dir}/{s}", schemas[s]).agg(F.count(F.lit(1)).alias("rows")).select(
+    def rows(sink: str) -> DataFrame:
+        if sink == "enriched_events":
+            return Q.read_enrichment(spark, out_dir)
+        schemas = {"facility_metrics": S.FACILITY_METRICS, "ml_features": S.ML_FEATURES}
+        return read_landed(spark, f"{out_dir}/{sink}", schemas[sink])
+
+    frames = [rows(s).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(s).alias(column), "rows") for s in sinks]
     out = frames[0]
     for f in frames[1:]:

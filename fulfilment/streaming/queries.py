@@ -6,10 +6,11 @@ micro-batch and restarted from its checkpoint neither loses nor repeats rows.
 Windowed aggregates run in append mode behind a watermark, so each window is
 emitted once, when the watermark passes its end, and its state is then dropped.
 
-A source that splits into two outputs (valid rows and quarantine) runs as two
-stateless queries over the same source, each with its own checkpoint; the decode
-query, whose per-record work is expensive, instead writes both outputs from one
-``foreachBatch`` with idempotent per-batch partitions.
+Enrichment reads its source once and lands enriched and quarantined rows through one
+file sink partitioned by ``output``; readers go through the sink's root, so they see
+only committed files. The contract split runs as two stateless queries over the same
+source; the decode query, whose per-record work is expensive, writes both its outputs
+from one ``foreachBatch`` with idempotent per-batch partitions.
 """
 
 from __future__ import annotations
@@ -44,11 +45,29 @@ def write_files(df: DataFrame, path: str, checkpoint: str, trigger: str | None =
 
 
 def start_enrichment(events: DataFrame, out_dir: str, trigger: str | None = "availableNow") -> list[StreamingQuery]:
-    """Enriched events to ``out_dir/enriched_events``; gated rows missing region or customer to quarantine."""
-    enriched = E.conform(E.enrich(events), S.ENRICHED_EVENT)
-    q1 = write_files(enriched, f"{out_dir}/enriched_events", f"{out_dir}/_checkpoints/enriched_events", trigger)
-    q2 = write_files(E.quarantined(events), f"{out_dir}/quarantine", f"{out_dir}/_checkpoints/quarantine", trigger)
-    return [q1, q2]
+    """Enriched events and quarantined rows (gated, but missing region or customer) from one read
+    of the source, landed under ``out_dir/landing`` partitioned by ``output``."""
+    q = write_files(E.split_outputs(events), f"{out_dir}/landing", f"{out_dir}/_checkpoints/enrichment", trigger,
+                    partition_by=("output",))
+    return [q]
+
+
+def read_enrichment(spark: SparkSession, out_dir: str, output: str = "enriched_events") -> DataFrame:
+    """Committed rows of one enrichment output (``enriched_events`` or ``quarantine``)."""
+    from fulfilment.sources.tables import read_landed
+
+    landed = read_landed(spark, f"{out_dir}/landing", S.ENRICHMENT_LANDING).where(F.col("output") == F.lit(output))
+    if output == "enriched_events":
+        return landed.select(*S.ENRICHED_EVENT.fieldNames())
+    return landed.drop("output")
+
+
+def stream_enriched(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The enriched output as a stream, for jobs downstream of enrichment."""
+    from fulfilment.sources.tables import read_stream_folder
+
+    landed = read_stream_folder(spark, f"{out_dir}/landing", S.ENRICHMENT_LANDING)
+    return landed.where(F.col("output") == F.lit("enriched_events")).select(*S.ENRICHED_EVENT.fieldNames())
 
 
 def start_facility_metrics(enriched: DataFrame, out_dir: str, trigger: str | None = "availableNow",

@@ -78,7 +78,9 @@ def test_enrichment_restart_neither_loses_nor_repeats(spark, sf001, tmp_path):
         os.rename(f"{folder}_more/{f}", f"{folder}/late-{i:04d}.parquet")
         os.utime(f"{folder}/late-{i:04d}.parquet", (2_000_000 + i, 2_000_000 + i))
     Q.await_all(Q.start_enrichment(read_stream_folder(spark, folder, S.ORDER_EVENT, 1), out))
-    streamed = spark.read.parquet(f"{out}/enriched_events").drop("processing_time")
+    streamed = Q.read_enrichment(spark, out).drop("processing_time")
+    quarantined = Q.read_enrichment(spark, out, "quarantine")
+    assert quarantined.count() == E.quarantined(read_table(spark, sf001, "order_events")).count()
     batch = E.enrich(read_table(spark, sf001, "order_events")).drop("processing_time")
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
