@@ -83,7 +83,7 @@ def run_streaming_jobs(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_contract_check(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_contract_check")
     Q.await_all(Q.start_contract_split(Q.read_events_stream(spark, source_dir), run))
-    return read_landed(spark, f"{run}/quarantine", S.LABELLED_EVENT)
+    return Q.read_checked(spark, run, "quarantine")
 
 
 def stream_decode_messages(spark: SparkSession, source_dir: str) -> DataFrame:

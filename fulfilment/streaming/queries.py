@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from fulfilment import schemas as S
@@ -84,13 +85,21 @@ def start_ml_features(enriched: DataFrame, out_dir: str, trigger: str | None = "
 
 def start_contract_split(events: DataFrame, out_dir: str, trigger: str | None = "availableNow"
                          ) -> list[StreamingQuery]:
-    """Contract-valid rows to ``valid``; rows with violations, labelled, to ``quarantine``."""
-    labelled = E.contract_violations(events)
-    q1 = write_files(labelled.where(F.col("violations") == "").drop("violations"), f"{out_dir}/valid",
-                     f"{out_dir}/_checkpoints/valid", trigger)
-    q2 = write_files(labelled.where(F.col("violations") != ""), f"{out_dir}/quarantine",
-                     f"{out_dir}/_checkpoints/quarantine", trigger)
-    return [q1, q2]
+    """Each arriving row labelled with its contract violations, landed under ``out_dir/checked``
+    in the ``output=valid`` or ``output=quarantine`` folder, from one read of the source."""
+    labelled = E.contract_violations(events).withColumn(
+        "output", F.when(F.col("violations") == "", F.lit("valid")).otherwise(F.lit("quarantine")))
+    return [write_files(labelled, f"{out_dir}/checked", f"{out_dir}/_checkpoints/contract", trigger,
+                        partition_by=("output",))]
+
+
+def read_checked(spark: SparkSession, out_dir: str, output: str = "quarantine") -> DataFrame:
+    """Committed rows of the contract split: ``valid`` rows (without labels) or ``quarantine`` rows."""
+    from fulfilment.sources.tables import read_landed
+
+    schema = S.with_field(S.LABELLED_EVENT, "output", T.StringType())
+    rows = read_landed(spark, f"{out_dir}/checked", schema).where(F.col("output") == F.lit(output)).drop("output")
+    return rows.drop("violations") if output == "valid" else rows
 
 
 def start_decode(records: DataFrame, registry: DataFrame, out_dir: str, trigger: str | None = "availableNow",

@@ -197,3 +197,14 @@ def test_pipeline_rerun_leaves_sink_counts_unchanged(spark, sf001, tmp_path):
     second = {r.sink: r.rows for r in J.sink_counts(spark, out, ("enriched_events", "facility_metrics",
                                                                   "ml_features")).collect()}
     assert first == second and first["enriched_events"] > 0
+
+
+def test_contract_split_accounts_for_every_row_once(spark, odd, tmp_path):
+    out = str(tmp_path / "split")
+    Q.await_all(Q.start_contract_split(Q.read_events_stream(spark, odd), out))
+    valid, quarantine = Q.read_checked(spark, out, "valid"), Q.read_checked(spark, out, "quarantine")
+    raw = read_table(spark, odd, "order_events")
+    assert valid.count() + quarantine.count() == raw.count()
+    labelled = E.contract_violations(raw)
+    assert valid.exceptAll(labelled.where("violations = ''").drop("violations")).count() == 0
+    assert quarantine.where("violations = ''").count() == 0
