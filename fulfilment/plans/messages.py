@@ -3,15 +3,16 @@
 Records that share topic, partition and offset are one record delivered more than
 once; they are dropped before decoding (a partial aggregate, so a partition of
 copies of one record costs the same as any other). Decoding runs in Arrow batches
-per task; the decoded rows are cached once and written to two outputs, so each
-record is decoded once.
+per task, and one write lands decoded events and quarantined records together,
+partitioned by ``output`` and then by UTC date of arrival, so each record is decoded
+once and nothing is cached.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fulfilment import schemas as S
 from fulfilment.functions import columns as C
@@ -36,20 +37,25 @@ def decode(records: DataFrame, registry: DataFrame) -> DataFrame:
 
 
 def land_decoded(decoded: DataFrame, out_dir: str) -> None:
-    """Write decodable records partitioned by UTC date of rowtime, and the rest to quarantine."""
-    decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        good = decoded.where(F.col("reason").isNull()).select(*DECODED_COLUMNS).withColumn(
-            "event_date", C.utc_day("rowtime"))
-        good.write.mode("append").partitionBy("event_date").parquet(f"{out_dir}/events")
-        decoded.where(F.col("reason").isNotNull()).select("kafka_partition", "kafka_offset", "rowtime", "reason") \
-            .write.mode("append").parquet(f"{out_dir}/quarantine")
-    finally:
-        decoded.unpersist()
-
-
-def read_decoded(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_landed(spark, f"{out_dir}/events", S.DECODED_EVENT).select(*DECODED_COLUMNS)
+    """Land decodable records (``output=events``) and undecodable ones with their reason
+    (``output=quarantine``) in one write under ``out_dir/landing``, each by UTC date of rowtime."""
+    out = F.when(F.col("reason").isNull(), F.lit("events")).otherwise(F.lit("quarantine"))
+    (decoded.select(*DECODED_COLUMNS, "reason", out.alias("output"), C.utc_day("rowtime").alias("event_date"))
+     .write.mode("append").partitionBy("output", "event_date").parquet(f"{out_dir}/landing"))
+
+
+LANDING_SCHEMA = T.StructType(
+    list(S.DECODED_EVENT.fields)
+    + [T.StructField("reason", T.StringType(), True), T.StructField("output", T.StringType(), True),
+       T.StructField("event_date", T.DateType(), True)])
+
+
+def read_decoded(spark: SparkSession, out_dir: str, output: str = "events") -> DataFrame:
+    """Decoded events, or (``output="quarantine"``) the undecodable records with partition, offset and reason."""
+    rows = read_landed(spark, f"{out_dir}/landing", LANDING_SCHEMA).where(F.col("output") == F.lit(output))
+    if output == "events":
+        return rows.select(*DECODED_COLUMNS)
+    return rows.select("kafka_partition", "kafka_offset", "rowtime", "reason")
 
 
 def decode_event_messages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -113,3 +113,14 @@ def test_avro_files_v1_read_with_v2_schema_get_default_tier(spark, tmp_path):
     avro.write_avro(rows.select(*S.V1_FIELDS), str(tmp_path / "v1"), V1)
     back = avro.read_avro(spark, str(tmp_path / "v1"), V2).collect()
     assert back[0].priority_tier == "STANDARD"
+
+
+def test_decode_job_lands_events_and_quarantine_once(spark, odd):
+    from fulfilment.session import new_run_dir
+
+    run = new_run_dir(spark, "decode_test")
+    records = read_table(spark, odd, "event_messages")
+    M.land_decoded(M.decode(records, read_table(spark, odd, "schema_registry")), run)
+    events, quarantine = M.read_decoded(spark, run), M.read_decoded(spark, run, "quarantine")
+    assert events.count() + quarantine.count() == records.dropDuplicates(M.RECORD_KEY).count()
+    assert quarantine.where(F.col("reason").isNull()).count() == 0 and quarantine.count() > 0
