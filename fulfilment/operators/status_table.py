@@ -49,8 +49,11 @@ def merge_order_events(spark: SparkSession, store: str, batch: DataFrame, batch_
                                            {"ignoreNullFields": "false"})))
     incoming = incoming.dropDuplicates(["order_id", "event_hash"])
     stored_schema = S.with_field(incoming.schema, "batch_id", T.IntegerType())
+    # Only the stored events of orders in this batch can repeat one of its events; the semi-join
+    # on the (small) set of batch orders trims the log before the anti-join shuffles it.
+    batch_orders = incoming.select("order_id").distinct()
     seen = read_landed(spark, events_path, stored_schema).where(F.col("batch_id") != F.lit(batch_id)).select(
-        "order_id", "event_hash")
+        "order_id", "event_hash").join(batch_orders, "order_id", "left_semi")
     incoming = incoming.join(seen, ["order_id", "event_hash"], "left_anti")
     incoming = incoming.checkpoint()
     _write_partition(incoming, events_path, batch_id)
