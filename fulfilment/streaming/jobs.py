@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fulfilment import schemas as S
 from fulfilment.functions import columns as C
@@ -163,3 +164,55 @@ FROM ({lifecycle.ORDER_STATUS_SQL})
 
 (STREAM_FACILITY_METRICS_SQL, STREAM_ML_FEATURES_SQL, RUN_STREAMING_JOBS_SQL, STREAM_ORDER_STATUS_SQL,
  STREAM_CONTRACT_CHECK_SQL) = _expected_sql()
+
+
+FEATURE_GROUP = ["facility_id", "facility_type", "region"]
+_SNAPSHOT_COLUMNS = ["window_start", "window_end", "rolling_order_volume", "rolling_cancel_rate",
+                     "rolling_avg_value", "sla_breach_flag"]
+
+
+def start_feature_snapshot(features: DataFrame, store: str, trigger: str | None = "availableNow"):
+    """Keep the newest closed feature row of every facility group up to date for online scoring.
+
+    Each micro-batch of closed windows is reduced to one row per group and appended to a
+    versioned log (its own partition, replaced on replay); the snapshot is the row with the
+    greatest window start per group across the log.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.groupBy(*FEATURE_GROUP).agg(
+            F.max_by(F.struct(*_SNAPSHOT_COLUMNS), F.col("window_start")).alias("r")).select(
+            *FEATURE_GROUP, "r.*")
+        (newest.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{store}/snapshot"))
+
+    w = features.writeStream.outputMode("append").option("checkpointLocation", f"{store}/_checkpoints/snapshot") \
+        .foreachBatch(append)
+    w = w.trigger(availableNow=True) if trigger in (None, "availableNow") else w.trigger(processingTime=trigger)
+    return w.start()
+
+
+def read_feature_snapshot(spark: SparkSession, store: str) -> DataFrame:
+    from fulfilment.operators.reports import latest_features
+
+    schema = S.with_field(T.StructType([f for f in S.ML_FEATURES.fields if f.name != "key"]), "batch_id",
+                          T.IntegerType())
+    return latest_features(read_landed(spark, f"{store}/snapshot", schema).drop("batch_id"))
+
+
+def stream_latest_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The serving snapshot kept by a stream: newest closed rolling-feature row per facility group."""
+    from fulfilment.operators import windows as W
+
+    run = new_run_dir(spark, "stream_latest_features")
+    features = W.ml_features(E.enrich(Q.read_events_stream(spark, source_dir)))
+    Q.await_all([start_feature_snapshot(features, run)])
+    return read_feature_snapshot(spark, run)
+
+
+def _snapshot_sql():
+    from fulfilment.plans import reports
+
+    return reports.LATEST_FEATURES_SQL.replace(") f\nQUALIFY", ") f\nWHERE f.window_end <= (\n  SELECT max(rowtime) - INTERVAL 30 SECOND FROM order_events\n  WHERE order_id IS NOT NULL AND facility_id IS NOT NULL AND order_state IS NOT NULL\n    AND region IS NOT NULL AND customer_id IS NOT NULL)\nQUALIFY")
+
+
+STREAM_LATEST_FEATURES_SQL = _snapshot_sql()

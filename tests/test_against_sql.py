@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from fulfilment.plans import core, lifecycle, quality, reports
+from fulfilment.plans import core, landing, lifecycle, quality, reports
+from fulfilment.streaming import jobs as streaming
 from tests.conftest import check_against_sql
 
 CASES = {
@@ -49,6 +50,15 @@ CASES = {
                                       quality.FACILITY_CAPACITY_UTILIZATION_SQL),
     "closed_facility_activity": (quality.closed_facility_activity, quality.CLOSED_FACILITY_ACTIVITY_SQL),
     "facility_id_variants": (quality.facility_id_variants, quality.FACILITY_ID_VARIANTS_SQL),
+    "bucketed_write": (landing.bucketed_write, landing.BUCKETED_WRITE_SQL),
+    "warehouse_sink": (landing.warehouse_sink, landing.WAREHOUSE_SINK_SQL),
+    "replay_backfill": (landing.replay_backfill, landing.REPLAY_BACKFILL_SQL),
+    "stream_facility_metrics": (streaming.stream_facility_metrics, streaming.STREAM_FACILITY_METRICS_SQL),
+    "stream_ml_features": (streaming.stream_ml_features, streaming.STREAM_ML_FEATURES_SQL),
+    "run_streaming_jobs": (streaming.run_streaming_jobs, streaming.RUN_STREAMING_JOBS_SQL),
+    "stream_order_status": (streaming.stream_order_status, streaming.STREAM_ORDER_STATUS_SQL),
+    "stream_contract_check": (streaming.stream_contract_check, streaming.STREAM_CONTRACT_CHECK_SQL),
+    "stream_latest_features": (streaming.stream_latest_features, streaming.STREAM_LATEST_FEATURES_SQL),
 }
 
 
