@@ -23,7 +23,9 @@ UNDETERMINED = "und"
 #: About how many texts of each language a model is learnt from.
 TEXTS_PER_LANGUAGE = 1000
 #: Words whose likelihoods one Python worker remembers.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
+#: Texts whose new words are scored together, which bounds the memory that takes.
+TEXTS_AT_ONCE = 50
 #: Letters scored in one go; a longer run of letters is scored in slices, which keeps its likelihood above zero.
 SLICE = 32
 #: Added to each piece's count, so that no piece is impossible.
@@ -161,7 +163,8 @@ def identify(docs: DataFrame, counts: dict[str, dict[str, int]], text_col: str =
     def predict(batches):
         words = WordLikelihoods(shared.value)
         for batch in batches:
-            found = words.predict(batch.column(at).to_pylist())
+            texts = batch.column(at).to_pylist()
+            found = [x for i in range(0, len(texts), TEXTS_AT_ONCE) for x in words.predict(texts[i:i + TEXTS_AT_ONCE])]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
                 names=[f.name for f in schema])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulfilment.llm import decontamination, language_id, packing, token_counts
+from fulfilment.llm import decontamination, language_id, packing, quality_rules, token_counts, url_filter
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -41,3 +41,27 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where every piece of every document goes among training sequences of 1024 tokens."""
     pieces = packing.pack_sequences(_read(spark, source_dir, "documents"))
     return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of every document, and whether base rules and the risk-controlled rules of its language keep it."""
+    docs = _read(spark, source_dir, "documents").select("doc_id", "lang", "text")
+    counted = quality_rules.count_features(docs).checkpoint()  # a few numbers a text, read twice
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    labels = _read(spark, source_dir, "labels").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    labelled = counted.where(~base_failed).join(labels, "doc_id").withColumn("good", F.col("quality") == 1)
+    judged = quality_rules.judge(counted, quality_rules.choose_cutoffs(labelled, "lang"), "lang")
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", base_failed.alias("base_failed"),
+        (~base_failed & (F.size("rejected_by") == 0)).alias("kept"), "rejected_by")
+
+
+#: Rules on hosts and the start of paths; they hold for subdomains too.
+URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether to keep every page by its url: the longest rule that fits, else whether its host is notorious."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(_read(spark, source_dir, "pages"), rules)
