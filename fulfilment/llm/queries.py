@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulfilment.llm import decontamination, language_id, packing, quality_rules, token_counts, url_filter
+from fulfilment.llm import decontamination, language_id, near_duplicates, packing, quality_rules, token_counts, url_filter
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -65,3 +65,8 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether to keep every page by its url: the longest rule that fits, else whether its host is notorious."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_filter.judge_urls(_read(spark, source_dir, "pages"), rules)
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: 85 % of their four-word shingles in common, directly or by others."""
+    return near_duplicates.near_duplicates(_read(spark, source_dir, "documents"), n=4, percent=85)
