@@ -31,6 +31,8 @@ COUNTERS, ROW = 1 << 20, 1 << 14
 MOST_SHARED = 4
 #: Texts listed together under one shingle; a longer list is split over several tasks.
 LIST = 1000
+#: Up to so many texts to compare, their keys (about 50 bytes each) are broadcast, which spares shuffling all texts.
+BROADCAST_KEYS = 1_000_000
 
 KEY = "struct<hi:long,lo:long>"
 
@@ -225,8 +227,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     entries = entries.checkpoint()
 
     # Of texts with the same words, one is enough to compare.
-    wanted = entries.select("key").distinct().join(found.groupBy("key").agg(F.min("hash").alias("hash")), "key")
-    texts = rows.join(wanted, "hash").groupBy("key").agg(F.min("text").alias("text")).checkpoint()
+    wanted = entries.select("key").distinct().join(found.groupBy("key").agg(F.min("hash").alias("hash")), "key").checkpoint()
+    few = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted
+    texts = rows.join(few, "hash").groupBy("hash").agg(F.first("key").alias("key"), F.first("text").alias("text")).checkpoint()
 
     first = F.min(F.struct("i", "n", "key"))
     leaders = entries.groupBy("shingle").agg(first["key"].alias("leader"), first["n"].alias("leader_n"))
