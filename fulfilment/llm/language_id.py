@@ -64,7 +64,7 @@ def learn_pieces(labelled: DataFrame, vocabulary: str | None = None, texts_per_l
             for (_, n), parts in zip(found.items(), pieces.encode(list(found), out_type=str, num_threads=1)):
                 for part in parts:
                     seen[part] += n
-            yield pd.DataFrame({"lang": lang, "piece": list(seen), "n": list(seen.values())})
+            yield pd.DataFrame({"lang": lang, "piece": pd.Series(list(seen), dtype=object), "n": list(seen.values())})
 
     counted = sample.select("lang", "text").mapInPandas(count, "lang string, piece string, n long")
     out: dict[str, dict[str, int]] = {}

@@ -267,3 +267,17 @@ def _open_pairs(entries: DataFrame, roots: DataFrame, percent: int) -> DataFrame
         & (F.least("a.n", "b.n") >= needed))
     return pairs.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"), m.alias("m")).groupBy(
         "a", "b").agg(F.count("*").alias("shared"), F.min("m").alias("m")).where("shared >= m").select("a", "b")
+
+
+def keep_one_each(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one text of every near-duplicate component: the one with the smallest id.
+
+    Of rows with the same id one stays. Rows without an id all stay, as nothing tells them apart.
+    """
+    found = near_duplicates(docs, n, percent, id_col, text_col).select(F.col(id_col).alias("_id"), "component_id").checkpoint()
+    gone = found.where("_id != component_id").select("_id").distinct()
+    twice = found.where("_id = component_id").groupBy("_id").agg(F.count("*").alias("n")).where("n > 1").select("_id")
+    gone, twice = (F.broadcast(x) if x.count() <= BROADCAST_KEYS else x for x in (gone, twice))
+    kept = docs.join(gone, F.col(id_col) == F.col("_id"), "left_anti")
+    again = kept.join(twice, F.col(id_col) == F.col("_id"), "left_semi").dropDuplicates([id_col])
+    return kept.join(twice, F.col(id_col) == F.col("_id"), "left_anti").unionByName(again)

@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fulfilment.llm import decontamination, language_id, near_duplicates, packing, quality_rules, token_counts, url_filter
+from fulfilment.llm import (
+    decontamination,
+    language_id,
+    licenses,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality_rules,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 
 
 def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -70,3 +81,33 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The near-duplicate group of every document: 85 % of their four-word shingles in common, directly or by others."""
     return near_duplicates.near_duplicates(_read(spark, source_dir, "documents"), n=4, percent=85)
+
+
+def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The toxicity of every document; the labels of a fifth of the documents teach nothing and stay held out."""
+    docs = _read(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(language_id.bucket("doc_id", 5) == 0, F.lit(False))
+    classifier = toxicity.learn_toxicity(docs, _read(spark, source_dir, "labels").where(~held_out))
+    scored = toxicity.score_toxicity(docs.select("doc_id", held_out.alias("held_out"), "text"), classifier)
+    return scored.drop("text").withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The licences that documents carry as a notice, or are."""
+    return licenses.find_licenses(_read(spark, source_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The personal data in every document: counts and digest of the strict spans, and all spans."""
+    docs = _read(spark, source_dir, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.learn_personal_data(docs))
+    strict = F.filter("spans", lambda s: s["strict"])
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(strict, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
