@@ -99,7 +99,7 @@ def describe(text: str, span: Span) -> list[float]:
     """What the trees know of a proposed span: its notation and what surrounds it, never which digits it has."""
     kind, begin, end = span
     found = text[begin:end]
-    groups = re.findall("[0-9]+", found)
+    groups = re.findall("[0-9]+", found) if kind != "email" else []  # names may have digits or not
     digits = "".join(groups)
     before = text[max(0, begin - 24):begin].lower()
     around = text[max(0, begin - 1):begin] + text[end:end + 1]
@@ -107,9 +107,9 @@ def describe(text: str, span: Span) -> list[float]:
     return [float(x) for x in (
         k, len(digits), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
         12 <= len(digits) <= 19 and luhn(digits), len(groups) == 4 and all(len(g) <= 3 and int(g) < 256 for g in groups),
-        found.count("."), found.count("-") + found.count("/"), found.count(" "), found.count("("), found.startswith("+"),
+        found.count(".") if kind != "email" else 0, found.count("-") + found.count("/"), found.count(" "), found.count("("), found.startswith("+"),
         found.count("@"), "at)" in found.lower() or "at]" in found.lower(), sum(c.isalpha() for c in around), any(c in before for c in CUES[k]),
-        len(found))]
+        len(found) if kind != "email" else 0)]
 
 
 def loosen(kind: str, found: str, how: int) -> str:
@@ -148,7 +148,7 @@ def examples(text: str) -> list[tuple[list[float], float]]:
         loose = loosen(kind, text[a:b], n + a)
         around = (text[max(0, a - 30):a], text[b:b + 2])
         changed = re.sub("[0-9]$", lambda m: str((int(m[0]) + 1) % 10), loose)
-        rewritten = [(kind, loose, 1.0)] + [(kind, changed, 0.0)] * (kind == "card")
+        rewritten = [(other, loose, float(other == kind)) for other in KINDS] + [(kind, changed, 0.0)] * (kind == "card")
         rewritten += [(other, found, 0.0) for found in lookalikes(a + n) for other in KINDS[1:]]
         for other, found, label in rewritten:
             span = (other, len(around[0]), len(around[0]) + len(found))
@@ -210,7 +210,7 @@ def learn_personal_data(docs: DataFrame, texts: int = TEXTS, precision: float =
     counts = {r["label"]: r["n"] for r in grown.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if min(counts.get(0.0, 0), counts.get(1.0, 0)) < FEWEST_EXAMPLES:
         return Trees()
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=1, stepSize=0.3).fit(grown)
+    model = GBTClassifier(maxIter=15, maxDepth=5, seed=1, stepSize=0.3).fit(grown)
     out = Trees([_nodes(t._call_java("rootNode")) for t in model.trees], list(model.treeWeights))
     seen: dict[str, list[tuple[float, float]]] = {}
     for x, label in rows.where("part = 2").select("x", "label").toLocalIterator():  # a third of the bounded sample
