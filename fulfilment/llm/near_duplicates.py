@@ -190,8 +190,26 @@ def _prefixes(texts: DataFrame, n: int, percent: int, counters: dict[int, bytes]
     return texts.mapInArrow(prefixes, schema)
 
 
-def _links(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
+def _texts(pairs: DataFrame, rows: DataFrame, found: DataFrame) -> DataFrame:
+    """One text for each key among the pairs."""
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = found.join(keys, "key", "left_semi").groupBy("key").agg(F.min("hash").alias("hash")).checkpoint()
+    few = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted
+    return rows.join(few, "hash").groupBy("hash").agg(F.first("key").alias("key"), F.first("text").alias("text")).checkpoint()
+
+
+def _may_match(n, i, m, other_n, other_i, other_m, percent: int):
+    """Whether two texts that share a shingle at these places leave room for all shingles that they must share."""
+    needed = F.ceil(percent * (n + other_n) / F.lit(100.0 + percent) - 1e-9)
+    spare = F.least(m, other_m) - 1  # the shingle may be the last of so many more
+    return (n - i + spare >= needed) & (other_n - other_i + spare >= needed) & (F.least(n, other_n) >= needed)
+
+
+def _links(pairs: DataFrame, rows: DataFrame, found: DataFrame, n: int, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) of keys whose texts are similar enough, compared word by word."""
+    pairs = pairs.checkpoint()
+    texts = _texts(pairs, rows, found)
+
     def compare(frames):
         for frame in frames:
             last, one, keep = None, set(), []
@@ -226,19 +244,15 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     entries = lists.where("part > 0 or size(entries) > 1").select("shingle", F.explode("entries").alias("e")).select("shingle", "e.*")
     entries = entries.checkpoint()
 
-    # Of texts with the same words, one is enough to compare.
-    wanted = entries.select("key").distinct().join(found.groupBy("key").agg(F.min("hash").alias("hash")), "key").checkpoint()
-    few = F.broadcast(wanted) if wanted.count() <= BROADCAST_KEYS else wanted
-    texts = rows.join(few, "hash").groupBy("hash").agg(F.first("key").alias("key"), F.first("text").alias("text")).checkpoint()
-
-    first = F.min(F.struct("i", "n", "key"))
-    leaders = entries.groupBy("shingle").agg(first["key"].alias("leader"), first["n"].alias("leader_n"))
-    fits = (100 * F.least("n", "leader_n") >= percent * F.greatest("n", "leader_n")) & (F.col("key") != F.col("leader"))
-    near = entries.join(leaders, "shingle").where(fits).groupBy("key", "leader").agg(F.count("*").alias("shared"))
+    first = F.min(F.struct("i", "n", "key", "m"))
+    leaders = entries.groupBy("shingle").agg(first.alias("leader"))
+    near = entries.join(leaders, "shingle").where(F.col("key") != F.col("leader.key")).where(
+        _may_match(*[F.col(x) for x in ("n", "i", "m", "leader.n", "leader.i", "leader.m")], percent))
+    near = near.groupBy("key", F.col("leader.key").alias("leader")).agg(F.count("*").alias("shared"))
     near = near.groupBy("key").agg(F.max(F.struct("shared", "leader"))["leader"].alias("leader"))
-    links = _links(near.select(F.col("leader").alias("a"), F.col("key").alias("b")), texts, n, percent).checkpoint()
+    links = _links(near.select(F.col("leader").alias("a"), F.col("key").alias("b")), rows, found, n, percent).checkpoint()
 
-    links = links.unionByName(_links(_open_pairs(entries, connected_components(links), percent), texts, n, percent))
+    links = links.unionByName(_links(_open_pairs(entries, connected_components(links), percent), rows, found, n, percent)).checkpoint()
     roots = connected_components(links)
 
     classes = found.where("n_shingles > 0").groupBy("key").agg(F.min("id").alias("id")).join(
@@ -258,13 +272,11 @@ def _open_pairs(entries: DataFrame, roots: DataFrame, percent: int) -> DataFrame
     placed = placed.join(mixed.select("shingle", "main"), "shingle").checkpoint()
     # Of two components under one shingle, at least one is not the main one there.
     a, b = placed.where("root != main").alias("a"), placed.alias("b")
-    needed = F.ceil(percent * (F.col("a.n") + F.col("b.n")) / F.lit(100.0 + percent) - 1e-9)
-    m = F.least("a.m", "b.m")
+    places = [F.col(f"{side}.{x}") for side in "ab" for x in "nim"]
     pairs = a.join(b, F.col("a.shingle") == F.col("b.shingle")).where(
         (F.col("a.root") != F.col("b.root")) & ((F.col("b.root") == F.col("b.main")) | (F.col("a.key") < F.col("b.key")))
-        # The first m shared shingles leave room for all that must be shared.
-        & (F.col("a.n") - F.col("a.i") + m - 1 >= needed) & (F.col("b.n") - F.col("b.i") + m - 1 >= needed)
-        & (F.least("a.n", "b.n") >= needed))
+        & _may_match(*places, percent))
+    m = F.least("a.m", "b.m")
     return pairs.select(F.least("a.key", "b.key").alias("a"), F.greatest("a.key", "b.key").alias("b"), m.alias("m")).groupBy(
         "a", "b").agg(F.count("*").alias("shared"), F.min("m").alias("m")).where("shared >= m").select("a", "b")
 
