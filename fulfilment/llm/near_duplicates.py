@@ -29,6 +29,8 @@ from fulfilment.llm.components import connected_components
 COUNTERS, ROW = 1 << 20, 1 << 14
 #: The most shingles that two prefixes may have to share.
 MOST_SHARED = 4
+#: What comparing two texts adds to the cost of listing them together: few of the listed pairs are compared.
+COMPARING = 0.1
 #: Texts listed together under one shingle; a longer list is split over several tasks.
 LIST = 1000
 #: Up to so many texts to compare, their keys (about 50 bytes each) are broadcast, which spares shuffling all texts.
@@ -166,7 +168,8 @@ def _prefixes(texts: DataFrame, n: int, percent: int, counters: dict[int, bytes]
                 often = often[order].astype(float)
                 cost = np.cumsum(np.maximum(often - usual, 0))
                 first = len(found) - least
-                m = 1 + int(np.argmin([cost[first + k] / (k + 1) for k in range(len(order) - first)]))
+                # Every listed text is looked at; about one in m of them shares m shingles and is compared.
+                m = 1 + int(np.argmin([cost[first + k] * (1 + COMPARING / (k + 1)) for k in range(len(order) - first)]))
                 order, often = order[:first + m], often[:first + m]
                 key = text_key(words)
                 his.append(key["hi"])
@@ -248,8 +251,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     leaders = entries.groupBy("shingle").agg(first.alias("leader"))
     near = entries.join(leaders, "shingle").where(F.col("key") != F.col("leader.key")).where(
         _may_match(*[F.col(x) for x in ("n", "i", "m", "leader.n", "leader.i", "leader.m")], percent))
-    near = near.groupBy("key", F.col("leader.key").alias("leader")).agg(F.count("*").alias("shared"))
-    near = near.groupBy("key").agg(F.max(F.struct("shared", "leader"))["leader"].alias("leader"))
+    near = near.groupBy("key", F.col("leader.key").alias("leader")).agg(F.count("*").alias("shared"), F.min("leader.i").alias("i"))
+    near = near.groupBy("key").agg(  # the one that shares most, and the one with the fewest shingles of its own
+        F.array_distinct(F.array(F.max(F.struct("shared", "leader"))["leader"], F.min(F.struct("i", "leader"))["leader"])).alias("leaders"))
+    near = near.select("key", F.explode("leaders").alias("leader"))
     links = _links(near.select(F.col("leader").alias("a"), F.col("key").alias("b")), rows, found, n, percent).checkpoint()
 
     links = links.unionByName(_links(_open_pairs(entries, connected_components(links), percent), rows, found, n, percent)).checkpoint()
