@@ -24,6 +24,8 @@ from fulfilment.session import new_run_dir
 
 #: The tasks' piece counts are broadcast up to this many rows (about 30 MB), else joined by a shuffle.
 BROADCAST_COUNTS = 1_000_000
+#: Texts whose pieces are held in memory together.
+TEXTS_AT_ONCE = 500
 
 
 def cut_pieces(docs: DataFrame, size: int, end_id: int, tokenizer: str | None, id_col: str, text_col: str) -> DataFrame:
@@ -40,7 +42,7 @@ def cut_pieces(docs: DataFrame, size: int, end_id: int, tokenizer: str | None, i
         import numpy as np
 
         encoder, seen, task = Encoder(definition), Counter(), TaskContext.get().partitionId()
-        for batch in batches:
+        for batch in (whole.slice(i, TEXTS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, TEXTS_AT_ONCE)):
             at, piece, start, length, ids, nth = [], [], [], [], [], []
             for k, text in enumerate(batch.column(1).to_pylist()):
                 tokens = np.append(encoder.encode(text or ""), np.uint32(end_id)).astype("<u4")

@@ -26,11 +26,9 @@ class Encoder:
     """Encodes texts to arrays of unsigned 32-bit ids, without special tokens added."""
 
     def __init__(self, definition: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
-        from tokenizers import Tokenizer
-
         spec = json.loads(definition)
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._definition = definition
+        self._tokenizer = None  # few texts need it, and it takes about 100 MB
         self._special = [t["content"] for t in spec.get("added_tokens", [])]
         self._merges = byte_level_merges(spec)
 
@@ -38,6 +36,11 @@ class Encoder:
         """The ids as ``tokenizers`` gives them."""
         import numpy as np
 
+        if self._tokenizer is None:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task on every core
+            from tokenizers import Tokenizer
+
+            self._tokenizer = Tokenizer.from_str(self._definition)
         return np.asarray(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def encode(self, text: str):
