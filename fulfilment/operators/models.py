@@ -76,16 +76,19 @@ def train_delivery_time(examples: DataFrame, label: str = "cycle_minutes", kind:
 def score_anomalies(features: DataFrame, threshold: float = 5.0, accuracy: int = 10_000) -> DataFrame:
     """Score each feature window against its facility's own history, robustly.
 
-    Per facility the median and the median absolute deviation (MAD) of volume, cancel rate
-    and average value are learned with mergeable quantile sketches, and the rate of
-    SLA-flagged windows with a mean; outliers do not move these baselines. A window's score
-    is its largest absolute robust z-score (deviation over 1.4826 x MAD, or over the
-    binomial spread for the flag), and it is anomalous above ``threshold``.
+    Per facility the median and the median absolute deviation (MAD) of volume and average
+    value are learned with mergeable quantile sketches, and the rates of cancellations and of
+    SLA-flagged windows with means. A window's score is its largest absolute z-score (deviation
+    over 1.4826 x MAD, or over the binomial spread for the rates), and it is anomalous above
+    ``threshold``. Most windows have no cancellation, so a MAD would be 0 there and hide a surge.
     """
-    numeric = FEATURE_COLUMNS[:3]
+    numeric = ["rolling_order_volume", "rolling_avg_value"]
+    cancelled = F.col("rolling_cancel_rate") * F.col("rolling_order_volume")
     med = features.groupBy("facility_id").agg(
         *[F.percentile_approx(F.col(c).cast("double"), 0.5, accuracy).alias(f"{c}_med") for c in numeric],
         F.avg(F.col("sla_breach_flag").cast("double")).alias("flag_rate"),
+        # Half a cancellation more than seen, so that a facility without any still has a spread.
+        ((F.sum(cancelled) + 0.5) / (F.sum("rolling_order_volume") + 1)).alias("cancel_rate"),
     )
     j = features.join(med, "facility_id", "left")
     mad = j.groupBy("facility_id").agg(
@@ -97,6 +100,9 @@ def score_anomalies(features: DataFrame, threshold: float = 5.0, accuracy: int =
         spread = F.col(f"{c}_mad") * F.lit(1.4826)
         zs.append(F.when(spread > 0, (F.col(c).cast("double") - F.col(f"{c}_med")) / spread)
                   .otherwise(F.lit(0.0)).alias(f"{c}_z"))
+    usual = F.col("cancel_rate")
+    zs.append(((F.col("rolling_cancel_rate") - usual) / F.sqrt(usual * (1 - usual) / F.col("rolling_order_volume")))
+              .alias("rolling_cancel_rate_z"))
     p = F.col("flag_rate")
     flag_sd = F.sqrt(p * (F.lit(1.0) - p))
     zs.append(F.when(flag_sd > 0, (F.col("sla_breach_flag").cast("double") - p) / flag_sd)

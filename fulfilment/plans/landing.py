@@ -129,6 +129,10 @@ def land_metrics_by_day(metrics: DataFrame, path: str, mode: str = "overwrite")
         "partitionOverwriteMode", "dynamic").partitionBy("window_day").parquet(path)
 
 
+#: Ranges are replayed in whole multiples of the longest window.
+REPLAY_STEP_SECONDS = 900
+
+
 def backfill_metrics(spark: SparkSession, events: DataFrame, metrics_path: str, start: _dt.datetime,
                      end: _dt.datetime) -> DataFrame:
     """Recompute metrics from the events that arrived in ``[start, end)`` and replace those windows.
@@ -136,8 +140,11 @@ def backfill_metrics(spark: SparkSession, events: DataFrame, metrics_path: str,
     Only the days holding the range are rewritten: their rows outside the range are kept,
     the range's windows are replaced by the recomputed ones (cut from the table's lineage by
     a checkpoint, since the same days are read and overwritten). Running twice gives the
-    same table. Returns the recomputed rows.
+    same table. Returns the recomputed rows. The range must start and end on quarter hours,
+    as part of a window would otherwise replace the whole.
     """
+    if any(t.timestamp() % REPLAY_STEP_SECONDS for t in (start, end)):
+        raise ValueError("the range must start and end on a quarter hour")
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     fresh = E.conform(W.facility_metrics(E.enrich(events.where((F.col("rowtime") >= lo) & (F.col("rowtime") < hi)))),
                       S.FACILITY_METRICS)

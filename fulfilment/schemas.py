@@ -242,11 +242,12 @@ ORDER_STATUS = T.StructType(
 )
 
 
-# One pass of enrichment lands enriched and quarantined rows together, told apart by ``output``.
+# One pass of enrichment lands enriched and quarantined rows together, told apart by ``output``. It comes last,
+# where file streams put partition columns: a stream that starts before the first partition exists reads the same columns.
 ENRICHMENT_LANDING = T.StructType(
-    [T.StructField("output", T.StringType(), True)]
-    + [T.StructField(f.name, f.dataType, True) for f in ENRICHED_EVENT.fields]
-    + [T.StructField("priority_tier", T.StringType(), True), T.StructField("reason", T.StringType(), True)]
+    [T.StructField(f.name, f.dataType, True) for f in ENRICHED_EVENT.fields]
+    + [T.StructField("priority_tier", T.StringType(), True), T.StructField("reason", T.StringType(), True),
+       T.StructField("output", T.StringType(), True)]
 )
 
 

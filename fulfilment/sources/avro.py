@@ -60,6 +60,8 @@ def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
         pos += 1
         acc |= (b & 0x7F) << shift
         if not b & 0x80:
+            if acc >> 64:
+                raise AvroError("integer beyond 64 bits")
             return (acc >> 1) ^ -(acc & 1), pos
         shift += 7
     raise AvroError("varint too long")

@@ -37,3 +37,12 @@ def test_anomaly_scores_flag_an_injected_spike(spark):
     feats = spark.createDataFrame(rows, S.ML_FEATURES)
     flagged = M.score_anomalies(feats).where("is_anomaly").select("window_start").collect()
     assert [r.window_start.replace(tzinfo=None) for r in flagged] == [(t0 + dt.timedelta(minutes=150)).replace(tzinfo=None)]
+
+
+def test_cancellation_surge_is_flagged(spark):
+    from fulfilment.operators import models as M
+
+    rows = [("FAC-001", k, 40 + k % 3, 0.0 if k != 50 else 0.5, 100.0 + k % 5, False) for k in range(100)]
+    features = spark.createDataFrame(rows, "facility_id string, k int, rolling_order_volume long, rolling_cancel_rate double, "
+                                           "rolling_avg_value double, sla_breach_flag boolean")
+    assert [r["k"] for r in M.score_anomalies(features).where("is_anomaly").collect()] == [50]

@@ -208,3 +208,36 @@ def test_contract_split_accounts_for_every_row_once(spark, odd, tmp_path):
     labelled = E.contract_violations(raw)
     assert valid.exceptAll(labelled.where("violations = ''").drop("violations")).count() == 0
     assert quarantine.where("violations = ''").count() == 0
+
+
+def test_pipeline_started_before_any_event_delivers_closed_windows(spark, tmp_path):
+    """All queries run side by side from an empty folder, stop and resume."""
+    import time
+
+    from fulfilment.streaming import jobs as J
+
+    source, out = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(source)
+    os.makedirs(f"{out}/landing")
+    batches = [[event(f"O{i}", "FAC-001", None, "ORDER_CREATED", 10.0, at(i))] for i in range(0, 60, 4)]
+
+    def run_until(enough):
+        queries = J.run_pipeline(spark, read_stream_folder(spark, source, S.ORDER_EVENT), out, trigger="1 second")
+        try:
+            for _ in range(60):
+                counts = {r.sink: r.rows for r in J.sink_counts(
+                    spark, out, ("enriched_events", "facility_metrics", "ml_features")).collect()}
+                if enough(counts):
+                    return counts
+                time.sleep(1)
+            raise AssertionError((counts, [(q.exception(), q.lastProgress and q.lastProgress["eventTime"]) for q in queries]))
+        finally:
+            for q in queries:
+                q.stop()
+
+    run_until(lambda n: n["enriched_events"] == 0)
+    _write_batches(source, batches, S.ORDER_EVENT)
+    run_until(lambda n: n["enriched_events"] == len(batches))
+    closed = W.facility_metrics(E.enrich(spark.read.schema(S.ORDER_EVENT).parquet(source))).count() - 1
+    counts = run_until(lambda n: n["facility_metrics"] == closed and n["ml_features"] > 0)
+    assert counts["enriched_events"] == len(batches)
