@@ -26,8 +26,6 @@ def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-
-
 def latest_versions(log: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """The newest row per key of a versioned log (``batch_id`` is the version)."""
     rest = [c for c in columns if c != key]
@@ -44,18 +42,15 @@ def merge_order_events(spark: SparkSession, store: str, batch: DataFrame, batch_
     Out-of-order arrival is fine: status depends only on the set of an order's events.
     """
     events_path, status_path = f"{store}/events", f"{store}/status"
-    incoming = L.lifecycle_events(batch).drop("seq").withColumn(
-        "event_hash", F.xxhash64(F.to_json(F.struct(*[c for c in batch.columns if c != "rowtime"]),
-                                           {"ignoreNullFields": "false"})))
-    incoming = incoming.dropDuplicates(["order_id", "event_hash"])
+    incoming = L.lifecycle_events(batch).drop("seq")
     stored_schema = S.with_field(incoming.schema, "batch_id", T.IntegerType())
     # Only the stored events of orders in this batch can repeat one of its events; the semi-join
     # on the (small) set of batch orders trims the log before the anti-join shuffles it.
     batch_orders = incoming.select("order_id").distinct()
-    seen = read_landed(spark, events_path, stored_schema).where(F.col("batch_id") != F.lit(batch_id)).select(
-        "order_id", "event_hash").join(batch_orders, "order_id", "left_semi")
-    incoming = incoming.join(seen, ["order_id", "event_hash"], "left_anti")
-    incoming = incoming.checkpoint()
+    seen = read_landed(spark, events_path, stored_schema, missing_ok=True).where(F.col("batch_id") != F.lit(batch_id)).select(
+        "order_id", F.struct(*S.V2_FIELDS).alias("seen")).join(batch_orders, "order_id", "left_semi")
+    same = [F.col("order_id") == F.col("seen.order_id"), F.struct(*S.V2_FIELDS).eqNullSafe(F.col("seen"))]
+    incoming = incoming.join(seen.select("seen"), same, "left_anti").checkpoint()
     _write_partition(incoming, events_path, batch_id)
     touched = incoming.select("order_id").distinct()
     stored = read_landed(spark, events_path, stored_schema).drop("batch_id").join(touched, "order_id", "left_semi")
@@ -77,11 +72,9 @@ def compact(spark: SparkSession, store: str, target: str) -> None:
     """
     events = read_landed(spark, f"{store}/events", S.with_field(_event_log_schema(spark), "batch_id",
                                                                   T.IntegerType()))
-    _write_partition(events.drop("batch_id").dropDuplicates(["order_id", "event_hash"]), f"{target}/events", 0)
+    _write_partition(events.drop("batch_id").dropDuplicates(list(S.V2_FIELDS)), f"{target}/events", 0)
     _write_partition(read_status(spark, store), f"{target}/status", 0)
 
 
 def _event_log_schema(spark: SparkSession):
-    """Columns of the event log: lifecycle event columns plus the event hash."""
-    empty = spark.createDataFrame([], S.ORDER_EVENT)
-    return L.lifecycle_events(empty).drop("seq").withColumn("event_hash", F.lit(0).cast("long")).schema
+    return L.lifecycle_events(spark.createDataFrame([], S.ORDER_EVENT)).drop("seq").schema

@@ -52,7 +52,7 @@ def enrich_events(spark: SparkSession, source_dir: str) -> DataFrame:
     landed = E.split_outputs(read_order_events(spark, source_dir))
     sinks.write_bucketed(landed, sinks.table_name("enriched_events", run), f"{run}/landing", ENRICHED_BUCKETS,
                          partition_by=("output",))
-    return read_landed(spark, f"{run}/landing/output=enriched_events", S.ENRICHED_EVENT)
+    return read_landed(spark, f"{run}/landing/output=enriched_events", S.ENRICHED_EVENT, missing_ok=True)
 
 
 FACILITY_METRICS_SQL = ENRICHED_CTE + """

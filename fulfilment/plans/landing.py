@@ -23,7 +23,7 @@ from fulfilment.plans.core import (
 )
 from fulfilment.session import new_run_dir
 from fulfilment.sources import sinks
-from fulfilment.sources.tables import read_landed, read_order_events, read_stream_folder
+from fulfilment.sources.tables import read_landed, read_order_events
 from fulfilment.streaming import queries as Q
 
 
@@ -70,41 +70,50 @@ SELECT 'ml_features', key, 1, count(*)::BIGINT FROM ({ML_FEATURES_SQL}) GROUP BY
 """
 
 
-def _end_of_input_marker(spark: SparkSession, path: str) -> None:
-    """One gated row far in the future: it moves the watermark past every real window, so a
-    bounded backfill emits all of them; the marker's own window never closes, so it is never emitted."""
-    row = {n: None for n in S.ENRICHED_EVENT.fieldNames()}
-    row.update(key="", order_id="", facility_id="", facility_type="", region="", order_state="", customer_id="",
-               item_count=0, order_value=0.0, event_timestamp=0, is_high_value=False, is_terminal=False,
-               processing_time=_dt.datetime(9999, 1, 1, tzinfo=_dt.timezone.utc),
-               rowtime=_dt.datetime(9999, 1, 1, tzinfo=_dt.timezone.utc))
-    spark.createDataFrame([row], S.ENRICHED_EVENT).write.mode("append").parquet(path)
+def land_warehouse(spark: SparkSession, events: DataFrame, database: str, location: str) -> None:
+    """Bring two managed tables, created if absent, up to date with a stream of order events.
 
-
-def land_warehouse(spark: SparkSession, events: DataFrame, database: str, location: str, bounded: bool = True
-                   ) -> None:
-    """Append enriched events and facility metrics to two managed tables, created if absent.
-
-    Both appends are streaming queries with their own checkpoints, so a rerun after a stop
-    adds no row twice. Metrics are appended per closed window; for a bounded backfill an
-    end-of-input marker closes the remaining windows once enrichment has finished.
+    Enriched events are appended by a streaming query with its own checkpoint, so a rerun after
+    a stop adds no row twice. Metrics follow from the enriched table, see :func:`land_metrics`.
     """
     sinks.ensure_database(spark, database, location)
-    ck = f"{location}/_checkpoints"
     enriched = E.conform(E.enrich(events), S.ENRICHED_EVENT)
-    q = (enriched.writeStream.outputMode("append").option("checkpointLocation", f"{ck}/enriched_events")
-         .trigger(availableNow=True).toTable(f"{database}.enriched_events"))
-    Q.await_all([q])
-    table_dir = spark.sql(f"DESCRIBE TABLE EXTENDED {database}.enriched_events").where(
-        F.col("col_name") == "Location").first()["data_type"]
-    stream = read_stream_folder(spark, table_dir, S.ENRICHED_EVENT)
-    if bounded:
-        _end_of_input_marker(spark, f"{location}/_end_of_input")
-        stream = stream.unionByName(read_stream_folder(spark, f"{location}/_end_of_input", S.ENRICHED_EVENT))
-    metrics = E.conform(W.facility_metrics(stream), S.FACILITY_METRICS)
-    q2 = (metrics.writeStream.outputMode("append").option("checkpointLocation", f"{ck}/facility_metrics")
-          .trigger(availableNow=True).toTable(f"{database}.facility_metrics"))
-    Q.await_all([q2])
+    Q.await_all([enriched.writeStream.outputMode("append").option(
+        "checkpointLocation", f"{location}/_checkpoints/enriched_events").trigger(
+        availableNow=True).toTable(f"{database}.enriched_events")])
+    spark.catalog.refreshTable(f"{database}.enriched_events")
+    land_metrics(spark, spark.table(f"{database}.enriched_events"), f"{database}.facility_metrics")
+
+
+#: A window is closed once its end lies this long before the newest arrival.
+CLOSING_DELAY_SECONDS = 30
+METRICS_WINDOW_SECONDS = 300
+
+
+def land_metrics(spark: SparkSession, enriched: DataFrame, table: str) -> None:
+    """Append the metrics of windows closed since the last run, and replace those of windows still open.
+
+    Events arrive in the order of ``rowtime``, so only the ones since the last closed window are
+    read. The table is partitioned by ``segment``: ``open``, or the second from which a run
+    closed windows. The table's property ``closed_until`` moves on last, so a run after a failure
+    starts from the same second and replaces what the failed one wrote.
+    """
+    spark.createDataFrame([], S.with_field(S.FACILITY_METRICS, "segment", T.StringType())).write.mode(
+        "ignore").partitionBy("segment").saveAsTable(table)
+    properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    since = int(properties.get("closed_until", 0))
+    recent = enriched.where(F.col("rowtime") >= F.timestamp_seconds(F.lit(since))) if since else enriched
+    newest = recent.agg(F.unix_micros(F.max("rowtime"))).first()[0]
+    if newest is None:
+        return
+    until = (newest // 1_000_000 - CLOSING_DELAY_SECONDS) // METRICS_WINDOW_SECONDS * METRICS_WINDOW_SECONDS
+    until = max(until, since)
+    fresh = E.conform(W.facility_metrics(recent), S.FACILITY_METRICS).checkpoint()
+    closed = F.col("window_end") <= F.timestamp_seconds(F.lit(until))
+    for segment, rows in ((str(since), fresh.where(closed)), ("open", fresh.where(~closed))):
+        if segment == "open" or until > since:
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (segment = '{segment}') SELECT * FROM {{rows}}", rows=rows)
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('closed_until' = '{until}')")
 
 
 def warehouse_sink(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -153,7 +162,12 @@ def backfill_metrics(spark: SparkSession, events: DataFrame, metrics_path: str,
     kept = stored.join(F.broadcast(days), "window_day", "left_semi").where(
         (F.col("window_start") < lo) | (F.col("window_start") >= hi)).drop("window_day")
     merged = kept.unionByName(fresh).checkpoint()
+    # A day left without rows is not among those written, so it is replaced by an empty one.
+    emptied = stored.select("window_day").join(F.broadcast(days), "window_day", "left_semi").distinct().join(
+        merged.select(C.utc_day("window_start").alias("window_day")).distinct(), "window_day", "left_anti").collect()
     land_metrics_by_day(merged, metrics_path)
+    for row in emptied:
+        merged.limit(0).write.mode("overwrite").parquet(f"{metrics_path}/window_day={row['window_day']}")
     return fresh
 
 

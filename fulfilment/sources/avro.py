@@ -241,13 +241,18 @@ def _ship_by_value() -> None:
 
 
 def decode_messages(records: DataFrame, writers: dict, reader_schema_json: str, reader_spark_schema) -> DataFrame:
-    """Decode framed ``msg_value`` of each record; keeps partition, offset and rowtime, adds
-    ``schema_version`` and ``reason`` (NULL when decoded)."""
+    """Decode framed ``msg_value`` of each record; keeps topic, partition, offset and rowtime, adds
+    ``schema_version`` and ``reason`` (NULL when decoded).
+
+    Record times pass through Python as microseconds, which no session time zone can shift.
+    """
+    from pyspark.sql import functions as F
+
     _ship_by_value()
     reader_fields = _fields(reader_schema_json)
-    passthrough = ["kafka_partition", "kafka_offset", "rowtime"]
+    passthrough = ["topic", "kafka_partition", "kafka_offset", "rowtime"]
     out_schema = (reader_spark_schema.simpleString()[len("struct<"):-1]
-                  + ",schema_version:int,reason:string,kafka_partition:int,kafka_offset:bigint,rowtime:timestamp")
+                  + ",schema_version:int,reason:string,topic:string,kafka_partition:int,kafka_offset:bigint,rowtime:bigint")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -256,7 +261,8 @@ def decode_messages(records: DataFrame, writers: dict, reader_schema_json: str,
                 dec[c] = pdf[c].values
             yield dec
 
-    return records.select("msg_value", *passthrough).mapInPandas(run, out_schema.replace(":", " "))
+    framed = records.withColumn("rowtime", F.unix_micros("rowtime")).select("msg_value", *passthrough)
+    return framed.mapInPandas(run, out_schema.replace(":", " ")).withColumn("rowtime", F.timestamp_micros("rowtime"))
 
 
 # JVM-side encoding: the Avro binary of a flat record built from Spark column expressions,

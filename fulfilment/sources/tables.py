@@ -29,16 +29,14 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DECLARED[name]).parquet(table_path(source_dir, name))
 
 
-# Files per micro-batch for file streams: a backfill over a large folder runs as bounded batches.
-MAX_FILES_PER_TRIGGER = 1000
-
-
 def read_stream_table(spark: SparkSession, source_dir: str, name: str,
-                      max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one landed table: a file stream over the folder, filtered to that table's files.
 
     New files that land under ``<name>.parquet`` (or the single file of that name) are
-    picked up in arrival order.
+    picked up in arrival order. By default a micro-batch takes all files that are there: files
+    written side by side are in no order of time, and a watermark moved by some of them would
+    drop rows of the others as late. Limit the files only where their order is known.
     """
     reader = spark.readStream.schema(DECLARED[name])
     if max_files_per_trigger:
@@ -51,8 +49,8 @@ def read_order_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def read_stream_folder(spark: SparkSession, path: str, schema,
-                       max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
-    """Streaming read of a folder of Parquet files (e.g. another job's file sink)."""
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of a folder of Parquet files (e.g. another job's file sink), all new files at a time."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -84,14 +82,19 @@ def with_rowtime(df: DataFrame, col: str = "timestamp") -> DataFrame:
     return df.withColumn("rowtime", c)
 
 
-def read_landed(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read an output folder with its declared schema; an output that never received a row
-    (no folder, or no data files yet) reads as an empty frame of that schema."""
+def read_landed(spark: SparkSession, path: str, schema, missing_ok: bool = False) -> DataFrame:
+    """Read an output folder with its declared schema; a folder without data files gives no rows.
+
+    A folder that does not exist is an error, as a mistyped path would else read as "no rows".
+    With ``missing_ok`` it gives no rows: for folders that the calling job creates with its first row.
+    """
     from pyspark.errors import AnalysisException
 
     try:
         df = spark.read.schema(schema).parquet(path)
         df.schema  # resolves the path now, so a missing folder surfaces here
         return df
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as e:
+        if missing_ok and e.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise

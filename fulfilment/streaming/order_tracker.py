@@ -1,98 +1,43 @@
-"""Order tracker as a stateful stream, kept in the JVM state store.
+"""Order tracker: keeps the status of every order up to date from a stream of order events.
 
-Each order's events are folded by a streaming aggregate keyed by order id and a
-tumbling window of arrival time (an hour). The aggregate's state for an order
-lives only while that window is open; once the watermark passes its end the state
-is released, so a finished or idle order holds no state after its last window
-closes. Everything the status needs is mergeable (first and last event by
-lifecycle sequence, time bounds, counts, a terminal marker), so a window emits
-partial status rows in update mode, each micro-batch appends them to a versioned
-log, and the status table merges the latest partial of every (order, window). A
-terminal event closes an order for good: later events only add to its counts,
-they never reopen it.
+Each micro-batch is merged into the status table, which stores the distinct events and the
+newest status of every order. No state is held between micro-batches, so a finished or idle
+order costs nothing until one of its events arrives again; and as the table remembers all
+events, a copy changes nothing however late it arrives, and a late event counts once without
+reopening an order that has ended.
 
-Redelivered and retried copies (equal but for rowtime) are dropped within the
-watermark before the aggregate, so they count once. An open order whose last
-event lies more than the timeout before the newest event time (minus the
-watermark delay) is reported as timed out.
+An open order whose last event lies more than the timeout before the newest event time (minus
+the watermark delay) is reported as timed out.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fulfilment import schemas as S
-from fulfilment.functions import columns as C
-from fulfilment.operators.status_table import STATUS_COLUMNS
-from fulfilment.sources.tables import read_landed
+from fulfilment.operators.status_table import STATUS_COLUMNS, merge_order_events, read_status
 
 DAY_MS = 86_400_000
 WATERMARK_MS = 30_000
-PARTIAL_COLUMNS = ["order_id", "window_start", "first", "last", "first_event_ms", "last_event_ms", "events",
-                   "closed"]
 
 
-def track_orders(events: DataFrame, state_window: str = "1 hour", copy_horizon: str = "10 minutes") -> DataFrame:
-    """Partial status per order and arrival window, emitted in update mode as events arrive."""
-    prepared = events.where(C.enriched_ok()).withColumn("seq", C.lifecycle_sequence()).withWatermark(
-        "rowtime", copy_horizon)
-    prepared = prepared.dropDuplicatesWithinWatermark(list(S.V2_FIELDS))
-    agg = prepared.groupBy("order_id", F.window("rowtime", state_window).alias("w")).agg(
-        F.min(F.struct(F.col("seq"), F.col("facility_id"))).alias("first"),
-        F.max(F.struct(F.col("seq"), F.col("order_state"))).alias("last"),
-        F.min("event_timestamp").alias("first_event_ms"),
-        F.max("event_timestamp").alias("last_event_ms"),
-        F.count(F.lit(1)).alias("events"),
-        F.bool_or(C.is_terminal()).alias("closed"),
-    )
-    return agg.select("order_id", F.col("w.start").alias("window_start"), *PARTIAL_COLUMNS[2:])
+def start_order_tracker(spark: SparkSession, events: DataFrame, store: str, trigger: str | None = "availableNow"):
+    """Run the tracker on the status table under ``store``.
 
-
-def start_order_tracker(spark: SparkSession, events: DataFrame, store: str, trigger: str | None = "availableNow",
-                        state_window: str = "1 hour"):
-    """Run the tracker, appending each micro-batch's partial rows to the log under ``store``.
-
-    A replayed micro-batch overwrites its own partition, so the log stays exactly-once.
+    A replayed micro-batch overwrites its own version, so the table stays exactly-once.
     """
-    def append(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{store}/partials"))
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_order_events(batch.sparkSession, store, batch, batch_id)
 
-    w = track_orders(events, state_window).writeStream.outputMode("update").option(
-        "checkpointLocation", f"{store}/_checkpoints/tracker").foreachBatch(append)
+    w = events.writeStream.option("checkpointLocation", f"{store}/_checkpoints/tracker").foreachBatch(merge)
     w = w.trigger(availableNow=True) if trigger in (None, "availableNow") else w.trigger(processingTime=trigger)
     return w.start()
 
 
-def merge_partials(partials: DataFrame, timeout_ms: int = DAY_MS, watermark_ms: int = WATERMARK_MS) -> DataFrame:
-    """Status per order from the partial log: latest version per (order, window), then merged per order."""
-    rest = [c for c in PARTIAL_COLUMNS if c not in ("order_id", "window_start")]
-    latest = partials.groupBy("order_id", "window_start").agg(
-        F.max_by(F.struct(*rest), F.col("batch_id")).alias("p")).select("order_id", "p.*")
-    status = latest.groupBy("order_id").agg(
-        F.min("first").alias("first"), F.max("last").alias("last"),
-        F.min("first_event_ms").alias("first_event_ms"), F.max("last_event_ms").alias("last_event_ms"),
-        F.sum("events").cast("long").alias("events"), F.bool_or("closed").alias("closed"),
-    )
+def read_tracked_status(spark: SparkSession, store: str, timeout_ms: int = DAY_MS, watermark_ms: int = WATERMARK_MS
+                        ) -> DataFrame:
+    """The status table with ``timed_out`` for open orders that have been idle for longer than the timeout."""
+    status = read_status(spark, store)
     newest = status.agg(F.max("last_event_ms")).scalar()
-    is_open = ~F.col("closed")
-    return status.select(
-        "order_id",
-        F.col("first.facility_id").alias("facility_id"),
-        F.col("last.order_state").alias("latest_state"),
-        "first_event_ms", "last_event_ms", "events",
-        is_open.alias("is_open"),
-        (is_open & (F.col("last_event_ms") < newest - F.lit(watermark_ms + timeout_ms))).alias("timed_out"),
-    )
-
-
-def partial_schema(spark: SparkSession):
-    """Schema of the partial log: the tracker's aggregate applied to an empty batch frame."""
-    return S.with_field(track_orders(spark.createDataFrame([], S.ORDER_EVENT)).schema, "batch_id", T.IntegerType())
-
-
-def read_tracked_status(spark: SparkSession, store: str) -> DataFrame:
-    partials = read_landed(spark, f"{store}/partials", partial_schema(spark))
-    return merge_partials(partials).select(*STATUS_COLUMNS, "timed_out")
+    idle = F.col("last_event_ms") < newest - F.lit(watermark_ms + timeout_ms)
+    return status.select(*STATUS_COLUMNS, (F.col("is_open") & idle).alias("timed_out"))

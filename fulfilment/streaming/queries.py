@@ -102,38 +102,55 @@ def read_checked(spark: SparkSession, out_dir: str, output: str = "quarantine")
     return rows.drop("violations") if output == "valid" else rows
 
 
-def start_decode(records: DataFrame, registry: DataFrame, out_dir: str, trigger: str | None = "availableNow",
-                 redelivery_horizon: str = "1 hour") -> StreamingQuery:
+def _landed_records(spark: SparkSession, out_dir: str, days: list, batch_id: int) -> DataFrame:
+    """Keys of the records of these days that other micro-batches landed, decoded or quarantined."""
+    from fulfilment.plans import messages as M
+    from fulfilment.sources.tables import read_landed
+
+    schema = T.StructType([f for f in S.EVENT_MESSAGE.fields if f.name in M.RECORD_KEY]
+                          + [T.StructField("event_date", T.DateType()), T.StructField("batch_id", T.LongType())])
+    events, quarantine = (read_landed(spark, f"{out_dir}/{x}", schema, missing_ok=True) for x in ("events", "quarantine"))
+    landed = events.unionByName(quarantine)
+    return landed.where(F.col("event_date").isin(days) & (F.col("batch_id") != batch_id)).select(*M.RECORD_KEY)
+
+
+def start_decode(records: DataFrame, registry: DataFrame, out_dir: str, trigger: str | None = "availableNow"
+                 ) -> StreamingQuery:
     """Decode topic records as they arrive into date-partitioned events plus a quarantine.
 
-    Redeliveries are dropped across micro-batches by a deduplication keyed on topic,
-    partition, offset and record time; its state is kept ``redelivery_horizon`` behind the
-    newest record time, which must exceed how far record times lag across partitions.
-    Each micro-batch writes its rows into partitions tagged with the batch id, replacing
-    them on replay, so a restart neither loses nor repeats a record.
+    A record keeps its record time when it is delivered again, so each micro-batch drops the
+    records that are already landed under the same dates, however long ago they arrived; only
+    the keys of those dates are read. Each micro-batch writes its rows into partitions tagged
+    with the batch id, replacing them on replay, so a restart neither loses nor repeats a record.
     """
     from fulfilment.plans import messages as M
     from fulfilment.sources import avro
 
     writers = avro.registry_writers(registry)
-    distinct = records.withWatermark("rowtime", redelivery_horizon).dropDuplicates(M.RECORD_KEY + ["rowtime"])
-    decoded = avro.decode_messages(distinct, writers, S.avro_order_event_schema(2), S.ORDER_EVENT_RECORD)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        dated = batch.withColumn("event_date", C.utc_day("rowtime"))
+        days = [r["event_date"] for r in dated.select("event_date").where("event_date is not null").distinct().collect()]
+        # Null-safe, as a record may lack a part of its key.
+        landed = _landed_records(batch.sparkSession, out_dir, days, batch_id).toDF(*[f"_{k}" for k in M.RECORD_KEY])
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in M.RECORD_KEY]
+        new = dated.dropDuplicates(M.RECORD_KEY).join(landed, same, "left_anti")
+        batch = avro.decode_messages(new, writers, S.avro_order_event_schema(2), S.ORDER_EVENT_RECORD).withColumn(
+            "event_date", C.utc_day("rowtime")).persist()
         try:
-            good = batch.where(F.col("reason").isNull()).select(*M.DECODED_COLUMNS).withColumn(
-                "event_date", C.utc_day("rowtime")).withColumn("batch_id", F.lit(batch_id))
+            good = batch.where(F.col("reason").isNull()).select(*M.DECODED_COLUMNS, "topic", "event_date").withColumn(
+                "batch_id", F.lit(batch_id))
             (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("event_date", "batch_id").parquet(f"{out_dir}/events"))
             bad = batch.where(F.col("reason").isNotNull()).select(
-                "kafka_partition", "kafka_offset", "rowtime", "reason").withColumn("batch_id", F.lit(batch_id))
+                "topic", "kafka_partition", "kafka_offset", "rowtime", "reason", "event_date").withColumn(
+                "batch_id", F.lit(batch_id))
             (bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batch_id").parquet(f"{out_dir}/quarantine"))
+             .partitionBy("event_date", "batch_id").parquet(f"{out_dir}/quarantine"))
         finally:
             batch.unpersist()
 
-    w = decoded.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/decode").foreachBatch(write)
+    w = records.writeStream.option("checkpointLocation", f"{out_dir}/_checkpoints/decode").foreachBatch(write)
     return _trigger(w, trigger).start()
 
 
@@ -154,6 +171,6 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
 
 
 def read_events_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    from fulfilment.sources.tables import MAX_FILES_PER_TRIGGER, read_stream_table
+    from fulfilment.sources.tables import read_stream_table
 
-    return read_stream_table(spark, source_dir, "order_events", max_files_per_trigger or MAX_FILES_PER_TRIGGER)
+    return read_stream_table(spark, source_dir, "order_events", max_files_per_trigger)

@@ -9,8 +9,9 @@ from fulfilment.operators import enrich as E
 from fulfilment.operators import windows as W
 from fulfilment.plans import landing
 from fulfilment.session import new_run_dir
-from fulfilment.sources.tables import read_order_events
+from fulfilment.sources.tables import read_order_events, read_stream_folder
 from fulfilment.streaming import queries as Q
+from tests.helpers import at, event, frame
 
 
 def _metrics(spark, path):
@@ -45,8 +46,36 @@ def test_warehouse_rerun_from_checkpoints_adds_no_rows(spark, sf001):
     for _ in range(2):
         landing.land_warehouse(spark, Q.read_events_stream(spark, sf001), db, f"{run}/warehouse")
     enriched = spark.table(f"{db}.enriched_events").count()
-    metrics = spark.table(f"{db}.facility_metrics")
+    metrics = spark.table(f"{db}.facility_metrics").drop("segment")
     assert enriched == E.enrich(read_order_events(spark, sf001)).count()
     batch = W.facility_metrics(E.enrich(read_order_events(spark, sf001)))
     assert metrics.count() == batch.count()
     assert metrics.exceptAll(E.conform(batch, S.FACILITY_METRICS)).count() == 0
+
+
+def test_warehouse_follows_newer_events_and_keeps_closed_windows(spark, tmp_path):
+    source, db = str(tmp_path / "in"), "warehouse_newer_events_test"
+    schema = S.FACILITY_METRICS.fieldNames()
+    closed = []
+    for minutes in ([1, 3, 6], [7, 8, 16], [16.2], [40, 41]):
+        rows = [event(f"O{m}", "FAC-001", None, "ORDER_CREATED", 10.0, at(m)) for m in minutes]
+        frame(spark, rows).repartition(len(rows)).write.mode("append").parquet(source)
+        stream = read_stream_folder(spark, source, S.ORDER_EVENT, 1)  # a file at a time, in any order
+        landing.land_warehouse(spark, stream, db, str(tmp_path / "warehouse"))
+        events = E.enrich(spark.read.schema(S.ORDER_EVENT).parquet(source))
+        stored = spark.table(f"{db}.facility_metrics")
+        expected = E.conform(W.facility_metrics(events), S.FACILITY_METRICS)
+        assert sorted(stored.select(*schema).collect()) == sorted(expected.collect())
+        assert spark.table(f"{db}.enriched_events").count() == events.count()
+        now_closed = stored.where("segment != 'open'").collect()
+        assert set(closed) <= set(now_closed)
+        closed = now_closed
+    assert len(closed) == 3
+
+
+def test_backfill_empties_days_that_recompute_to_nothing(spark, tmp_path):
+    path, day = str(tmp_path / "metrics"), 24 * 60
+    rows = [event(f"O{m}", "FAC-001", None, "ORDER_CREATED", 10.0, at(m)) for m in (1, day + 1, 2 * day + 1)]
+    landing.land_metrics_by_day(E.conform(W.facility_metrics(E.enrich(frame(spark, rows))), S.FACILITY_METRICS), path)
+    landing.backfill_metrics(spark, frame(spark, rows[:1]), path, at(day), at(2 * day))
+    assert [r.window_start.day for r in _metrics(spark, path).orderBy("window_start").collect()] == [1, 3]

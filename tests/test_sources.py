@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from fulfilment import schemas as S
@@ -45,6 +47,9 @@ def test_bucketed_write_puts_each_key_in_one_bucket(spark, sf001, tmp_path):
     assert back.count() == df.count()
 
 
-def test_read_landed_of_a_missing_folder_is_empty(spark, tmp_path):
-    df = read_landed(spark, str(tmp_path / "never_written"), S.FACILITY_METRICS)
+def test_read_landed_of_a_missing_folder_is_empty_only_where_expected(spark, tmp_path):
+    path = str(tmp_path / "never_written")
+    df = read_landed(spark, path, S.FACILITY_METRICS, missing_ok=True)
     assert df.count() == 0 and df.schema == S.FACILITY_METRICS
+    with pytest.raises(AnalysisException):
+        read_landed(spark, path, S.FACILITY_METRICS)

@@ -120,6 +120,34 @@ def test_decode_stream_drops_redeliveries_across_batches(spark, sf001, tmp_path)
     assert streamed.exceptAll(batch).count() == 0
 
 
+def test_decode_stream_keeps_partitions_that_arrive_far_apart_in_time(spark, sf001, tmp_path):
+    records = read_table(spark, sf001, "event_messages")
+    rows = records.toPandas().sort_values("kafka_partition", ascending=False)
+    batches = [part.to_dict("records") for _, part in rows.groupby("kafka_partition", sort=False)]
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _write_batches(folder, [*batches, batches[0]], S.EVENT_MESSAGE)  # the first partition is delivered again at last
+    registry = read_table(spark, sf001, "schema_registry")
+    Q.await_all([Q.start_decode(read_stream_folder(spark, folder, S.EVENT_MESSAGE, 1), registry, out)])
+    batch = M.decode(records, registry)
+    assert spark.read.parquet(f"{out}/quarantine").count() == batch.where("reason is not null").count()
+    streamed = spark.read.parquet(f"{out}/events").select(*M.DECODED_COLUMNS)
+    batch = batch.where("reason is null").select(*M.DECODED_COLUMNS)
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0
+
+
+def test_order_tracker_counts_late_copies_once_and_keeps_orders_closed(spark, tmp_path):
+    from fulfilment.streaming import order_tracker as OT
+
+    first = event("A", "FAC-001", None, "ORDER_CREATED", 10.0, at(0))
+    end = event("A", "FAC-001", "ORDER_CREATED", "CANCELLED", 10.0, at(5))
+    late = event("A", "FAC-001", "ORDER_CREATED", "FACILITY_ASSIGNED", 10.0, at(2), rowtime=at(300))
+    folder, store = str(tmp_path / "in"), str(tmp_path / "store")
+    _write_batches(folder, [[first], [end], [dict(first, rowtime=at(200))], [late]], S.ORDER_EVENT)
+    Q.await_all([OT.start_order_tracker(spark, read_stream_folder(spark, folder, S.ORDER_EVENT, 1), store)])
+    assert [(r.events, r.is_open, r.timed_out) for r in OT.read_tracked_status(spark, store).collect()] == [(3, False, False)]
+
+
 def test_distinct_orders_stream_equals_batch_for_closed_windows(spark, sf001, tmp_path):
     from fulfilment.operators import sketches as K
 
