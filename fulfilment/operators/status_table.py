@@ -58,8 +58,8 @@ def merge_order_events(spark: SparkSession, store: str, batch: DataFrame, batch_
     _write_partition(status.select(*STATUS_COLUMNS), status_path, batch_id)
 
 
-def read_status(spark: SparkSession, store: str) -> DataFrame:
-    log = read_landed(spark, f"{store}/status", S.with_field(S.ORDER_STATUS, "batch_id", T.IntegerType()))
+def read_status(spark: SparkSession, store: str, missing_ok: bool = False) -> DataFrame:
+    log = read_landed(spark, f"{store}/status", S.with_field(S.ORDER_STATUS, "batch_id", T.IntegerType()), missing_ok)
     return latest_versions(log, "order_id", STATUS_COLUMNS)
 
 

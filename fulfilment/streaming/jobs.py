@@ -2,7 +2,7 @@
 
 Each job reads its landed table as a file stream, runs to the end of the available
 input (``availableNow``) under a fresh folder of the shared checkpoint root and
-returns what its sinks hold. The same builders run continuously when given a
+returns what its sinks hold; a sink that got no micro-batch has no folder (``missing_ok``). The same builders run continuously when given a
 processing-time trigger.
 """
 
@@ -93,13 +93,13 @@ def stream_decode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_decode_messages")
     records = read_stream_table(spark, source_dir, "event_messages")
     Q.await_all([Q.start_decode(records, read_table(spark, source_dir, "schema_registry"), run)])
-    return read_landed(spark, f"{run}/events", S.DECODED_EVENT).select(*DECODED_COLUMNS)
+    return read_landed(spark, f"{run}/events", S.DECODED_EVENT, missing_ok=True).select(*DECODED_COLUMNS)
 
 
 def stream_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_order_status")
     Q.await_all([OT.start_order_tracker(spark, Q.read_events_stream(spark, source_dir), run)])
-    return OT.read_tracked_status(spark, run)
+    return OT.read_tracked_status(spark, run, missing_ok=True)
 
 
 def stall_episodes_stream(events: DataFrame, watermark: str = "30 seconds", gap_ms: int = L.EPISODE_GAP_MS,
@@ -191,12 +191,12 @@ def start_feature_snapshot(features: DataFrame, store: str, trigger: str | None
     return w.start()
 
 
-def read_feature_snapshot(spark: SparkSession, store: str) -> DataFrame:
+def read_feature_snapshot(spark: SparkSession, store: str, missing_ok: bool = False) -> DataFrame:
     from fulfilment.operators.reports import latest_features
 
     schema = S.with_field(T.StructType([f for f in S.ML_FEATURES.fields if f.name != "key"]), "batch_id",
                           T.IntegerType())
-    return latest_features(read_landed(spark, f"{store}/snapshot", schema).drop("batch_id"))
+    return latest_features(read_landed(spark, f"{store}/snapshot", schema, missing_ok).drop("batch_id"))
 
 
 def stream_latest_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -206,7 +206,7 @@ def stream_latest_features(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_latest_features")
     features = W.ml_features(E.enrich(Q.read_events_stream(spark, source_dir)))
     Q.await_all([start_feature_snapshot(features, run)])
-    return read_feature_snapshot(spark, run)
+    return read_feature_snapshot(spark, run, missing_ok=True)
 
 
 def _snapshot_sql():

@@ -34,10 +34,10 @@ def start_order_tracker(spark: SparkSession, events: DataFrame, store: str, trig
     return w.start()
 
 
-def read_tracked_status(spark: SparkSession, store: str, timeout_ms: int = DAY_MS, watermark_ms: int = WATERMARK_MS
-                        ) -> DataFrame:
+def read_tracked_status(spark: SparkSession, store: str, timeout_ms: int = DAY_MS, watermark_ms: int = WATERMARK_MS,
+                        missing_ok: bool = False) -> DataFrame:
     """The status table with ``timed_out`` for open orders that have been idle for longer than the timeout."""
-    status = read_status(spark, store)
+    status = read_status(spark, store, missing_ok)
     newest = status.agg(F.max("last_event_ms")).scalar()
     idle = F.col("last_event_ms") < newest - F.lit(watermark_ms + timeout_ms)
     return status.select(*STATUS_COLUMNS, (F.col("is_open") & idle).alias("timed_out"))
