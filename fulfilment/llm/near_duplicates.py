@@ -33,6 +33,8 @@ MOST_SHARED = 4
 COMPARING = 0.1
 #: Texts listed together under one shingle; a longer list is split over several tasks.
 LIST = 1000
+#: The part of a list that is not split.
+WHOLE = -1
 #: Up to so many texts to compare, their keys (about 50 bytes each) are broadcast, which spares shuffling all texts.
 BROADCAST_KEYS = 1_000_000
 
@@ -180,7 +182,7 @@ def _prefixes(texts: DataFrame, n: int, percent: int, counters: dict[int, bytes]
                 places.append(np.arange(len(order), dtype=np.int32))
                 tokens.append(found[order].view(np.int64))
                 lists = np.maximum(1, np.ceil((often - 2 * usual) / LIST)).astype(np.int64)
-                parts.append((key["lo"] % lists).astype(np.int32))
+                parts.append(np.where(lists > 1, key["lo"] % lists, WHOLE).astype(np.int32))
             if not counts:
                 continue
             hi, lo = (pa.array(np.repeat(np.array(x, np.int64), counts)) for x in (his, los))
@@ -244,7 +246,8 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str
     counters = _sum_counters(survey.where("row is not null"))
 
     lists = _prefixes(rows.select("text"), n, percent, counters).groupBy("shingle", "part").agg(F.collect_set("entry").alias("entries"))
-    entries = lists.where("part > 0 or size(entries) > 1").select("shingle", F.explode("entries").alias("e")).select("shingle", "e.*")
+    # A text alone in its list has no partner, unless the list is split: then they may be in other parts.
+    entries = lists.where((F.col("part") != WHOLE) | (F.size("entries") > 1)).select("shingle", F.explode("entries").alias("e")).select("shingle", "e.*")
     entries = entries.checkpoint()
 
     first = F.min(F.struct("i", "n", "key", "m"))

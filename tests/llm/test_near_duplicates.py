@@ -75,3 +75,12 @@ def test_components_of_long_chains(spark):
     roots = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
     assert {r["node"]: r["root"] for r in roots} == {i: 0 for i in range(201)} | {i: 500 for i in range(500, 560)}
     assert len(roots) == 201 + 60
+
+
+def test_text_with_many_copies_keeps_its_near_duplicates(spark):
+    rows = []
+    for group in range(8):
+        words = [f"g{group}w{i}" for i in range(60)]
+        rows += [" ".join(words)] * (N.LIST + 500) + [" ".join([*words, "more"])]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    assert N.near_duplicates(docs).select("component_id").distinct().count() == 8
