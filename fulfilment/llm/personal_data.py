@@ -7,7 +7,9 @@ count; the trees add looser notations, such as a phone number without ``+`` or `
 
 The trees learn from the corpus itself: strict spans as they are, and rewritten in looser
 notations, are examples of personal data; all other proposals, cards with a wrong check digit,
-and dates and amounts put in the same places, are not. A null or empty text has no spans. Repeated rows are read each time. With too few
+and dates and amounts put in the same places, are not. Proposals that are already in such a looser
+notation may be either, so they are no examples.
+A null or empty text has no spans. Repeated rows are read each time. With too few
 examples of either sort in the corpus, only strict spans count.
 """
 
@@ -127,6 +129,19 @@ def loosen(kind: str, found: str, how: int) -> str:
     return found
 
 
+_LOOSENED = {"phone": re.compile(r"(?<![0-9])(?:\([0-9]{3}\) [0-9]{3}-[0-9]{4}|[0-9]{3}([-.])[0-9]{3}\1[0-9]{4})(?![0-9])"),
+             "card": re.compile(r"(?<![0-9])[0-9]{4}(\.|/| - )[0-9]{4}(?:\1[0-9]{4})*\1[0-9]{1,4}(?![0-9])")}
+
+
+def may_be_loosened(kind: str, found: str) -> bool:
+    """Whether a proposed span holds what :func:`loosen` may have made of a strict one."""
+    if kind == "email":  # the trees do not see how dots are written, nor that the next sentence was taken for a domain
+        plain = re.sub(r"\s?(?:@|[(\[]at[)\]])\s?", "@", found, count=1, flags=re.I)
+        return any(True for _ in _emails(re.sub(r"\s?[(\[]dot[)\]]\s?", ".", plain, flags=re.I)))
+    numbers = [re.sub("[^0-9]", "", m[0]) for m in _LOOSENED[kind].finditer(found)] if kind in _LOOSENED else []
+    return any(kind != "card" or 12 <= len(digits) <= 19 and luhn(digits) for digits in numbers)
+
+
 def lookalikes(n: int) -> list[str]:
     """Dates, ranges and amounts, which loose patterns also propose."""
     year, month, day = 1950 + n % 90, n % 12 + 1, n % 28 + 1
@@ -142,7 +157,7 @@ def examples(text: str) -> list[tuple[list[float], float]]:
     out = []
     for span in propose(text):
         near = any(k == span[0] and a < span[2] and span[1] < b for k, a, b in places)
-        if span in places or not near:
+        if span in places or not near and not may_be_loosened(span[0], text[span[1]:span[2]]):
             out.append((describe(text, span), float(span in places)))
     for n, (kind, a, b) in enumerate(strict):
         loose = loosen(kind, text[a:b], n + a)

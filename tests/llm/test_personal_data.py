@@ -42,8 +42,9 @@ def test_strict_spans_equal_plain_patterns(spark, odd):
 def test_looser_notations(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/../sf0.1/documents.parquet")
     trees = P.learn_personal_data(docs)
-    found = {k for k, *_ in trees.spans("please call 212-555-0147 or write to jane.doe (at) example.org")[1]}
-    assert found == {"phone", "email"}
+    for number in ("212-555-0147", "(212) 555-0147"):
+        found = {k for k, *_ in trees.spans(f"please call {number} or write to jane.doe (at) example.org")[1]}
+        assert found == {"phone", "email"}
     assert trees.spans("In 2019 and 1999-2004 version 12.4 sold 1000000 units at 12/11/2020")[1] == []
     rows = [(1, None), (2, ""), (None, "call +1 (212) 555-0147 now, a.b@c.org"), (None, "call +1 (212) 555-0147 now, a.b@c.org")]
     texts = [r["text"] for r in P.redact(spark.createDataFrame(rows, "spans long, text string"), trees).collect()]
@@ -51,6 +52,16 @@ def test_looser_notations(spark, sf001):
     assert P.learn_personal_data(docs.limit(0)) == P.Trees()
 
 
+def test_looser_notations_in_the_corpus_are_no_counterexamples():
+    for kind, found in (("phone", "+1 212 555 0147"), ("card", "4111 1111 1111 1111"), ("email", "jane.doe@example.org")):
+        for how in range(3):
+            loose = P.loosen(kind, found, how)
+            text = f"see {loose} there"
+            assert (kind, 4, 4 + len(loose)) in P.propose(text)
+            assert not [x for x, _ in P.examples(text) if P.KINDS[int(x[0])] == kind], loose
+    assert [y for x, y in P.examples("see 4111.1111.1111.1112 there") if P.KINDS[int(x[0])] == "card"] == [0.0]
+
+
 def test_query(spark, odd):
     texts = dict(spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect())
     rows = queries.document_personal_data(spark, odd).collect()
