@@ -15,7 +15,9 @@ examples of either sort in the corpus, only strict spans count.
 
 from __future__ import annotations
 
+import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -29,6 +31,8 @@ TEXTS = 5000
 #: Of the looser spans that count, at least this share must be right on texts not learnt from.
 PRECISION = 0.99
 FEWEST_EXAMPLES = 30
+#: Thresholds are set from counts of examples in score ranges of this part of 1.
+STEPS = 1024
 
 Span = tuple[str, int, int]
 
@@ -204,49 +208,57 @@ class Trees:
 
 
 def learn_personal_data(docs: DataFrame, texts: int = TEXTS, precision: float = PRECISION, text_col: str = "text") -> Trees:
-    """Grows the trees on two thirds of the sampled texts and sets the thresholds on the rest."""
+    """Grows the trees on sampled texts, and sets the thresholds on a third of all texts, which the trees never see."""
     from pyspark.ml.classification import GBTClassifier
     from pyspark.ml.functions import array_to_vector
 
     likely = docs.where(F.col(text_col).rlike("@|[0-9][0-9 ().-]{5}")).select(F.col(text_col).alias("text"))
     total = likely.count()
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30)
+    held_out = F.crc32("text") % 3 == 2
 
     def read(frames):
         import pandas as pd
 
         for frame in frames:
-            rows = [(x, y, hash_of(text)) for text in frame["text"] for x, y in examples(text)]
-            yield pd.DataFrame(rows, columns=["x", "label", "part"])
+            yield pd.DataFrame([row for text in frame["text"] for row in examples(text)], columns=["x", "label"])
 
-    rows = likely.where(draw * total < texts).mapInPandas(read, "x array<double>, label double, part int")
-    rows = rows.withColumn("features", array_to_vector("x")).checkpoint()
-    grown = rows.where("part < 2")
+    grown = likely.where((draw * total < texts) & ~held_out).mapInPandas(read, "x array<double>, label double")
+    grown = grown.withColumn("features", array_to_vector("x")).checkpoint()
     counts = {r["label"]: r["n"] for r in grown.groupBy("label").agg(F.count("*").alias("n")).collect()}
     if min(counts.get(0.0, 0), counts.get(1.0, 0)) < FEWEST_EXAMPLES:
         return Trees()
     model = GBTClassifier(maxIter=15, maxDepth=5, seed=1, stepSize=0.3).fit(grown)
     out = Trees([_nodes(t._call_java("rootNode")) for t in model.trees], list(model.treeWeights))
-    seen: dict[str, list[tuple[float, float]]] = {}
-    for x, label in rows.where("part = 2").select("x", "label").toLocalIterator():  # a third of the bounded sample
-        seen.setdefault(KINDS[int(x[0])], []).append((out.score(x), label))
-    for kind, scored in seen.items():
-        best, right = None, 0.0
-        scored.sort(reverse=True)
-        for n, (score, label) in enumerate(scored, 1):
-            right += label
-            if (n == len(scored) or scored[n][0] < score) and right >= precision * n and n >= FEWEST_EXAMPLES:
-                best = score
-        if best is not None:
-            out.thresholds[kind] = best
+    out.thresholds = _thresholds(likely.where(held_out), out, precision)
     return out
 
 
-def hash_of(text: str) -> int:
-    """Which third of the sample a text is in."""
-    from zlib import crc32
+def _thresholds(texts: DataFrame, trees: Trees, precision: float) -> dict[str, float]:
+    """By kind, the lowest score from which on enough examples in ``texts`` are right, in steps of ``1 / STEPS``."""
+    def read(frames):
+        import pandas as pd
 
-    return crc32(text.encode("utf-8", "replace")) % 3
+        n, right = Counter(), Counter()
+        for frame in frames:
+            for text in frame["text"]:
+                for x, label in examples(text):
+                    place = int(x[0]), math.floor(trees.score(x) * STEPS)
+                    n[place] += 1
+                    right[place] += int(label)
+        yield pd.DataFrame([(*place, n[place], right[place]) for place in n], columns=["kind", "step", "n", "right"])
+
+    counts = texts.mapInPandas(read, "kind int, step int, n long, right long").groupBy("kind", "step").agg(
+        F.sum("n").alias("n"), F.sum("right").alias("right"))
+    out: dict[str, float] = {}
+    n, right = Counter(), Counter()
+    for row in sorted(counts.collect(), key=lambda r: -r["step"]):  # scores have a small range, whatever the number of texts
+        kind = KINDS[row["kind"]]
+        n[kind] += row["n"]
+        right[kind] += row["right"]
+        if right[kind] >= precision * n[kind] and n[kind] >= FEWEST_EXAMPLES:
+            out[kind] = row["step"] / STEPS
+    return out
 
 
 def _nodes(node):

@@ -62,6 +62,16 @@ def test_looser_notations_in_the_corpus_are_no_counterexamples():
     assert [y for x, y in P.examples("see 4111.1111.1111.1112 there") if P.KINDS[int(x[0])] == "card"] == [0.0]
 
 
+def test_thresholds_count_all_texts(spark):
+    """Cards are in one text of forty, too few in the texts that the trees learn from to set a threshold there."""
+    def card(i):
+        digits = f"4{i:014}"
+        return next(f"{digits}{c}" for c in range(10) if P.luhn(f"{digits}{c}"))
+
+    rows = [(f"pay by card {card(i * 7919)} today",) if i % 40 == 0 else (f"row {i}: call +1 212 555 {i % 9000 + 1000} now",) for i in range(8000)]
+    assert "card" in P.learn_personal_data(spark.createDataFrame(rows, "text string"), texts=1000).thresholds
+
+
 def test_query(spark, odd):
     texts = dict(spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect())
     rows = queries.document_personal_data(spark, odd).collect()
