@@ -9,6 +9,9 @@ Null and empty texts match nothing; a licence found several times in a document
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ SPELLINGS = (("licence", "license"), ("licens(?:ed|able) under", "license under"
 COPYRIGHT_LINE = r"(?m)^[ \t*#/;-]*(?:copyright\b(?! (?:owner|holder|notice))|\(c\)|©|all rights reserved).*$"
 
 #: What every known text holds; only texts that hold it are brought to canonical form.
-MARKER = "(?i)licen[cs]|permission"
+MARKER = "(?i)licen[cs]|permission|permitted"
 
 #: Notices by the identifier of their licence.
 NOTICES = (
@@ -43,6 +46,23 @@ CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
 )
 
+#: Other titles under which licences are handed on; the first paragraph of a text is its usual title.
+TITLES = {"MIT": ("The MIT License", "The MIT License (MIT)"), "BSD-2-Clause": ("The BSD 2-Clause License", "Simplified BSD License"),
+          "BSD-3-Clause": ("The BSD 3-Clause License", "New BSD License")}
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Whole licences by identifier: with and without title, appendix and (BSD) numbers of the conditions."""
+    out = []
+    for file in files("fulfilment.llm").joinpath("license_texts").iterdir():
+        name, text = file.name.removesuffix(".txt"), file.read_text("utf-8").strip()
+        bodies = {text, re.sub(r"(?s)(END OF TERMS AND CONDITIONS).*", r"\1", text)}
+        if name.startswith("BSD"):
+            bodies.add(re.sub(r"(?m)^[0-9]\. ", "", text))
+        for title, body in (re.split(r"\n\s*\n", x, maxsplit=1) for x in sorted(bodies)):
+            out += [(name, f"{x}\n\n{body}") for x in ("", title, *TITLES.get(name, ()))]
+    return out
+
 
 def canonical(text: Column) -> Column:
     """The text in its canonical form."""
@@ -59,7 +79,7 @@ def find_licenses(docs: DataFrame, notices: DataFrame | None = None, marker: str
     broadcasts them if they are few. All of them must match ``marker``.
     """
     if notices is None:
-        notices = docs.sparkSession.createDataFrame(list(NOTICES), "license string, text string")
+        notices = docs.sparkSession.createDataFrame([*NOTICES, *full_texts()], "license string, text string")
     if notices.where(~F.col("text").rlike(marker)).limit(1).count():
         raise ValueError("every known text must match the marker")
     known = notices.select("license", canonical(F.col("text")).alias("form")).where("form != ''").select(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from fulfilment.llm import licenses, queries, toxicity
 
 
@@ -40,3 +42,13 @@ def test_license_variants(spark):
     found = {(r["doc_id"], r["license"], r["whole_text"]) for r in licenses.find_licenses(docs).collect()}
     assert found == {(1, "MIT", True), (2, "ISC", True), (None, "CC-BY-NC-4.0", True)}
     assert licenses.find_licenses(docs.limit(0)).count() == 0
+
+
+def test_whole_licenses(spark):
+    texts = {f.name.removesuffix(".txt"): f.read_text() for f in (Path(licenses.__file__).parent / "license_texts").iterdir()}
+    assert {"MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "GPL-2.0", "GPL-3.0", "LGPL-3.0"} <= set(texts)
+    rows = [(name, text) for name, text in texts.items()] + [(name, text.strip().split("\n\n", 1)[1]) for name, text in texts.items()]
+    rows.append(("MIT", texts["MIT"].replace("MIT License", "The MIT License (MIT)").replace("<year> <copyright holders>", "2020 Some One")))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    found = {(r["doc_id"], r["license"]) for r in licenses.find_licenses(docs).collect() if r["whole_text"]}
+    assert found == {(i, name) for i, (name, _) in enumerate(rows)}
