@@ -93,8 +93,8 @@ METRICS_WINDOW_SECONDS = 300
 def land_metrics(spark: SparkSession, enriched: DataFrame, table: str) -> None:
     """Append the metrics of windows closed since the last run, and replace those of windows still open.
 
-    Events arrive in the order of ``rowtime``, so only the ones since the last closed window are
-    read. The table is partitioned by ``segment``: ``open``, or the second from which a run
+    Of older events only those in newly written files are looked at: the closed windows they fall
+    into are computed anew, see :func:`_correct_closed`. The table is partitioned by ``segment``: ``open``, or the second from which a run
     closed windows. The table's property ``closed_until`` moves on last, so a run after a failure
     starts from the same second and replaces what the failed one wrote.
     """
@@ -102,6 +102,9 @@ def land_metrics(spark: SparkSession, enriched: DataFrame, table: str) -> None:
         "ignore").partitionBy("segment").saveAsTable(table)
     properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
     since = int(properties.get("closed_until", 0))
+    written = enriched.agg(F.unix_millis(F.max("_metadata.file_modification_time"))).first()[0]
+    if since:
+        _correct_closed(spark, enriched, table, since, int(properties.get("files_until", 0)))
     recent = enriched.where(F.col("rowtime") >= F.timestamp_seconds(F.lit(since))) if since else enriched
     newest = recent.agg(F.unix_micros(F.max("rowtime"))).first()[0]
     if newest is None:
@@ -113,7 +116,26 @@ def land_metrics(spark: SparkSession, enriched: DataFrame, table: str) -> None:
     for segment, rows in ((str(since), fresh.where(closed)), ("open", fresh.where(~closed))):
         if segment == "open" or until > since:
             spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (segment = '{segment}') SELECT * FROM {{rows}}", rows=rows)
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('closed_until' = '{until}')")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('closed_until' = '{until}', 'files_until' = '{written}')")
+
+
+def _correct_closed(spark: SparkSession, enriched: DataFrame, table: str, since: int, files_since: int) -> None:
+    """Replace the metrics of windows closed before ``since`` that hold events of files written from ``files_since`` (ms) on."""
+    second = F.unix_seconds("rowtime")
+    older = enriched.where(F.col("rowtime") < F.timestamp_seconds(F.lit(since))).withColumn(
+        "_start", F.timestamp_seconds(second - F.pmod(second, F.lit(METRICS_WINDOW_SECONDS))))
+    names = [r[0].split("=")[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    starts = F.array(*[F.lit(int(x)).cast("long") for x in {"0", *names} - {"open"}])
+    segment = F.coalesce(F.array_max(F.filter(starts, lambda s: s <= F.unix_seconds("_start"))), F.lit(0).cast("long"))
+    late = older.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(files_since))).select(
+        "_start", segment.alias("_segment")).distinct().checkpoint()
+    for (name,) in late.select("_segment").distinct().collect():
+        windows = late.where(F.col("_segment") == name).select("_start")
+        stored = spark.table(table).where(F.col("segment") == str(name)).drop("segment")
+        kept = stored.join(windows, F.col("window_start") == F.col("_start"), "left_anti")
+        fresh = W.facility_metrics(older.join(windows, "_start", "left_semi").drop("_start"))
+        rows = kept.unionByName(E.conform(fresh, S.FACILITY_METRICS)).checkpoint()
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (segment = '{name}') SELECT * FROM {{rows}}", rows=rows)
 
 
 def warehouse_sink(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -73,6 +73,15 @@ def test_warehouse_follows_newer_events_and_keeps_closed_windows(spark, tmp_path
     assert len(closed) == 3
 
 
+def test_warehouse_corrects_closed_windows_for_late_files(spark, tmp_path):
+    source, db = str(tmp_path / "in"), "warehouse_late_files_test"
+    for minutes in ([1, 6, 20], [40], [2, 11, 21, 41]):
+        frame(spark, [event(f"O{m}", "FAC-001", None, "ORDER_CREATED", 10.0, at(m)) for m in minutes]).write.mode("append").parquet(source)
+        landing.land_warehouse(spark, read_stream_folder(spark, source, S.ORDER_EVENT, 1), db, str(tmp_path / "warehouse"))
+        expected = E.conform(W.facility_metrics(E.enrich(spark.read.schema(S.ORDER_EVENT).parquet(source))), S.FACILITY_METRICS)
+        assert sorted(spark.table(f"{db}.facility_metrics").drop("segment").collect()) == sorted(expected.collect())
+
+
 def test_backfill_empties_days_that_recompute_to_nothing(spark, tmp_path):
     path, day = str(tmp_path / "metrics"), 24 * 60
     rows = [event(f"O{m}", "FAC-001", None, "ORDER_CREATED", 10.0, at(m)) for m in (1, day + 1, 2 * day + 1)]
