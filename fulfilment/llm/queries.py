@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from fulfilment.llm import (
     decontamination,
+    filter_audit,
     language_id,
     licenses,
     near_duplicates,
     packing,
     personal_data,
     quality_rules,
+    secret_scan,
     token_counts,
     toxicity,
     url_filter,
@@ -111,3 +113,26 @@ def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
 
     counts = [count(kind) for kind in personal_data.KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def _joined(spans: Column) -> Column:
+    """kind:start:end of all spans, comma-joined."""
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The secrets in every document: counts and digest of those in known notations, and all spans."""
+    found = secret_scan.find_secrets(_read(spark, source_dir, "documents"))
+    known = F.filter("spans", lambda s: s["kind"] != "random")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in secret_scan.KINDS[:-1]]
+    return found.select("doc_id", *counts, F.sha2(_joined(known), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each of five filters removes in every language and order of the filters."""
+    return filter_audit.audit(filter_audit.count_combinations(
+        _read(spark, source_dir, "documents"), _read(spark, source_dir, "labels")))
