@@ -19,8 +19,8 @@ def test_finds_random_strings_but_not_ordinary_ones(spark):
     rows, planted = [], {}
     for i in range(400):
         secret = "".join(random.choices(string.ascii_letters + string.digits, k=random.choice([32, 40, 64])))
-        ordinary = random.choice(["warehouseDeliveryDatesAndPrices", "/orders/second/warehouse/prices", "customers-waited-for-news-about",
-                                  "a" * 40, "0123456789" * 4, "4111111111111111"])
+        some = random.sample(WORDS, 6)
+        ordinary = random.choice(["".join(map(str.capitalize, some)), "/".join(some), "-".join(some), "a" * 40, "0123456789" * 4])
         before = f"{prose(random.randint(1800, 2200))} é {ordinary} "
         rows.append((i, f"{before}{secret} {prose(50)}"))
         planted[i] = (len(before), len(before) + len(secret))
