@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fulfilment.llm.batches import in_slices, unused
+
 #: Benchmark words one automaton holds (about 100 MB in a Python worker); larger sets are read in several blocks.
 BLOCK_WORDS = 100_000
 
@@ -184,19 +186,28 @@ def match_passages(docs: DataFrame, items: DataFrame, window: int = 10, text_col
                    item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``match``: the words of the text, the hit word ranges and the items that occur.
 
+    A column of that name in ``docs`` is replaced.
+    """
+    return _read_passages(docs.drop("match"), items, window, text_col, item_col, item_text_col, "match")
+
+
+def _read_passages(docs: DataFrame, items: DataFrame, window: int, text_col: str, item_col: str, item_text_col: str,
+                   match: str, finish=None) -> DataFrame:
+    """``docs`` with the matches in a column named ``match``, or what ``finish`` makes of the columns and matches of some rows.
+
     The benchmark is read in blocks of bounded size, each against every document; one block,
-    the usual case, takes a single pass without a shuffle.
+    the usual case, takes a single pass without a shuffle. ``finish`` runs in the last one.
     """
     import pyarrow as pa
 
-    schema = T.StructType([*docs.schema.fields, T.StructField("match", MATCHES)])
+    schema = T.StructType([*docs.schema.fields, T.StructField(match, MATCHES)])
     at = docs.columns.index(text_col)
 
-    def reading(block, again: bool):
+    def reading(block, again: bool, last: bool):
         def read(batches):
             from pyspark.sql.pandas.types import to_arrow_schema
 
-            passages, kind = Passages(block, window), to_arrow_schema(schema).field("match").type
+            passages, kind = Passages(block, window), to_arrow_schema(schema).field(match).type
             for batch in batches:
                 before = batch.column(len(schema) - 1).to_pylist() if again else None
                 rows = []
@@ -209,14 +220,17 @@ def match_passages(docs: DataFrame, items: DataFrame, window: int = 10, text_col
                         found |= set(before[k]["items"])
                     rows.append({"n_words": len(ws), "items": sorted(found), "spans": [
                         {"first": a, "end": b, "longest": n} for a, b, n in spans]})
-                yield pa.RecordBatch.from_arrays([*batch.columns[:len(schema) - 1], pa.array(rows, kind)],
-                                                 names=[f.name for f in schema])
-        return read
+                own = batch.columns[:len(schema) - 1]
+                yield finish(own, rows) if last and finish else pa.RecordBatch.from_arrays(
+                    [*own, pa.array(rows, kind)], names=[f.name for f in schema])
+        return in_slices(read)
 
-    out = None
-    for block in item_blocks(items, window, item_col, item_text_col):
-        out = (docs if out is None else out.checkpoint()).mapInArrow(reading(block, out is not None), schema)
-    return docs.mapInArrow(reading([], False), schema) if out is None else out
+    blocks = item_blocks(items, window, item_col, item_text_col)
+    block, again = next(blocks, []), False
+    for following in blocks:
+        docs = docs.mapInArrow(reading(block, again, False), schema).checkpoint()
+        block, again = following, True
+    return docs.mapInArrow(reading(block, again, True), T.StructType(schema.fields[:-1]) if finish else schema)
 
 
 def hit_words(match: str = "match"):
@@ -224,29 +238,26 @@ def hit_words(match: str = "match"):
     return F.aggregate(F.col(match)["spans"], F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["first"])
 
 
-def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_share: float = 0.5,
-                    text_col: str = "text", **columns) -> DataFrame:
+def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10, max_share: float = 0.5, text_col: str = "text",
+                    item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """``docs`` without the matched passages; texts of which more than ``max_share`` matched go altogether.
 
     Clean texts stay as they are, null ones too.
     """
     import pyarrow as pa
 
-    matched = match_passages(docs, items, window, text_col, **columns)
-    matched = matched.where(hit_words() <= max_share * F.col("match")["n_words"])
     names, at = docs.columns, docs.columns.index(text_col)
 
-    def cut(batches):
-        for batch in batches:
-            texts = batch.column(at).to_pylist()
-            for k, match in enumerate(batch.column(len(names)).to_pylist()):
-                if match["spans"]:
-                    texts[k] = without(texts[k], [(s["first"], s["end"]) for s in match["spans"]])
-            arrays = list(batch.columns[:len(names)])
-            arrays[at] = pa.array(texts, arrays[at].type)
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
-
-    return matched.mapInArrow(cut, docs.schema)
+    def cut(columns: list, matches: list[dict]):
+        texts, kept = columns[at].to_pylist(), []
+        for k, match in enumerate(matches):
+            if match["spans"]:
+                texts[k] = without(texts[k], [(s["first"], s["end"]) for s in match["spans"]])
+            kept.append(sum(s["end"] - s["first"] for s in match["spans"]) <= max_share * match["n_words"])
+        columns = [*columns[:at], pa.array(texts, columns[at].type), *columns[at + 1:]]
+        return pa.RecordBatch.from_arrays(columns, names=names).filter(pa.array(kept, pa.bool_()))
+
+    return _read_passages(docs, items, window, text_col, item_col, item_text_col, unused("match", names), cut)
 
 
 def without(text: str, spans: list[tuple[int, int]]) -> str:

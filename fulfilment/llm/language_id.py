@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fulfilment.llm.batches import in_slices
+
 PIECES_FILE = "piece_bpe_32k.model"
 UNDETERMINED = "und"
 #: About how many texts of each language a model is learnt from.
@@ -136,7 +138,7 @@ class WordLikelihoods:
         self.learn(list({w for ws in found for w in ws}.difference(self.row)))
         out = []
         for ws in found:
-            if not self.langs or not any(map(str.isalpha, ws)):
+            if not self.langs or not any(any(map(str.isalpha, w)) for w in ws):
                 out.append((UNDETERMINED, 0.0))
                 continue
             logs = self.scores[[self.row[w] for w in ws]].sum(axis=0)
@@ -153,9 +155,10 @@ def _slices(word: str) -> list[str]:
 
 def identify(docs: DataFrame, counts: dict[str, dict[str, int]], text_col: str = "text",
              lang: str = "lang_pred", score: str = "score") -> DataFrame:
-    """``docs`` with the predicted language and its probability in two more columns."""
+    """``docs`` with the predicted language and its probability in two columns, which replace any of the same names."""
     import pyarrow as pa
 
+    docs = docs.drop(lang, score)
     schema = T.StructType([*docs.schema.fields, T.StructField(lang, T.StringType()), T.StructField(score, T.DoubleType())])
     at = docs.columns.index(text_col)
     shared = docs.sparkSession.sparkContext.broadcast(counts)  # languages times vocabulary, at most
@@ -163,13 +166,12 @@ def identify(docs: DataFrame, counts: dict[str, dict[str, int]], text_col: str =
     def predict(batches):
         words = WordLikelihoods(shared.value)
         for batch in batches:
-            texts = batch.column(at).to_pylist()
-            found = [x for i in range(0, len(texts), TEXTS_AT_ONCE) for x in words.predict(texts[i:i + TEXTS_AT_ONCE])]
+            found = words.predict(batch.column(at).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
                 names=[f.name for f in schema])
 
-    return docs.mapInArrow(predict, schema)
+    return docs.mapInArrow(in_slices(predict, TEXTS_AT_ONCE), schema)
 
 
 def bucket(id_col: str, buckets: int) -> Column:

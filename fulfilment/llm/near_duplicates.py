@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fulfilment.llm.batches import in_slices, unused
 from fulfilment.llm.components import connected_components
 
 #: Counters that estimate how many texts hold a shingle (4 MB, whatever the number of texts), in rows of so many.
@@ -120,7 +121,7 @@ def _survey(docs: DataFrame, n: int) -> DataFrame:
             + [pa.array([i for i, _ in parts], pa.int32()), pa.array([zlib.compress(x.tobytes(), 1) for _, x in parts], pa.binary())],
             schema=arrow)
 
-    return docs.mapInArrow(survey, schema)
+    return docs.mapInArrow(in_slices(survey), schema)
 
 
 def _sum_counters(rows: DataFrame) -> dict[int, bytes]:
@@ -192,7 +193,7 @@ def _prefixes(texts: DataFrame, n: int, percent: int, counters: dict[int, bytes]
             yield from pa.Table.from_arrays(
                 [pa.array(np.concatenate(tokens)), pa.array(np.concatenate(parts)), entries], schema=arrow).to_batches(100_000)
 
-    return texts.mapInArrow(prefixes, schema)
+    return texts.mapInArrow(in_slices(prefixes), schema)
 
 
 def _texts(pairs: DataFrame, rows: DataFrame, found: DataFrame) -> DataFrame:
@@ -294,10 +295,11 @@ def keep_one_each(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str =
 
     Of rows with the same id one stays. Rows without an id all stay, as nothing tells them apart.
     """
-    found = near_duplicates(docs, n, percent, id_col, text_col).select(F.col(id_col).alias("_id"), "component_id").checkpoint()
-    gone = found.where("_id != component_id").select("_id").distinct()
-    twice = found.where("_id = component_id").groupBy("_id").agg(F.count("*").alias("n")).where("n > 1").select("_id")
+    key = unused("id", docs.columns)
+    found = near_duplicates(docs, n, percent, id_col, text_col).select(F.col(id_col).alias(key), "component_id").checkpoint()
+    gone = found.where(F.col(key) != F.col("component_id")).select(key).distinct()
+    twice = found.where(F.col(key) == F.col("component_id")).groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
     gone, twice = (F.broadcast(x) if x.count() <= BROADCAST_KEYS else x for x in (gone, twice))
-    kept = docs.join(gone, F.col(id_col) == F.col("_id"), "left_anti")
-    again = kept.join(twice, F.col(id_col) == F.col("_id"), "left_semi").dropDuplicates([id_col])
-    return kept.join(twice, F.col(id_col) == F.col("_id"), "left_anti").unionByName(again)
+    kept = docs.join(gone, F.col(id_col) == F.col(key), "left_anti")
+    again = kept.join(twice, F.col(id_col) == F.col(key), "left_semi").dropDuplicates([id_col])
+    return kept.join(twice, F.col(id_col) == F.col(key), "left_anti").unionByName(again)

@@ -19,13 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fulfilment.llm.batches import in_slices
 from fulfilment.llm.tokens import Encoder, read_tokenizer
 from fulfilment.session import new_run_dir
 
 #: The tasks' piece counts are broadcast up to this many rows (about 30 MB), else joined by a shuffle.
 BROADCAST_COUNTS = 1_000_000
-#: Texts whose pieces are held in memory together.
-TEXTS_AT_ONCE = 500
 
 
 def cut_pieces(docs: DataFrame, size: int, end_id: int, tokenizer: str | None, id_col: str, text_col: str) -> DataFrame:
@@ -42,7 +41,7 @@ def cut_pieces(docs: DataFrame, size: int, end_id: int, tokenizer: str | None, i
         import numpy as np
 
         encoder, seen, task = Encoder(definition), Counter(), TaskContext.get().partitionId()
-        for batch in (whole.slice(i, TEXTS_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, TEXTS_AT_ONCE)):
+        for batch in batches:
             at, piece, start, length, ids, nth = [], [], [], [], [], []
             for k, text in enumerate(batch.column(1).to_pylist()):
                 tokens = np.append(encoder.encode(text or ""), np.uint32(end_id)).astype("<u4")
@@ -61,7 +60,7 @@ def cut_pieces(docs: DataFrame, size: int, end_id: int, tokenizer: str | None, i
                  pa.array(length, pa.int64()), pa.array(ids, pa.binary()), pa.array([task] * len(at), pa.int32()),
                  pa.array(nth, pa.int64())], names=[f.name for f in schema])
 
-    return docs.select(id_col, text_col).mapInArrow(cut, schema)
+    return docs.select(id_col, text_col).mapInArrow(in_slices(cut), schema)
 
 
 def fullest(counts: dict[int, int], size: int) -> dict[int, int]:

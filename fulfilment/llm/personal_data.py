@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fulfilment.llm.batches import in_slices
+
 KINDS = ("email", "ip", "card", "phone")
 #: The trees are learnt from about this many texts that hold a digit group or an @, chosen by a hash.
 TEXTS = 5000
@@ -154,14 +156,17 @@ def lookalikes(n: int) -> list[str]:
             f"{year}-{month:02}-{day:02} {n % 24:02}"]
 
 
-def examples(text: str) -> list[tuple[list[float], float]]:
-    """Features and label of the text's proposals, and of spans put where its strict ones are."""
+def examples(text: str, strict_too: bool = True) -> list[tuple[list[float], float]]:
+    """Features and label of the text's proposals, and of spans put where its strict ones are.
+
+    Without ``strict_too`` the strict spans themselves, which always count, are left out.
+    """
     strict = strict_spans(text)
     places = {(k, a, b) for k, a, b in strict}
     out = []
     for span in propose(text):
         near = any(k == span[0] and a < span[2] and span[1] < b for k, a, b in places)
-        if span in places or not near and not may_be_loosened(span[0], text[span[1]:span[2]]):
+        if span in places and strict_too or not near and not may_be_loosened(span[0], text[span[1]:span[2]]):
             out.append((describe(text, span), float(span in places)))
     for n, (kind, a, b) in enumerate(strict):
         loose = loosen(kind, text[a:b], n + a)
@@ -242,7 +247,7 @@ def _thresholds(texts: DataFrame, trees: Trees, precision: float) -> dict[str, f
         n, right = Counter(), Counter()
         for frame in frames:
             for text in frame["text"]:
-                for x, label in examples(text):
+                for x, label in examples(text, strict_too=False):
                     place = int(x[0]), math.floor(trees.score(x) * STEPS)
                     n[place] += 1
                     right[place] += int(label)
@@ -275,9 +280,10 @@ FOUND = T.ArrayType(T.StructType([
 
 
 def find_personal_data(docs: DataFrame, trees: Trees, text_col: str = "text", spans: str = "spans") -> DataFrame:
-    """``docs`` with the spans found in each text, in code points, the end exclusive."""
+    """``docs`` with the spans found in each text, in code points, the end exclusive. A column named ``spans`` in ``docs`` is replaced."""
     import pyarrow as pa
 
+    docs = docs.drop(spans)
     schema = T.StructType([*docs.schema.fields, T.StructField(spans, FOUND)])
     at, names = docs.columns.index(text_col), [*docs.columns, spans]
 
@@ -292,7 +298,7 @@ def find_personal_data(docs: DataFrame, trees: Trees, text_col: str = "text", sp
                 found.append([{"kind": k, "start": a, "end": b, "strict": (k, a, b) in strict} for k, a, b in every])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, kind)], names=names)
 
-    return docs.mapInArrow(read, schema)
+    return docs.mapInArrow(in_slices(read), schema)
 
 
 def redact(docs: DataFrame, trees: Trees, text_col: str = "text") -> DataFrame:
@@ -308,7 +314,7 @@ def redact(docs: DataFrame, trees: Trees, text_col: str = "text") -> DataFrame:
             arrays[at] = pa.array(texts, arrays[at].type)
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
-    return docs.mapInArrow(read, docs.schema)
+    return docs.mapInArrow(in_slices(read), docs.schema)
 
 
 def replaced(text: str, spans: list[Span]) -> str:

@@ -21,9 +21,12 @@ SYMBOLS = "[#*$%&|<>]"
 #: The share of good texts that the rules together may reject, and how sure that must be.
 MAX_FALSE_REJECTION = 0.05
 CONFIDENCE = 0.95
+#: The cutoffs of up to so many strata (about 200 bytes each) are broadcast.
+BROADCAST_STRATA = 100_000
 #: Cutoffs tried per rule: a measure is a share from 0 to 1, tried in steps of this size.
 STEPS = 50
 
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_capitals", "n_repeat_words")
 #: What the rules measure, as shares computed from the counts.
 MEASURES = {
     "symbol_share": "n_symbols / greatest(word_chars, 1)",
@@ -60,8 +63,11 @@ def _covered(windows: Column) -> Column:
 
 
 def count_features(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with the text replaced by its counts: words, their characters, symbols, capitals and repeats."""
-    others = [c for c in docs.columns if c != text_col]
+    """``docs`` with the text replaced by its counts: words, their characters, symbols, capitals and repeats.
+
+    Columns of ``docs`` that are named like a count are replaced.
+    """
+    others = [c for c in docs.columns if c not in (text_col, *COUNTS)]
     text = F.coalesce(F.col(text_col), F.lit(""))
     split = docs.select(*others, text.alias("_text"), F.array_remove(F.split(text, SPACE), "").alias("_words"),
                         F.filter(F.split(text, "\n"), lambda x: x.rlike("[^\\x20\\x09-\\x0D]")).alias("_lines"))
@@ -135,6 +141,9 @@ def judge(counted: DataFrame, cutoffs: DataFrame, stratum: str) -> DataFrame:
     """``counted`` with the names of the rules that reject each text in ``rejected_by``."""
     by_stratum = cutoffs.groupBy(F.col("stratum").alias("_stratum")).agg(
         F.map_from_entries(F.collect_list(F.struct("measure", "cutoff"))).alias("_cutoffs"))
+    by_stratum = by_stratum.checkpoint()
+    if by_stratum.count() <= BROADCAST_STRATA:  # else the texts of a large stratum would meet in one task
+        by_stratum = F.broadcast(by_stratum)
     joined = counted.join(by_stratum, F.col(stratum).eqNullSafe(F.col("_stratum")), "left")
     broken = [F.when(_step(share) > F.round(F.col("_cutoffs")[name] * STEPS), F.lit(name))
               for name, share in MEASURES.items()]

@@ -39,7 +39,8 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def context_token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Document and token totals for every context limit that equals some document's encoded length."""
-    return token_counts.context_totals(token_counts.length_histogram(_read(spark, source_dir, "documents")))
+    histogram = token_counts.length_histogram(_read(spark, source_dir, "documents")).checkpoint()  # read twice
+    return token_counts.context_totals(histogram)
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:

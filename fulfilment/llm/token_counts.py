@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fulfilment.llm.batches import in_slices
 from fulfilment.llm.tokens import Encoder, read_tokenizer
 
 #: Lengths are summed within ranges of this many, then across the ranges.
@@ -30,7 +31,7 @@ def token_lengths(docs: DataFrame, tokenizer: str | None = None, text_col: str =
             lengths = [encoder.count(t) if t else 0 for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(lengths, pa.int64())], names=["length"])
 
-    return docs.select(text_col).mapInArrow(encode, T.StructType([T.StructField("length", T.LongType())]))
+    return docs.select(text_col).mapInArrow(in_slices(encode), T.StructType([T.StructField("length", T.LongType())]))
 
 
 def length_histogram(docs: DataFrame, tokenizer: str | None = None, text_col: str = "text") -> DataFrame:

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fulfilment.llm.batches import in_slices
+
 #: The fit reads about this many labelled texts of either kind, chosen by a hash.
 TEXTS_PER_LABEL = 4000
 #: Features the classifier weighs: those that tell the labels apart most clearly.
@@ -160,9 +162,10 @@ def fit(labels: list[int], held: list[list[int]], swapped: list[list[int] | None
 
 
 def score_toxicity(docs: DataFrame, classifier: Classifier, text_col: str = "text", score: str = "score") -> DataFrame:
-    """``docs`` with every whole text's score, from 0 to 1."""
+    """``docs`` with every whole text's score, from 0 to 1. A column named ``score`` in ``docs`` is replaced."""
     import pyarrow as pa
 
+    docs = docs.drop(score)
     schema = T.StructType([*docs.schema.fields, T.StructField(score, T.DoubleType())])
     at, names = docs.columns.index(text_col), [*docs.columns, score]
 
@@ -172,4 +175,4 @@ def score_toxicity(docs: DataFrame, classifier: Classifier, text_col: str = "tex
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([scorer(t) for t in batch.column(at).to_pylist()], pa.float64())], names=names)
 
-    return docs.mapInArrow(read, schema)
+    return docs.mapInArrow(in_slices(read), schema)
