@@ -86,10 +86,10 @@ class WordLikelihoods:
         table = np.array([[counts[lang].get(p, 0) for lang in self.langs] for p in pieces], float).reshape(len(pieces), len(self.langs))
         table += SMOOTHING
         total = table.sum(axis=0) + SMOOTHING
-        self.pieces = {p: i for i, p in enumerate(pieces)}
+        self.pieces = dict.fromkeys((p[:n] for p in pieces for n in range(1, len(p))), -1)  # how pieces begin
+        self.pieces.update((p, i) for i, p in enumerate(pieces))
         self.chance = table / total
         self.unknown = SMOOTHING / total  # of a letter that no piece holds
-        self.longest = max(map(len, pieces), default=1)
         self.row: dict[str, int] = {}
         self.scores = np.zeros((1024, len(self.langs)))
         self.remembered = remembered
@@ -99,25 +99,26 @@ class WordLikelihoods:
         import numpy as np
 
         slices = [(k, s) for k, w in enumerate(words) for s in _slices(w)]
-        ends: dict[int, tuple[list, list, list]] = defaultdict(lambda: ([], [], []))
-        known, longest = self.pieces.get, self.longest
+        # By end, one number for each piece found: the piece, the slice it is in and where it starts there.
+        ends: dict[int, list[int]] = defaultdict(list)
+        known, places = self.pieces.get, SLICE + 1
         for n, (_, s) in enumerate(slices):
-            for j in range(1, len(s) + 1):
-                which, starts, pieces = ends[j]
-                for i in range(max(0, j - longest), j):
+            for i in range(len(s)):
+                for j in range(i + 1, len(s) + 1):
                     piece = known(s[i:j])
-                    if piece is not None:
-                        which.append(n)
-                        starts.append(i)
-                        pieces.append(piece)
+                    if piece is None:
+                        break
+                    if piece >= 0:
+                        ends[j].append((piece * len(slices) + n) * places + i)
         size = max((len(s) for _, s in slices), default=0)
         lengths = np.array([len(s) for _, s in slices], int)
         sums = np.zeros((len(slices), size + 1, len(self.langs)))
         sums[:, 0] = 1
         for j in range(1, size + 1):
             sums[:, j] = sums[:, j - 1] * self.unknown
-            which, starts, pieces = ends[j]
-            if which:
+            if ends[j]:
+                rest, starts = np.divmod(np.array(ends[j]), places)
+                pieces, which = np.divmod(rest, len(slices))
                 np.add.at(sums[:, j], which, sums[which, starts] * self.chance[pieces])
         logs = np.zeros((len(words), len(self.langs)))
         if slices:
@@ -135,7 +136,7 @@ class WordLikelihoods:
         found = [_WORDS.findall(t.lower()) if t else [] for t in texts]
         if len(self.row) > self.remembered:
             self.row.clear()
-        self.learn(list({w for ws in found for w in ws}.difference(self.row)))
+        self.learn(list(set().union(*found).difference(self.row)))
         out = []
         for ws in found:
             if not self.langs or not any(any(map(str.isalpha, w)) for w in ws):
