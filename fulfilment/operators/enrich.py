@@ -97,16 +97,18 @@ def upgrade_events(v1: DataFrame, v2: DataFrame) -> DataFrame:
     return upgrade_v1(v1).unionByName(v2.select(*S.ORDER_EVENT.fieldNames()))
 
 
-def split_outputs(df: DataFrame, high_value: float = C.HIGH_VALUE_THRESHOLD, now: _dt.datetime | None = None
-                  ) -> DataFrame:
+def split_outputs(df: DataFrame, high_value: float = C.HIGH_VALUE_THRESHOLD, now: _dt.datetime | None = None,
+                  undecodable: Column | None = None) -> DataFrame:
     """Enriched and quarantined rows from one pass, told apart by ``output``.
 
     ``output`` is ``enriched_events`` for rows fit for the enriched table and ``quarantine``
     for gated rows missing region or customer (with ``reason``). Enriched rows are guarded
     against NULLs in NOT NULL columns; quarantined rows keep their NULLs and their tier.
+    Rows with an ``undecodable`` reason, which come from topic records, go to ``quarantine`` with it.
     """
-    gated = df.where(C.gate_ok())
-    ok = C.enriched_ok()
+    undecodable = F.lit(None).cast("string") if undecodable is None else undecodable
+    gated = df.where(C.gate_ok() | undecodable.isNotNull())
+    ok = C.enriched_ok() & undecodable.isNull()
     reason = F.concat(F.lit("null:"), F.concat_ws(",", *[F.when(F.col(n).isNull(), F.lit(n))
                                                           for n in S.ENRICHED_REQUIRED]))
     cols = [F.when(ok, F.lit("enriched_events")).otherwise(F.lit("quarantine")).alias("output")]
@@ -124,5 +126,5 @@ def split_outputs(df: DataFrame, high_value: float = C.HIGH_VALUE_THRESHOLD, now
         if not f.nullable:
             c = F.when(ok & c.isNull(), F.raise_error(F.lit(f"NULL in NOT NULL column {f.name}"))).otherwise(c)
         cols.append(c.cast(f.dataType).alias(f.name))
-    cols += [F.col("priority_tier"), F.when(~ok, reason).alias("reason")]
+    cols += [F.col("priority_tier"), F.when(~ok, F.coalesce(undecodable, reason)).alias("reason")]
     return gated.select(*cols)

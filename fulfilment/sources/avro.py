@@ -48,6 +48,7 @@ def _fields(schema_json: str):
 
 
 _NO_DEFAULT = object()
+reader_fields = _fields
 
 
 def _read_long(buf: bytes, pos: int) -> tuple[int, int]:

@@ -31,17 +31,26 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def read_stream_table(spark: SparkSession, source_dir: str, name: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of one landed table: a file stream over the folder, filtered to that table's files.
+    """Streaming read of one landed table, which may be a single file or a folder of part files.
 
-    New files that land under ``<name>.parquet`` (or the single file of that name) are
-    picked up in arrival order. By default a micro-batch takes all files that are there: files
+    New files are picked up in arrival order. By default a micro-batch takes all files that are there: files
     written side by side are in no order of time, and a watermark moved by some of them would
     drop rows of the others as late. Limit the files only where their order is known.
     """
     reader = spark.readStream.schema(DECLARED[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(source_dir)
+    # File streams take folders and patterns, but no single file; so the name is written as a pattern.
+    return reader.parquet(f"{table_path(source_dir, name)[:-1]}[t]")
+
+
+def as_topic_records(messages: DataFrame) -> DataFrame:
+    """Landed topic records under the column names of a topic source, so that one job reads either."""
+    from pyspark.sql import functions as F
+
+    names = {"key": "msg_key", "value": "msg_value", "topic": "topic", "partition": "kafka_partition",
+             "offset": "kafka_offset", "timestamp": "rowtime"}
+    return messages.select(*[F.col(landed).alias(name) for name, landed in names.items()])
 
 
 def read_order_events(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -17,9 +17,11 @@ from fulfilment.functions import columns as C
 from fulfilment.operators import enrich as E
 from fulfilment.operators import lifecycle as L
 from fulfilment.session import new_run_dir
-from fulfilment.sources.tables import read_landed, read_stream_table, read_table
+from fulfilment.sources import sinks
+from fulfilment.sources.tables import as_topic_records, read_landed, read_stream_table, read_table
 from fulfilment.streaming import order_tracker as OT
 from fulfilment.streaming import queries as Q
+from fulfilment.streaming import warehouse as WH
 
 
 def stream_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,6 +98,15 @@ def stream_decode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_landed(spark, f"{run}/events", S.DECODED_EVENT, missing_ok=True).select(*DECODED_COLUMNS)
 
 
+def topic_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw topic records to warehouse tables by a chain of jobs; returns the warehouse's facility metrics."""
+    run = new_run_dir(spark, "topic_to_warehouse")
+    database = sinks.table_name("topic_warehouse", run)
+    records = as_topic_records(read_stream_table(spark, source_dir, "event_messages"))
+    WH.start_flow(spark, records, read_table(spark, source_dir, "schema_registry"), run, database)
+    return WH.read_metrics(spark, database)
+
+
 def stream_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_order_status")
     Q.await_all([OT.start_order_tracker(spark, Q.read_events_stream(spark, source_dir), run)])

@@ -154,6 +154,17 @@ def start_decode(records: DataFrame, registry: DataFrame, out_dir: str, trigger:
     return _trigger(w, trigger).start()
 
 
+def stop_when_caught_up(queries: list[StreamingQuery]) -> None:
+    """Stop running queries without withholding closed windows; name those first that others read from.
+
+    A window is emitted by the micro-batch after the one that moved the watermark past its end. A query
+    that is killed between the two emits it once the next event arrives after its restart.
+    """
+    for q in queries:
+        q.processAllAvailable()
+        q.stop()
+
+
 def await_all(queries: list[StreamingQuery]) -> None:
     for q in queries:
         q.awaitTermination()

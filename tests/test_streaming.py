@@ -260,8 +260,7 @@ def test_pipeline_started_before_any_event_delivers_closed_windows(spark, tmp_pa
                 time.sleep(1)
             raise AssertionError((counts, [(q.exception(), q.lastProgress and q.lastProgress["eventTime"]) for q in queries]))
         finally:
-            for q in queries:
-                q.stop()
+            Q.stop_when_caught_up(queries)
 
     run_until(lambda n: n["enriched_events"] == 0)
     _write_batches(source, batches, S.ORDER_EVENT)
