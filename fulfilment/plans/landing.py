@@ -103,8 +103,10 @@ def land_metrics(spark: SparkSession, enriched: DataFrame, table: str) -> None:
     properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
     since = int(properties.get("closed_until", 0))
     written = enriched.agg(F.unix_millis(F.max("_metadata.file_modification_time"))).first()[0]
+    if written is None or written <= int(properties.get("files_until", -1)):
+        return  # nothing new
     if since:
-        _correct_closed(spark, enriched, table, since, int(properties.get("files_until", 0)))
+        _correct_closed(spark, enriched, table, since, int(properties["files_until"]))
     recent = enriched.where(F.col("rowtime") >= F.timestamp_seconds(F.lit(since))) if since else enriched
     newest = recent.agg(F.unix_micros(F.max("rowtime"))).first()[0]
     if newest is None:
@@ -120,14 +122,14 @@ def land_metrics(spark: SparkSession, enriched: DataFrame, table: str) -> None:
 
 
 def _correct_closed(spark: SparkSession, enriched: DataFrame, table: str, since: int, files_since: int) -> None:
-    """Replace the metrics of windows closed before ``since`` that hold events of files written from ``files_since`` (ms) on."""
+    """Replace the metrics of windows closed before ``since`` that hold events of files written after ``files_since`` (ms)."""
     second = F.unix_seconds("rowtime")
     older = enriched.where(F.col("rowtime") < F.timestamp_seconds(F.lit(since))).withColumn(
         "_start", F.timestamp_seconds(second - F.pmod(second, F.lit(METRICS_WINDOW_SECONDS))))
     names = [r[0].split("=")[1] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()]
     starts = F.array(*[F.lit(int(x)).cast("long") for x in {"0", *names} - {"open"}])
     segment = F.coalesce(F.array_max(F.filter(starts, lambda s: s <= F.unix_seconds("_start"))), F.lit(0).cast("long"))
-    late = older.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(files_since))).select(
+    late = older.where(F.col("_metadata.file_modification_time") > F.timestamp_millis(F.lit(files_since))).select(
         "_start", segment.alias("_segment")).distinct().checkpoint()
     for (name,) in late.select("_segment").distinct().collect():
         windows = late.where(F.col("_segment") == name).select("_start")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from fulfilment.plans import core, landing, lifecycle, quality, reports
+from fulfilment.plans import core, landing, lifecycle, orders, quality, reports
 from fulfilment.streaming import jobs as streaming
 from tests.conftest import check_against_sql
 
@@ -36,6 +36,9 @@ CASES = {
     "cancel_stage_mix": (lifecycle.cancel_stage_mix, lifecycle.CANCEL_STAGE_MIX_SQL),
     "open_backlog_by_window": (lifecycle.open_backlog_by_window, lifecycle.OPEN_BACKLOG_BY_WINDOW_SQL),
     "open_stalls": (lifecycle.open_stalls, lifecycle.OPEN_STALLS_SQL),
+    "delivered_revenue": (orders.delivered_revenue, orders.DELIVERED_REVENUE_SQL),
+    "features_at_creation": (orders.features_at_creation, orders.FEATURES_AT_CREATION_SQL),
+    "customer_history_at_creation": (orders.customer_history_at_creation, orders.CUSTOMER_HISTORY_AT_CREATION_SQL),
     "contract_check": (quality.contract_check, quality.CONTRACT_CHECK_SQL),
     "schema_evolution": (quality.schema_evolution, quality.SCHEMA_EVOLUTION_SQL),
     "facility_metrics_legacy_and_current": (quality.facility_metrics_legacy_and_current,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import functions as F
 
 from fulfilment import schemas as S
@@ -43,8 +45,12 @@ def test_backfill_replaces_only_its_range_and_is_idempotent(spark, odd):
 def test_warehouse_rerun_from_checkpoints_adds_no_rows(spark, sf001):
     run = new_run_dir(spark, "warehouse_test")
     db = "warehouse_rerun_test"
+    written = []
     for _ in range(2):
         landing.land_warehouse(spark, Q.read_events_stream(spark, sf001), db, f"{run}/warehouse")
+        folder = f"{run}/warehouse".removeprefix("file:")
+        written.append({f"{d}/{f}" for d, _, files in os.walk(folder) for f in files if f.endswith(".parquet")})
+    assert written[0] == written[1] != set()  # nothing new, nothing written
     enriched = spark.table(f"{db}.enriched_events").count()
     metrics = spark.table(f"{db}.facility_metrics").drop("segment")
     assert enriched == E.enrich(read_order_events(spark, sf001)).count()
