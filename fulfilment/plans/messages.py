@@ -71,18 +71,18 @@ def decoded_facility_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.facility_metrics(E.enrich(decode_event_messages(spark, source_dir)))
 
 
-def to_records(enriched: DataFrame, schema_id: int = ENRICHED_SCHEMA_ID, partitions: int = TOPIC_PARTITIONS
-               ) -> DataFrame:
-    """Enriched rows as keyed topic records: UTF-8 facility key, framed Avro value, target partition."""
-    rows = enriched.select(
-        *[c for c in enriched.columns if c not in ("processing_time", "rowtime")],
-        F.unix_millis("processing_time").alias("processing_time"),
-    )
-    return rows.select(
-        F.encode(F.col("facility_id"), "UTF-8").alias("key"),
-        avro.avro_binary(S.avro_enriched_event_schema(), schema_id).alias("value"),
-        F.pmod(F.hash(F.col("facility_id")), F.lit(partitions)).cast("int").alias("partition"),
-    )
+def to_records(rows: DataFrame, schema_id: int = ENRICHED_SCHEMA_ID, partitions: int = TOPIC_PARTITIONS,
+               value_schema: str | None = None) -> DataFrame:
+    """Rows as keyed topic records: UTF-8 facility key, framed Avro value, target partition.
+
+    By default the rows are enriched events. Timestamps are written as epoch milliseconds.
+    """
+    times = [F.unix_millis(f.name).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name) for f in rows.schema]
+    records = rows.select(
+        *times, F.encode(F.col("facility_id"), "UTF-8").alias("_key"),
+        F.pmod(F.hash(F.col("facility_id")), F.lit(partitions)).cast("int").alias("partition"))
+    encoded = avro.encode_rows(records, value_schema or S.avro_enriched_event_schema(), schema_id, ("_key", "partition"))
+    return encoded.select(F.col("_key").alias("key"), "value", "partition")
 
 
 def publish_keyed_records(spark: SparkSession, source_dir: str) -> DataFrame:

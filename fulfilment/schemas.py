@@ -205,6 +205,15 @@ def avro_enriched_event_schema(namespace: str = "fulfilment.events") -> str:
     return json.dumps({"type": "record", "name": "EnrichedEvent", "namespace": namespace, "fields": fields})
 
 
+def avro_value_schema(name: str, rows: T.StructType, namespace: str = "fulfilment.events") -> str:
+    """Avro record schema for rows of an output table; ``previous_state`` may be null, timestamps are epoch milliseconds."""
+    kinds = {"string": "string", "int": "int", "bigint": "long", "float": "float", "double": "double", "boolean": "boolean",
+             "timestamp": {"type": "long", "logicalType": "timestamp-millis"}}
+    fields = [{"name": f.name, "type": ["null", "string"] if f.name == "previous_state" else kinds[f.dataType.simpleString()]}
+              for f in rows.fields if f.name != "rowtime"]
+    return json.dumps({"type": "record", "name": name, "namespace": namespace, "fields": fields})
+
+
 DECODED_EVENT = T.StructType(
     list(ORDER_EVENT_RECORD.fields)
     + [
@@ -215,6 +224,10 @@ DECODED_EVENT = T.StructType(
     ]
 )
 
+PUBLISHED_RECORD = T.StructType([
+    T.StructField("topic", T.StringType()), T.StructField("key", T.BinaryType()), T.StructField("value", T.BinaryType()),
+    T.StructField("partition", T.IntegerType())])
+
 LABELLED_EVENT = T.StructType(list(ORDER_EVENT.fields) + [T.StructField("violations", T.StringType(), True)])
 
 STALL_EPISODE = T.StructType(

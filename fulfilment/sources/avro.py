@@ -3,10 +3,8 @@
 Tables are read and written by Spark's Avro file format with an explicit schema, so
 enum symbols and NOT NULL fields are enforced on write and defaults are filled on
 read. Single message values (a 0 magic byte, a 4-byte big-endian schema id, then
-one Avro binary record) are encoded JVM-side by :func:`avro_binary`, built from
-Spark column expressions, and decoded by the small codec below, which runs inside
-``mapInPandas`` on Arrow batches: Spark partitions the records, and each task walks
-only its own batch.
+one Avro binary record) are encoded and decoded in Arrow batches, a whole column at a
+time: the lengths of all fields give every byte its place, and numpy moves them there.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ import json
 import struct
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
@@ -51,135 +50,167 @@ _NO_DEFAULT = object()
 reader_fields = _fields
 
 
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    shift = 0
-    acc = 0
-    for _ in range(10):
-        if pos >= len(buf):
-            raise AvroError("truncated varint")
-        b = buf[pos]
-        pos += 1
-        acc |= (b & 0x7F) << shift
-        if not b & 0x80:
-            if acc >> 64:
-                raise AvroError("integer beyond 64 bits")
-            return (acc >> 1) ^ -(acc & 1), pos
-        shift += 7
-    raise AvroError("varint too long")
-
-
-def _read(t, buf: bytes, pos: int):
-    if isinstance(t, list):
-        idx, pos = _read_long(buf, pos)
-        if not 0 <= idx < len(t):
-            raise AvroError("union index out of range")
-        return _read(t[idx], buf, pos)
-    if isinstance(t, dict):
-        kind = t["type"]
-        if kind == "enum":
-            idx, pos = _read_long(buf, pos)
-            if not 0 <= idx < len(t["symbols"]):
-                raise AvroError("enum index out of range")
-            return t["symbols"][idx], pos
-        return _read(kind, buf, pos)
-    if t == "null":
-        return None, pos
-    if t in ("int", "long"):
-        v, pos = _read_long(buf, pos)
-        if t == "int" and not -(2**31) <= v < 2**31:
-            raise AvroError("int out of range")
-        return v, pos
-    if t in ("string", "bytes"):
-        n, pos = _read_long(buf, pos)
-        if n < 0 or pos + n > len(buf):
-            raise AvroError("truncated string")
-        raw = buf[pos:pos + n]
-        try:
-            return (raw.decode("utf-8") if t == "string" else raw), pos + n
-        except UnicodeDecodeError as e:
-            raise AvroError("invalid utf-8") from e
-    if t == "float":
-        if pos + 4 > len(buf):
-            raise AvroError("truncated float")
-        return struct.unpack_from("<f", buf, pos)[0], pos + 4
-    if t == "double":
-        if pos + 8 > len(buf):
-            raise AvroError("truncated double")
-        return struct.unpack_from("<d", buf, pos)[0], pos + 8
-    if t == "boolean":
-        if pos >= len(buf) or buf[pos] > 1:
-            raise AvroError("bad boolean")
-        return buf[pos] == 1, pos + 1
-    raise AvroError(f"unsupported type {t}")
-
-
-def decode_record(fields, body: bytes) -> dict:
-    """Decode exactly one record; leftover bytes are an error."""
-    out = {}
-    pos = 0
-    for name, t, _ in fields:
-        out[name], pos = _read(t, body, pos)
-    if pos != len(body):
-        raise AvroError("trailing bytes")
-    return out
+Part = tuple[np.ndarray, np.ndarray]  # the bytes of all rows one after another, and how many each row has
 
 
-def _write_long(v: int, out: bytearray) -> None:
-    z = (v << 1) ^ (v >> 63)
-    z &= (1 << 64) - 1
-    while True:
-        b = z & 0x7F
-        z >>= 7
-        if z:
-            out.append(b | 0x80)
-        else:
-            out.append(b)
-            return
+def _varints(values: np.ndarray) -> Part:
+    """Longs as Avro writes them: zigzag, seven bits a byte, the lowest first."""
+    zigzag = ((values << 1) ^ (values >> 63)).view(np.uint64)
+    size = 1 + sum((zigzag >= np.uint64(1 << 7 * k)).astype(np.int64) for k in range(1, 10))
+    places = np.arange(size.max(initial=1))
+    groups = (zigzag[:, None] >> (7 * places).astype(np.uint64)).astype(np.uint8) & 0x7F
+    groups |= ((places < size[:, None] - 1) * 0x80).astype(np.uint8)
+    return groups[places < size[:, None]], size
 
 
-def _write(t, v, out: bytearray) -> None:
-    if isinstance(t, list):
-        for i, branch in enumerate(t):
-            if (v is None) == (branch == "null"):
-                _write_long(i, out)
-                _write(branch, v, out)
-                return
-        raise AvroError("no union branch for value")
-    if isinstance(t, dict):
-        if t["type"] == "enum":
-            _write_long(t["symbols"].index(v), out)
-            return
-        _write(t["type"], v, out)
-        return
-    if t == "null":
-        return
-    if v is None:
-        raise AvroError("NULL in a non-nullable field")
-    if t in ("int", "long"):
-        _write_long(int(v), out)
-    elif t == "string":
-        raw = v.encode("utf-8")
-        _write_long(len(raw), out)
-        out += raw
-    elif t == "float":
-        out += struct.pack("<f", v)
-    elif t == "double":
-        out += struct.pack("<d", v)
-    elif t == "boolean":
-        out.append(1 if v else 0)
-    else:
-        raise AvroError(f"unsupported type {t}")
+def _buffers(column) -> tuple[np.ndarray, np.ndarray]:
+    """Offsets and bytes of a column of strings or binaries."""
+    import pyarrow as pa
 
+    column = column.cast(pa.large_binary())
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
+    return offsets, np.frombuffer(data, np.uint8) if data else np.zeros(0, np.uint8)
 
-def frame(schema_id: int, body: bytes) -> bytes:
-    return bytes([MAGIC]) + struct.pack(">I", schema_id) + body
 
+def _encode(t, column) -> list[Part]:
+    """A column's bytes in one part or two."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
 
-def encode_record(fields, row: dict) -> bytes:
-    out = bytearray()
-    for name, t, _ in fields:
-        _write(t, row[name], out)
-    return bytes(out)
+    if isinstance(t, list):
+        null_at, missing = t.index("null"), np.asarray(column.is_null())
+        out = [_varints(np.where(missing, null_at, 1 - null_at))]
+        for data, size in _encode(t[1 - null_at], column.drop_null()):
+            sizes = np.zeros(len(column), np.int64)
+            sizes[~missing] = size
+            out.append((data, sizes))
+        return out
+    if column.null_count:
+        raise AvroError("NULL in a non-nullable field")
+    if isinstance(t, dict):
+        if t["type"] != "enum":
+            return _encode(t["type"], column)
+        column, t = pc.index_in(column, pa.array(t["symbols"])), "int"
+        if column.null_count:
+            raise AvroError("value outside the enum")
+    if t in ("int", "long"):
+        return [_varints(column.cast(pa.int64()).to_numpy(zero_copy_only=False))]
+    if t in ("string", "bytes"):
+        offsets, data = _buffers(column)
+        return [_varints(np.diff(offsets)), (data[offsets[0]:offsets[-1]], np.diff(offsets))]
+    kind = {"float": "<f4", "double": "<f8", "boolean": "u1"}.get(t)
+    if kind is None:
+        raise AvroError(f"unsupported type {t}")
+    values = column.to_numpy(zero_copy_only=False).astype(kind)
+    return [(values.view(np.uint8), np.full(len(values), values.itemsize))]
+
+
+def _places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The positions of each row's ``sizes`` bytes from its start on."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def encode_frames(columns: list, fields, schema_id: int):
+    """Framed values of a batch, whose columns are those of ``fields``."""
+    import pyarrow as pa
+
+    rows = len(columns[0])
+    header = np.frombuffer(bytes([MAGIC]) + struct.pack(">I", schema_id), np.uint8)
+    parts = [(np.tile(header, rows), np.full(rows, HEADER_BYTES))]
+    for (_, t, _), column in zip(fields, columns):
+        parts += _encode(t, column)
+    offsets = np.concatenate([[0], np.cumsum(sum(size for _, size in parts))])
+    out, at = np.zeros(offsets[-1], np.uint8), offsets[:-1].copy()
+    for data, size in parts:
+        out[_places(at, size)] = data
+        at += size
+    return pa.Array.from_buffers(pa.large_binary(), rows, [None, pa.py_buffer(offsets), pa.py_buffer(out)]).cast(pa.binary())
+
+
+class _Reader:
+    """Reads the same field of many values at once; a value that breaks the format gets an ``error`` and is left alone."""
+
+    def __init__(self, data: np.ndarray, at: np.ndarray, end: np.ndarray):
+        self.data, self.at, self.end = data, at.copy(), end
+        self.good, self.error = np.ones(len(at), bool), np.full(len(at), None, object)
+
+    def fail(self, rows: np.ndarray, why: str) -> None:
+        self.error[rows & self.good] = f"malformed: {why}"
+        self.good &= ~rows
+
+    def take(self, rows: np.ndarray, size: int, kind: str) -> np.ndarray:
+        """The next ``size`` bytes of these rows as one number each."""
+        self.fail(rows & (self.at + size > self.end), f"truncated {size}-byte value")
+        rows = rows & self.good
+        places = np.where(rows, self.at, 0)[:, None] + np.arange(size)
+        self.at += size * rows
+        return np.ascontiguousarray(self.data[places]).view(kind)[:, 0]
+
+    def long(self, rows: np.ndarray) -> np.ndarray:
+        value, more = np.zeros(len(rows), np.uint64), rows & self.good
+        for k in range(10):
+            self.fail(more & (self.at >= self.end), "truncated varint")
+            more &= self.good
+            if not more.any():
+                break
+            byte = np.where(more, self.data[np.where(more, self.at, 0)], 0)
+            if k == 9:
+                self.fail(byte > 1, "integer beyond 64 bits")
+            value |= (byte & 0x7F).astype(np.uint64) << np.uint64(7 * k)
+            self.at += more
+            more &= byte > 0x7F
+        return (value >> np.uint64(1)).view(np.int64) ^ -(value & np.uint64(1)).astype(np.int64)
+
+    def read(self, t, rows: np.ndarray) -> pd.Series:
+        """The field's values; those of other or broken rows are missing."""
+        if isinstance(t, list):
+            branch = self.long(rows)
+            self.fail(rows & ((branch < 0) | (branch >= len(t))), "union index out of range")
+            return self.read(t[1 - t.index("null")], rows & self.good & (branch != t.index("null")))
+        if isinstance(t, dict):
+            if t["type"] != "enum":
+                return self.read(t["type"], rows)
+            index, symbols = self.long(rows), np.array(t["symbols"], object)
+            self.fail(rows & ((index < 0) | (index >= len(symbols))), "enum index out of range")
+            values = symbols[np.where(rows & self.good, index, 0)]
+        elif t in ("int", "long"):
+            values = self.long(rows)
+            if t == "int":
+                self.fail(rows & (values != values.astype(np.int32)), "int out of range")
+        elif t in ("string", "bytes"):
+            values = self.text(rows, t == "string")
+        elif t in ("float", "double"):
+            values = self.take(rows, 4 if t == "float" else 8, "<f4" if t == "float" else "<f8")
+        elif t == "boolean":
+            values = self.take(rows, 1, "u1")
+            self.fail(rows & (values > 1), "bad boolean")
+            values = values == 1
+        else:
+            raise AvroError(f"unsupported type {t}")
+        column = pd.Series(values)
+        if values.dtype != object:  # else missing values would turn numbers into floats
+            column = column.convert_dtypes(convert_integer=False, convert_floating=False) if values.dtype.kind == "f" else column.astype(
+                {"i": "Int64", "b": "boolean"}[values.dtype.kind])
+        return column.where(rows & self.good, None if values.dtype == object else pd.NA if values.dtype.kind != "f" else np.nan)
+
+    def text(self, rows: np.ndarray, decode: bool) -> np.ndarray:
+        import pyarrow as pa
+
+        size = self.long(rows)
+        self.fail(rows & ((size < 0) | (size > self.end - self.at)), "truncated string")
+        size = np.where(rows & self.good, size, 0)
+        offsets, data = np.concatenate([[0], np.cumsum(size)]), self.data[_places(self.at, size)]
+        self.at += size
+        column = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        if not decode:
+            return column.to_numpy(zero_copy_only=False)
+        try:
+            return column.cast(pa.large_string()).to_numpy(zero_copy_only=False)
+        except pa.ArrowInvalid:  # some text is no UTF-8
+            texts = [value.decode("utf-8", "replace") for value in column.to_pylist()]
+            self.fail(np.array([text.encode() != value for text, value in zip(texts, column.to_pylist())]), "invalid utf-8")
+            return np.array(texts, object)
 
 
 def decode_frames(values: pd.Series, writers: dict, reader_fields) -> pd.DataFrame:
@@ -189,40 +220,30 @@ def decode_frames(values: pd.Series, writers: dict, reader_fields) -> pd.DataFra
     the writer take the reader's default. Returns the reader columns, ``schema_version``
     and ``reason`` (NULL when the value decoded).
     """
-    names = [n for n, _, _ in reader_fields]
-    defaults = {n: d for n, _, d in reader_fields}
-    cols = {n: [] for n in names}
-    versions, reasons = [], []
-    for raw in values:
-        rec, version, reason = None, None, None
-        if raw is None or len(raw) < HEADER_BYTES:
-            reason = "short_frame"
-        elif raw[0] != MAGIC:
-            reason = "bad_magic"
-        else:
-            sid = struct.unpack_from(">I", raw, 1)[0]
-            if sid not in writers:
-                reason = "unknown_schema_id"
-            else:
-                version, wf = writers[sid]
-                try:
-                    rec = decode_record(wf, bytes(raw[HEADER_BYTES:]))
-                except AvroError as e:
-                    reason = f"malformed: {e}"
-                    version = None
-        for n in names:
-            if rec is None:
-                cols[n].append(None)
-            elif n in rec:
-                cols[n].append(rec[n])
-            else:
-                d = defaults[n]
-                cols[n].append(None if d is _NO_DEFAULT else d)
-        versions.append(version)
-        reasons.append(reason)
-    out = pd.DataFrame(cols)
-    out["schema_version"] = pd.array(versions, dtype="Int32")
-    out["reason"] = reasons
+    import pyarrow as pa
+
+    offsets, data = _buffers(pa.array(values, pa.binary()).fill_null(b""))
+    start, end, data = offsets[:-1], offsets[1:], np.append(data, np.zeros(8, np.uint8))  # reads may go beyond the last value
+    reason = np.full(len(values), None, object)
+    frame = data[start[:, None] + np.arange(HEADER_BYTES)]
+    ids = np.ascontiguousarray(frame[:, 1:]).view(">u4")[:, 0].astype(np.int64)
+    reason[~np.isin(ids, list(writers))] = "unknown_schema_id"
+    reason[frame[:, 0] != MAGIC] = "bad_magic"
+    reason[end - start < HEADER_BYTES] = "short_frame"
+    decoded = []
+    for schema_id, (version, fields) in writers.items():
+        rows = np.flatnonzero((ids == schema_id) & pd.isna(reason))
+        reader = _Reader(data, start[rows] + HEADER_BYTES, end[rows])
+        columns = {name: reader.read(t, reader.good.copy()) for name, t, _ in fields}
+        reader.fail(reader.at != reader.end, "trailing bytes")
+        reason[rows] = reader.error
+        good = reader.good
+        out = {name: columns[name][good] if name in columns else pd.Series(
+            None if default is _NO_DEFAULT else default, index=np.flatnonzero(good), dtype=object) for name, _, default in reader_fields}
+        decoded.append(pd.DataFrame(out | {"schema_version": version}).set_index(rows[good]))
+    out = pd.concat([x for x in decoded if len(x)] or decoded).reindex(range(len(values)))
+    out["schema_version"] = out["schema_version"].astype("Int32")
+    out["reason"] = reason
     return out
 
 
@@ -266,70 +287,21 @@ def decode_messages(records: DataFrame, writers: dict, reader_schema_json: str,
     return framed.mapInPandas(run, out_schema.replace(":", " ")).withColumn("rowtime", F.timestamp_micros("rowtime"))
 
 
-# JVM-side encoding: the Avro binary of a flat record built from Spark column expressions,
-# so framing runs in whole-stage code rather than in Python workers.
-
-def _byte(x) -> "Column":
-    from pyspark.sql import functions as F
-
-    return F.unhex(F.lpad(F.hex(x.bitwiseAND(F.lit(0xFF))), 2, "0"))
-
-
-def _varint(z) -> "Column":
-    """Unsigned base-128 varint of a long (already zigzagged), least significant group first."""
+def encode_rows(df: DataFrame, schema_json: str, schema_id: int, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The columns ``keep`` and each row's framed ``value``, which holds the fields of the schema in their order."""
+    import pyarrow as pa
     from pyspark.sql import functions as F
+    from pyspark.sql import types as T
 
-    parts = []
-    for i in range(10):
-        group = F.shiftrightunsigned(z, 7 * i).bitwiseAND(F.lit(0x7F))
-        more = F.shiftrightunsigned(z, 7 * (i + 1)) != F.lit(0)
-        b = _byte(F.when(more, group.bitwiseOR(F.lit(0x80))).otherwise(group))
-        parts.append(b if i == 0 else F.when(F.shiftrightunsigned(z, 7 * i) != F.lit(0), b)
-                     .otherwise(F.lit(bytearray())))
-    return F.concat(*parts)
-
-
-def _zigzag(v) -> "Column":
-    from pyspark.sql import functions as F
+    fields = _fields(schema_json)
+    schema = T.StructType([*(df.schema[name] for name in keep), T.StructField("value", T.BinaryType())])
 
-    v = v.cast("long")
-    return F.shiftleft(v, 1).bitwiseXOR(F.shiftright(v, 63))
+    def encode(batches):
+        for batch in batches:
+            if batch.num_rows:
+                columns = batch.columns
+                yield pa.RecordBatch.from_arrays([*columns[:len(keep)], encode_frames(columns[len(keep):], fields, schema_id)],
+                                                 names=[f.name for f in schema])
 
-
-def _encode_column(t, c) -> "Column":
-    from pyspark.sql import functions as F
-
-    if isinstance(t, list):
-        null_at = t.index("null")
-        other = [b for b in t if b != "null"][0]
-        return F.when(c.isNull(), _varint(_zigzag(F.lit(null_at)))).otherwise(
-            F.concat(_varint(_zigzag(F.lit(1 - null_at))), _encode_column(other, c)))
-    if isinstance(t, dict):
-        if t["type"] == "enum":
-            idx = None
-            for i, sym in enumerate(t["symbols"]):
-                idx = (F.when(c == F.lit(sym), F.lit(i)) if idx is None else idx.when(c == F.lit(sym), F.lit(i)))
-            return _varint(_zigzag(idx.otherwise(F.raise_error(F.lit("value outside the enum")))))
-        return _encode_column(t["type"], c)
-    if t in ("int", "long"):
-        return _varint(_zigzag(c))
-    if t == "string":
-        raw = F.encode(c, "UTF-8")
-        return F.concat(_varint(_zigzag(F.octet_length(raw))), raw)
-    if t == "boolean":
-        return _byte(F.when(c, F.lit(1)).otherwise(F.lit(0)))
-    if t == "float":
-        bits = F.call_function("java_method", F.lit("java.lang.Float"), F.lit("floatToIntBits"), c.cast("float"))
-        return F.concat(*[_byte(F.shiftright(bits, 8 * i)) for i in range(4)])
-    raise AvroError(f"unsupported type {t}")
-
-
-def avro_binary(schema_json: str, schema_id: int | None = None) -> "Column":
-    """Column holding each row's Avro binary encoding under ``schema_json`` (fields by name),
-    prefixed with the registry frame when ``schema_id`` is given."""
-    from pyspark.sql import functions as F
-
-    parts = [_encode_column(t, F.col(name)) for name, t, _ in _fields(schema_json)]
-    if schema_id is not None:
-        parts = [F.lit(bytearray(bytes([MAGIC]) + struct.pack(">I", schema_id)))] + parts
-    return F.concat(*parts)
+    _ship_by_value()
+    return df.select(*keep, *[F.col(name).alias(f"_{i}") for i, (name, _, _) in enumerate(fields)]).mapInArrow(encode, schema)

@@ -16,6 +16,7 @@ from fulfilment import schemas as S
 from fulfilment.functions import columns as C
 from fulfilment.operators import enrich as E
 from fulfilment.operators import lifecycle as L
+from fulfilment.operators import windows as W
 from fulfilment.session import new_run_dir
 from fulfilment.sources import sinks
 from fulfilment.sources.tables import as_topic_records, read_landed, read_stream_table, read_table
@@ -98,6 +99,21 @@ def stream_decode_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_landed(spark, f"{run}/events", S.DECODED_EVENT, missing_ok=True).select(*DECODED_COLUMNS)
 
 
+def publish_outputs(spark: SparkSession, events: DataFrame, out_dir: str, trigger: str | None = "availableNow", **options):
+    """Start or resume publishing enriched events, closed metrics and closed features, each to its own topic."""
+    enriched = E.enrich(events)
+    outputs = {"enriched-events": enriched, "facility-metrics": W.facility_metrics(enriched), "ml-features": W.ml_features(enriched)}
+    return [Q.start_publishing(rows, topic, out_dir, trigger=trigger, **options) for topic, rows in outputs.items()]
+
+
+def stream_publish_outputs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All records published from the order events, as keyed topic records."""
+    run = new_run_dir(spark, "stream_publish_outputs")
+    Q.await_all(publish_outputs(spark, Q.read_events_stream(spark, source_dir), run))
+    topics = [read_landed(spark, f"{run}/topics/{topic}", S.PUBLISHED_RECORD, missing_ok=True) for topic in Q.TOPICS]
+    return topics[0].unionByName(topics[1]).unionByName(topics[2])
+
+
 def topic_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw topic records to warehouse tables by a chain of jobs; returns the warehouse's facility metrics."""
     run = new_run_dir(spark, "topic_to_warehouse")
@@ -212,8 +228,6 @@ def read_feature_snapshot(spark: SparkSession, store: str, missing_ok: bool = Fa
 
 def stream_latest_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """The serving snapshot kept by a stream: newest closed rolling-feature row per facility group."""
-    from fulfilment.operators import windows as W
-
     run = new_run_dir(spark, "stream_latest_features")
     features = W.ml_features(E.enrich(Q.read_events_stream(spark, source_dir)))
     Q.await_all([start_feature_snapshot(features, run)])

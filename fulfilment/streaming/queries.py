@@ -83,6 +83,31 @@ def start_ml_features(enriched: DataFrame, out_dir: str, trigger: str | None = "
     return write_files(feats, f"{out_dir}/ml_features", f"{out_dir}/_checkpoints/ml_features", trigger)
 
 
+#: The topics that outputs are published to: the rows' schema, the id of their value schema, and the number of partitions.
+#: Pass the ids that your registry assigned.
+TOPICS = {"enriched-events": (S.ENRICHED_EVENT, 200001, 6), "facility-metrics": (S.FACILITY_METRICS, 200002, 3),
+          "ml-features": (S.ML_FEATURES, 200003, 3)}
+
+
+def start_publishing(rows: DataFrame, topic: str, out_dir: str, schema_id: int | None = None, trigger: str | None = "availableNow",
+                     brokers: str | None = None) -> StreamingQuery:
+    """Publish a stream of output rows to its topic as keyed records with framed Avro values.
+
+    With ``brokers`` the records go to that Kafka cluster, which may see those of one micro-batch again after a
+    failure; without, they are appended under ``out_dir/topics``, exactly once. Every topic has its own checkpoint.
+    """
+    from fulfilment.plans.messages import to_records
+
+    schema, default_id, partitions = TOPICS[topic]
+    records = to_records(E.conform(rows, schema), schema_id or default_id, partitions, S.avro_value_schema(
+        topic.title().replace("-", ""), schema)).withColumn("topic", F.lit(topic))
+    checkpoint = f"{out_dir}/_checkpoints/publish-{topic}"
+    if brokers is None:
+        return write_files(records, f"{out_dir}/topics/{topic}", checkpoint, trigger)
+    return _trigger(records.writeStream.format("kafka").option("kafka.bootstrap.servers", brokers).option(
+        "checkpointLocation", checkpoint), trigger).start()
+
+
 def start_contract_split(events: DataFrame, out_dir: str, trigger: str | None = "availableNow"
                          ) -> list[StreamingQuery]:
     """Each arriving row labelled with its contract violations, landed under ``out_dir/checked``
