@@ -71,18 +71,27 @@ def stall_episodes(events: DataFrame, gap_ms: int = EPISODE_GAP_MS, threshold_mi
 
     Spark's session window merges sessions that touch, so the gap is one microsecond
     short of ``gap_ms``: events exactly ``gap_ms`` apart then fall in separate episodes.
-    Session merging is done partially in each task before the shuffle.
+    In batch, episodes are first built within each hour and joined where they touch, so no
+    task holds all stall events of an order.
     """
     stalls = events.where(C.is_stalled())
     if "t" not in stalls.columns:
         stalls = stalls.withColumn("t", C.event_time())
     gap = f"{gap_ms * 1000 - 1} microseconds"
-    ep = stalls.groupBy("order_id", F.session_window("t", gap).alias("s")).agg(
+    hour = [] if events.isStreaming else [F.floor(F.col("event_timestamp") / 3_600_000).alias("hour")]
+    ep = stalls.groupBy("order_id", *hour, F.session_window("t", gap).alias("s")).agg(
         F.min_by("facility_id", "seq").alias("facility_id"),
         F.min("event_timestamp").alias("stuck_since_ms"),
         F.max("event_timestamp").alias("last_stall_ms"),
         F.count(F.lit(1)).alias("stall_events"),
     )
+    if hour:
+        parts = Window.partitionBy("order_id").orderBy("stuck_since_ms")
+        apart = F.col("stuck_since_ms") - F.lag("last_stall_ms").over(parts) >= gap_ms
+        ep = ep.withColumn("starts", F.coalesce(apart, F.lit(True)).cast("int")).withColumn(
+            "episode", F.sum("starts").over(parts)).groupBy("order_id", "episode").agg(
+            F.min_by("facility_id", "stuck_since_ms").alias("facility_id"), F.min("stuck_since_ms").alias("stuck_since_ms"),
+            F.max("last_stall_ms").alias("last_stall_ms"), F.sum("stall_events").alias("stall_events"))
     minutes = (F.col("last_stall_ms") - F.col("stuck_since_ms")) / F.lit(60_000.0)
     return ep.select("order_id", "facility_id", "stuck_since_ms", "last_stall_ms", "stall_events",
                      minutes.alias("minutes_stuck"), (minutes >= F.lit(threshold_minutes)).alias("breached"))

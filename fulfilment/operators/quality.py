@@ -77,6 +77,9 @@ def facility_attribute_mismatch(df: DataFrame, facilities: DataFrame) -> DataFra
     return out.where(~F.col("known") | (F.col("type_mismatches") > 0) | (F.col("region_mismatches") > 0))
 
 
+DAY_US = 86_400_000_000
+
+
 def late_data_report(enriched: DataFrame, delay_ms: int = 30_000, size_ms: int = 300_000,
                      bucket_ms: int = 1_000) -> DataFrame:
     """Events a ``delay_ms`` event-time watermark would drop when events are read in arrival order.
@@ -85,19 +88,21 @@ def late_data_report(enriched: DataFrame, delay_ms: int = 30_000, size_ms: int =
     earlier, minus the delay; the event is late if its event-time window ends at or
     before W. Events that arrive at the same instant share W, so the running maximum runs
     over distinct arrival instants (a partial aggregate first, however many rows share an
-    instant), split in two so no task sees every instant: a prefix maximum over
-    ``bucket_ms`` arrival buckets, and a running maximum inside each bucket, which holds
-    at most ``bucket_ms`` distinct millisecond instants. Each event then looks up W by its
+    instant), split in three so no task sees every instant: a prefix maximum over
+    days, one over each day's ``bucket_ms`` arrival buckets, and a running maximum inside
+    each bucket, which holds at most ``bucket_ms`` distinct millisecond instants. Each event then looks up W by its
     arrival instant.
     """
     ev = enriched.select("facility_id", "event_timestamp", F.unix_micros("rowtime").alias("arr_us"))
     instants = ev.groupBy("arr_us").agg(F.max("event_timestamp").alias("t_max")).withColumn(
         "bucket", C.window_floor("arr_us", bucket_ms * 1000))
     per_bucket = instants.groupBy("bucket").agg(F.max("t_max").alias("bucket_max"))
-    prefix = per_bucket.withColumn(
-        "before_max",
-        F.max("bucket_max").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("bucket", "before_max")
+    per_bucket = per_bucket.withColumn("day", F.floor(F.col("bucket") / DAY_US))
+    days = per_bucket.groupBy("day").agg(F.max("bucket_max").alias("day_max")).select(
+        "day", F.max("day_max").over(Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)).alias("days_max"))
+    earlier = Window.partitionBy("day").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_bucket.withColumn("same_day_max", F.max("bucket_max").over(earlier)).join(days, "day").select(
+        "bucket", F.greatest("days_max", "same_day_max").alias("before_max"))
     inner = Window.partitionBy("bucket").orderBy("arr_us").rowsBetween(Window.unboundedPreceding, -1)
     marks = instants.withColumn("inner_max", F.max("t_max").over(inner)).join(prefix, "bucket", "left").select(
         "arr_us", (F.greatest(F.col("before_max"), F.col("inner_max")) - F.lit(delay_ms)).alias("wm"))

@@ -8,7 +8,7 @@ the already-aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fulfilment.functions import columns as C
@@ -59,27 +59,52 @@ def average_order_value(enriched: DataFrame) -> DataFrame:
     )
 
 
+#: Lags are first counted by ranges of this size, in milliseconds.
+LAG_RANGE_MS = 60_000
+
+
+def percentile_by_rank(counts: DataFrame, key: str, value: str, share: float, width: int) -> DataFrame:
+    """The exact percentile of ``value`` per ``key`` (linear interpolation) as ``percentile``.
+
+    ``counts`` has one row per key and value with its number ``n``. Values are counted by ranges of ``width``
+    first; only the ranges that hold the wanted ranks are looked into, so no task holds all values of a key.
+    """
+    counts = counts.select(key, value, "n", F.floor(F.col(value) / width).alias("range"))
+    before = Window.partitionBy(key).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = counts.groupBy(key, "range").agg(F.sum("n").alias("in_range")).select(
+        key, "range", "in_range", F.coalesce(F.sum("in_range").over(before), F.lit(0)).alias("before"),
+        (share * (F.sum("in_range").over(Window.partitionBy(key)) - 1)).alias("rank"))
+    wanted = ranges.where((F.col("before") <= F.ceil("rank")) & (F.col("before") + F.col("in_range") > F.floor("rank")))
+    so_far = Window.partitionBy(key, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    placed = counts.join(wanted, [key, "range"]).withColumn("end", F.col("before") + F.sum("n").over(so_far))
+
+    def at(rank: Column) -> Column:
+        return F.min(F.when(F.col("end") > rank, F.col(value)))
+
+    return placed.groupBy(key).agg(at(F.floor("rank")).alias("low"), at(F.ceil("rank")).alias("high"), F.first("rank").alias("rank")).select(
+        key, (F.col("low") + (F.col("high") - F.col("low")) * (F.col("rank") - F.floor("rank"))).alias("percentile"))
+
+
+def _lag_summary(enriched: DataFrame, observed: str, *more: Column) -> DataFrame:
+    """Events, mean, 95th percentile and maximum of the lag per facility, all from the number of events per lag."""
+    counts = enriched.groupBy("facility_id", C.arrival_lag_ms(observed).alias("lag_ms")).agg(F.count("*").alias("n"))
+    summed = counts.groupBy("facility_id").agg(
+        F.sum("n").alias("events"), (F.sum(F.col("lag_ms") * F.col("n")) / F.sum("n")).alias("mean_ms"), F.max("lag_ms").alias("max_ms"), *more)
+    p95 = percentile_by_rank(counts, "facility_id", "lag_ms", 0.95, LAG_RANGE_MS).withColumnRenamed("percentile", "p95_ms")
+    return summed.join(p95, "facility_id").select("facility_id", "events", "mean_ms", "p95_ms", *summed.columns[3:])
+
+
 def latency_summary(enriched: DataFrame, observed: str = "processing_time") -> DataFrame:
     """Mean, exact 95th percentile (linear interpolation) and maximum of ``observed`` minus event time, per facility."""
-    lag = C.arrival_lag_ms(observed)
-    return enriched.withColumn("lag_ms", lag).groupBy("facility_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.avg("lag_ms").alias("mean_ms"),
-        F.percentile(F.col("lag_ms"), F.lit(0.95)).alias("p95_ms"),
-        F.max("lag_ms").alias("max_ms"),
-    )
+    return _lag_summary(enriched, observed)
 
 
 def arrival_lag_by_facility(enriched: DataFrame, late_ms: int = 30_000) -> DataFrame:
     """Arrival lag per facility, with counts of late (over ``late_ms``) and early (negative) arrivals."""
-    return enriched.withColumn("lag_ms", C.arrival_lag_ms("rowtime")).groupBy("facility_id").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.avg("lag_ms").alias("mean_ms"),
-        F.percentile(F.col("lag_ms"), F.lit(0.95)).alias("p95_ms"),
-        F.max("lag_ms").alias("max_ms"),
-        F.count_if(F.col("lag_ms") > F.lit(late_ms)).alias("late_events"),
-        F.count_if(F.col("lag_ms") < F.lit(0)).alias("early_events"),
-    )
+    def events(condition: Column, name: str) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0)).alias(name)
+
+    return _lag_summary(enriched, "rowtime", events(F.col("lag_ms") > late_ms, "late_events"), events(F.col("lag_ms") < 0, "early_events"))
 
 
 def region_rollup(enriched: DataFrame, size: str = "5 minutes") -> DataFrame:
