@@ -1,10 +1,8 @@
-"""A status table keyed by order id, kept as an append-only log of per-batch versions.
+"""A table of every order's status, fed with batches of events.
 
-Each merge appends the new status rows of the orders it touched under its own
-batch number (replacing that batch's partition, so replaying a batch is a no-op),
-and the table is the latest version of every order. A merge costs what the
-batch touches, not the size of the table, and reading the table is one partial
-``max_by`` aggregate. ``compact`` folds the log into a single version.
+The table keeps the events, one partition for each batch, and derives the status when it is read: an order's status
+depends on the set of its events alone. So a merge only appends, whatever the size of the table; merging a batch again
+replaces its partition by the same rows; batches may come in any order, and copies of an event count once.
 """
 
 from __future__ import annotations
@@ -14,67 +12,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fulfilment import schemas as S
-from fulfilment.functions import columns as C
 from fulfilment.operators import lifecycle as L
 from fulfilment.sources.tables import read_landed
 
-STATUS_COLUMNS = ["order_id", "facility_id", "latest_state", "first_event_ms", "last_event_ms", "events", "is_open"]
 
-
-def _write_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
-
-
-def latest_versions(log: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """The newest row per key of a versioned log (``batch_id`` is the version)."""
-    rest = [c for c in columns if c != key]
-    latest = log.groupBy(key).agg(F.max_by(F.struct(*rest), F.col("batch_id")).alias("r"))
-    return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in rest])
-
-
-def merge_order_events(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge one batch of raw order events into the status table under ``store``.
-
-    New distinct lifecycle events are appended to the event log (events already
-    stored by other batches are skipped), then the status of every order the batch
-    touched is recomputed from its stored events and appended as a new version.
-    Out-of-order arrival is fine: status depends only on the set of an order's events.
-    """
-    events_path, status_path = f"{store}/events", f"{store}/status"
-    incoming = L.lifecycle_events(batch).drop("seq")
-    stored_schema = S.with_field(incoming.schema, "batch_id", T.IntegerType())
-    # Only the stored events of orders in this batch can repeat one of its events; the semi-join
-    # on the (small) set of batch orders trims the log before the anti-join shuffles it.
-    batch_orders = incoming.select("order_id").distinct()
-    seen = read_landed(spark, events_path, stored_schema, missing_ok=True).where(F.col("batch_id") != F.lit(batch_id)).select(
-        "order_id", F.struct(*S.V2_FIELDS).alias("seen")).join(batch_orders, "order_id", "left_semi")
-    same = [F.col("order_id") == F.col("seen.order_id"), F.struct(*S.V2_FIELDS).eqNullSafe(F.col("seen"))]
-    incoming = incoming.join(seen.select("seen"), same, "left_anti").checkpoint()
-    _write_partition(incoming, events_path, batch_id)
-    touched = incoming.select("order_id").distinct()
-    stored = read_landed(spark, events_path, stored_schema).drop("batch_id").join(touched, "order_id", "left_semi")
-    status = L.order_status(stored.withColumn("seq", C.lifecycle_sequence()))
-    _write_partition(status.select(*STATUS_COLUMNS), status_path, batch_id)
+def merge_order_events(store: str, batch: DataFrame, batch_id: int) -> None:
+    """Merge one batch of raw order events into the table under ``store``."""
+    events = L.lifecycle_events(batch).select(*S.ORDER_EVENT.fieldNames(), F.lit(batch_id).alias("batch_id"))
+    events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{store}/events")
 
 
 def read_status(spark: SparkSession, store: str, missing_ok: bool = False) -> DataFrame:
-    log = read_landed(spark, f"{store}/status", S.with_field(S.ORDER_STATUS, "batch_id", T.IntegerType()), missing_ok)
-    return latest_versions(log, "order_id", STATUS_COLUMNS)
-
-
-def compact(spark: SparkSession, store: str, target: str) -> None:
-    """Fold the store's logs into one version under a new store ``target``.
-
-    The event log keeps each distinct event once and the status log the latest row per
-    order, both as batch 0; later merges into ``target`` continue from there. The old
-    store is left as it is, so readers can switch over when the new one is complete.
-    """
-    events = read_landed(spark, f"{store}/events", S.with_field(_event_log_schema(spark), "batch_id",
-                                                                  T.IntegerType()))
-    _write_partition(events.drop("batch_id").dropDuplicates(list(S.V2_FIELDS)), f"{target}/events", 0)
-    _write_partition(read_status(spark, store), f"{target}/status", 0)
-
-
-def _event_log_schema(spark: SparkSession):
-    return L.lifecycle_events(spark.createDataFrame([], S.ORDER_EVENT)).drop("seq").schema
+    """The status of every order: one partial aggregate over the stored events."""
+    stored = read_landed(spark, f"{store}/events", S.with_field(S.ORDER_EVENT, "batch_id", T.IntegerType()), missing_ok)
+    return L.order_status(L.lifecycle_events(stored.drop("batch_id")))

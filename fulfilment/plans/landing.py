@@ -221,5 +221,5 @@ REPLAY_BACKFILL_SQL = FACILITY_METRICS_SQL.replace(
 def merge_status_batches(spark: SparkSession, store: str, batches: list[DataFrame]) -> DataFrame:
     """Merge event batches, in order, into the status table under ``store`` and return the table."""
     for i, b in enumerate(batches):
-        ST.merge_order_events(spark, store, b, i)
+        ST.merge_order_events(store, b, i)
     return ST.read_status(spark, store)

@@ -125,7 +125,7 @@ def topic_to_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_order_status(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_order_status")
-    Q.await_all([OT.start_order_tracker(spark, Q.read_events_stream(spark, source_dir), run)])
+    Q.await_all([OT.start_order_tracker(Q.read_events_stream(spark, source_dir), run)])
     return OT.read_tracked_status(spark, run, missing_ok=True)
 
 

@@ -16,7 +16,7 @@ from fulfilment.operators import windows as W
 from fulfilment.plans import messages as M
 from fulfilment.sources.tables import read_stream_folder, read_table
 from fulfilment.streaming import queries as Q
-from tests.helpers import at, event
+from tests.helpers import at, event, frame
 
 
 def _write_batches(folder: str, batches: list[list[dict]], schema) -> None:
@@ -144,7 +144,7 @@ def test_order_tracker_counts_late_copies_once_and_keeps_orders_closed(spark, tm
     late = event("A", "FAC-001", "ORDER_CREATED", "FACILITY_ASSIGNED", 10.0, at(2), rowtime=at(300))
     folder, store = str(tmp_path / "in"), str(tmp_path / "store")
     _write_batches(folder, [[first], [end], [dict(first, rowtime=at(200))], [late]], S.ORDER_EVENT)
-    Q.await_all([OT.start_order_tracker(spark, read_stream_folder(spark, folder, S.ORDER_EVENT, 1), store)])
+    Q.await_all([OT.start_order_tracker(read_stream_folder(spark, folder, S.ORDER_EVENT, 1), store)])
     assert [(r.events, r.is_open, r.timed_out) for r in OT.read_tracked_status(spark, store).collect()] == [(3, False, False)]
 
 
@@ -202,13 +202,13 @@ def test_order_tracker_resumes_to_the_full_status(spark, sf001, tmp_path):
     batches = _split_by_rowtime(spark, sf001, "order_events", 3)
     folder, store = str(tmp_path / "in"), str(tmp_path / "store")
     _write_batches(folder, batches[:1], S.ORDER_EVENT)
-    Q.await_all([OT.start_order_tracker(spark, read_stream_folder(spark, folder, S.ORDER_EVENT, 1), store)])
+    Q.await_all([OT.start_order_tracker(read_stream_folder(spark, folder, S.ORDER_EVENT, 1), store)])
     more = str(tmp_path / "more")
     _write_batches(more, batches[1:], S.ORDER_EVENT)
     for i, f in enumerate(sorted(os.listdir(more))):
         os.rename(f"{more}/{f}", f"{folder}/late-{i:04d}.parquet")
         os.utime(f"{folder}/late-{i:04d}.parquet", (2_000_000 + i, 2_000_000 + i))
-    Q.await_all([OT.start_order_tracker(spark, read_stream_folder(spark, folder, S.ORDER_EVENT, 1), store)])
+    Q.await_all([OT.start_order_tracker(read_stream_folder(spark, folder, S.ORDER_EVENT, 1), store)])
     tracked = OT.read_tracked_status(spark, store).drop("timed_out")
     full = L.order_status(L.lifecycle_events(read_table(spark, sf001, "order_events")))
     assert tracked.exceptAll(full).count() == 0 and full.exceptAll(tracked).count() == 0
@@ -268,3 +268,25 @@ def test_pipeline_started_before_any_event_delivers_closed_windows(spark, tmp_pa
     closed = W.facility_metrics(E.enrich(spark.read.schema(S.ORDER_EVENT).parquet(source))).count() - 1
     counts = run_until(lambda n: n["facility_metrics"] == closed and n["ml_features"] > 0)
     assert counts["enriched_events"] == len(batches)
+
+
+def test_order_tracker_releases_the_state_of_ended_and_idle_orders(spark, tmp_path):
+    """Copies are dropped while their order runs; later ones land again, which shows that its state is gone."""
+    from fulfilment.streaming import order_tracker as OT
+
+    created = [event(o, "FAC-001", None, "ORDER_CREATED", 10.0, at(i)) for i, o in enumerate(("open", "ended", "idle"))]
+    ended, much_later = event("ended", "FAC-001", "ORDER_CREATED", "CANCELLED", 10.0, at(5)), 2 * 1440
+    newest = [event("open", "FAC-001", "ORDER_CREATED", "FACILITY_ASSIGNED", 10.0, at(much_later))]
+    source, store = str(tmp_path / "in"), str(tmp_path / "store")
+    before, OT.GROUPS = OT.GROUPS, 1  # the orders share a clock
+    try:
+        landed = []
+        for rows in (created, [*created[:2], ended], newest, [*created, ended, *newest]):
+            frame(spark, rows).coalesce(1).write.mode("append").parquet(source)
+            Q.await_all([OT.start_order_tracker(read_stream_folder(spark, source, S.ORDER_EVENT), store)])
+            landed.append(spark.read.schema(S.ORDER_EVENT).parquet(f"{store}/events").count())
+    finally:
+        OT.GROUPS = before
+    assert landed == [3, 4, 5, 8]  # in the end the two events of the ended order and the idle one's land again
+    status = {r["order_id"]: (r["events"], r["is_open"], r["timed_out"]) for r in OT.read_tracked_status(spark, store).collect()}
+    assert status == {"open": (2, True, False), "ended": (2, False, False), "idle": (1, True, True)}
