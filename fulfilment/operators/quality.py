@@ -80,9 +80,9 @@ def facility_attribute_mismatch(df: DataFrame, facilities: DataFrame) -> DataFra
 DAY_US = 86_400_000_000
 
 
-def late_data_report(enriched: DataFrame, delay_ms: int = 30_000, size_ms: int = 300_000,
-                     bucket_ms: int = 1_000) -> DataFrame:
-    """Events a ``delay_ms`` event-time watermark would drop when events are read in arrival order.
+def with_watermark_seen(enriched: DataFrame, delay_ms: int = 30_000, size_ms: int = 300_000,
+                        bucket_ms: int = 1_000) -> DataFrame:
+    """Adds ``wm``, the watermark that each event meets when events are read in arrival order, and ``is_late``.
 
     W of an event is the greatest event_timestamp among events that arrived strictly
     earlier, minus the delay; the event is late if its event-time window ends at or
@@ -93,7 +93,7 @@ def late_data_report(enriched: DataFrame, delay_ms: int = 30_000, size_ms: int =
     each bucket, which holds at most ``bucket_ms`` distinct millisecond instants. Each event then looks up W by its
     arrival instant.
     """
-    ev = enriched.select("facility_id", "event_timestamp", F.unix_micros("rowtime").alias("arr_us"))
+    ev = enriched.withColumn("arr_us", F.unix_micros("rowtime"))
     instants = ev.groupBy("arr_us").agg(F.max("event_timestamp").alias("t_max")).withColumn(
         "bucket", C.window_floor("arr_us", bucket_ms * 1000))
     per_bucket = instants.groupBy("bucket").agg(F.max("t_max").alias("bucket_max"))
@@ -107,8 +107,13 @@ def late_data_report(enriched: DataFrame, delay_ms: int = 30_000, size_ms: int =
     marks = instants.withColumn("inner_max", F.max("t_max").over(inner)).join(prefix, "bucket", "left").select(
         "arr_us", (F.greatest(F.col("before_max"), F.col("inner_max")) - F.lit(delay_ms)).alias("wm"))
     window_end = C.window_floor("event_timestamp", size_ms) + F.lit(size_ms)
-    late = ev.join(marks, "arr_us").where(F.col("wm").isNotNull() & (window_end <= F.col("wm")))
-    return late.groupBy("facility_id").agg(
+    return ev.join(marks, "arr_us").drop("arr_us").withColumn("is_late", F.coalesce(window_end <= F.col("wm"), F.lit(False)))
+
+
+def late_data_report(enriched: DataFrame, delay_ms: int = 30_000, size_ms: int = 300_000) -> DataFrame:
+    """Events per facility that a ``delay_ms`` event-time watermark would drop (see :func:`with_watermark_seen`)."""
+    needed = enriched.select("facility_id", "event_timestamp", "rowtime")
+    return with_watermark_seen(needed, delay_ms, size_ms).where("is_late").groupBy("facility_id").agg(
         F.count(F.lit(1)).alias("late_events"),
         F.max(F.col("wm") - F.col("event_timestamp")).alias("max_lateness_ms"),
     )

@@ -156,43 +156,96 @@ SELECT 'facility_metrics', count(*)::BIGINT FROM ({FACILITY_METRICS_SQL})
 """
 
 
-def land_metrics_by_day(metrics: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Metrics table partitioned by UTC day of window start, so a backfill rewrites only the days it touches."""
-    metrics.withColumn("window_day", C.utc_day("window_start")).write.mode(mode).option(
-        "partitionOverwriteMode", "dynamic").partitionBy("window_day").parquet(path)
+def land_by_day(rows: DataFrame, path: str, time_column: str = "window_start", mode: str = "overwrite") -> None:
+    """A table partitioned by the UTC day of ``time_column``, so a backfill rewrites only the days it touches."""
+    rows.withColumn("day", C.utc_day(time_column)).write.mode(mode).option(
+        "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 
 
 #: Ranges are replayed in whole multiples of the longest window.
 REPLAY_STEP_SECONDS = 900
+#: How far a sliding feature window may reach over the start or the end of a range.
+FEATURE_OVERLAP = _dt.timedelta(minutes=10)
 
 
-def backfill_metrics(spark: SparkSession, events: DataFrame, metrics_path: str, start: _dt.datetime,
-                     end: _dt.datetime) -> DataFrame:
-    """Recompute metrics from the events that arrived in ``[start, end)`` and replace those windows.
+def replace_range(spark: SparkSession, fresh: DataFrame, path: str, schema: T.StructType, time_column: str,
+                  start: _dt.datetime, end: _dt.datetime) -> None:
+    """Put ``fresh`` in place of the rows whose ``time_column`` lies in ``[start, end)``.
 
-    Only the days holding the range are rewritten: their rows outside the range are kept,
-    the range's windows are replaced by the recomputed ones (cut from the table's lineage by
-    a checkpoint, since the same days are read and overwritten). Running twice gives the
-    same table. Returns the recomputed rows. The range must start and end on quarter hours,
-    as part of a window would otherwise replace the whole.
+    Only the days holding the range are rewritten, with their other rows as they were. The new rows are cut from the
+    table's lineage by a checkpoint, since the same days are read and overwritten.
     """
-    if any(t.timestamp() % REPLAY_STEP_SECONDS for t in (start, end)):
-        raise ValueError("the range must start and end on a quarter hour")
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    fresh = E.conform(W.facility_metrics(E.enrich(events.where((F.col("rowtime") >= lo) & (F.col("rowtime") < hi)))),
-                      S.FACILITY_METRICS)
-    days = spark.range(1).select(F.explode(F.sequence(C.utc_day(lo), C.utc_day(hi))).alias("window_day"))
-    stored = read_landed(spark, metrics_path, S.with_field(S.FACILITY_METRICS, "window_day", T.DateType()))
-    kept = stored.join(F.broadcast(days), "window_day", "left_semi").where(
-        (F.col("window_start") < lo) | (F.col("window_start") >= hi)).drop("window_day")
+    days = spark.range(1).select(F.explode(F.sequence(C.utc_day(lo), C.utc_day(hi))).alias("day"))
+    stored = read_landed(spark, path, S.with_field(schema, "day", T.DateType()))
+    kept = stored.join(F.broadcast(days), "day", "left_semi").where(
+        (F.col(time_column) < lo) | (F.col(time_column) >= hi)).drop("day")
     merged = kept.unionByName(fresh).checkpoint()
     # A day left without rows is not among those written, so it is replaced by an empty one.
-    emptied = stored.select("window_day").join(F.broadcast(days), "window_day", "left_semi").distinct().join(
-        merged.select(C.utc_day("window_start").alias("window_day")).distinct(), "window_day", "left_anti").collect()
-    land_metrics_by_day(merged, metrics_path)
+    emptied = stored.select("day").join(F.broadcast(days), "day", "left_semi").distinct().join(
+        merged.select(C.utc_day(time_column).alias("day")).distinct(), "day", "left_anti").collect()
+    land_by_day(merged, path, time_column)
     for row in emptied:
-        merged.limit(0).write.mode("overwrite").parquet(f"{metrics_path}/window_day={row['window_day']}")
-    return fresh
+        merged.limit(0).write.mode("overwrite").parquet(f"{path}/day={row['day']}")
+
+
+def _between(rows: DataFrame, start: _dt.datetime, end: _dt.datetime, time_column: str = "rowtime") -> DataFrame:
+    lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    return rows.where((F.col(time_column) >= lo) & (F.col(time_column) < hi))
+
+
+def land_outputs_by_day(events: DataFrame, out_dir: str) -> None:
+    """Enriched events, metrics and features of all events, as :func:`backfill` expects them."""
+    enriched = E.enrich(events)
+    land_by_day(E.conform(enriched, S.ENRICHED_EVENT), f"{out_dir}/enriched_events", "rowtime")
+    land_by_day(E.conform(W.facility_metrics(enriched), S.FACILITY_METRICS), f"{out_dir}/facility_metrics")
+    land_by_day(E.conform(W.ml_features(enriched), S.ML_FEATURES), f"{out_dir}/ml_features")
+
+
+def backfill(spark: SparkSession, events: DataFrame, out_dir: str, start: _dt.datetime, end: _dt.datetime) -> DataFrame:
+    """Rebuild the outputs under ``out_dir`` from the events that arrived in ``[start, end)``; returns the new metrics.
+
+    The range must start and end on quarter hours, as part of a metrics window would otherwise replace the whole.
+    Feature windows slide over its edges: all that touch the range are rebuilt, from the events on both sides.
+    Running twice gives the same tables, but for the time of processing.
+    """
+    if any(t.timestamp() % REPLAY_STEP_SECONDS for t in (start, end)):
+        raise ValueError("the range must start and end on a quarter hour")
+    enriched = E.enrich(_between(events, start, end))
+    replace_range(spark, E.conform(enriched, S.ENRICHED_EVENT), f"{out_dir}/enriched_events", S.ENRICHED_EVENT, "rowtime", start, end)
+    metrics = E.conform(W.facility_metrics(enriched), S.FACILITY_METRICS)
+    replace_range(spark, metrics, f"{out_dir}/facility_metrics", S.FACILITY_METRICS, "window_start", start, end)
+    first = start - FEATURE_OVERLAP
+    around = E.enrich(_between(events, first, end + FEATURE_OVERLAP))
+    features = _between(W.ml_features(around), first, end, "window_start")
+    replace_range(spark, E.conform(features, S.ML_FEATURES), f"{out_dir}/ml_features", S.ML_FEATURES, "window_start", first, end)
+    return metrics
+
+
+def restate_metrics(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
+    """Bring event-time metrics that a stream wrote up to date with the events it dropped as late.
+
+    ``path`` holds the streamed metrics by UTC day of window start. Windows that ended ``CLOSING_DELAY_SECONDS`` before the
+    newest arrival are compared with all their events; those that lack some are replaced or added, and the others of
+    the same days kept as they were. Returns the corrected windows with the number of events they lacked
+    (``late_events``) and had (``streamed_orders``). Once corrected, nothing is written or returned. To look at some days
+    only, pass all events of those days.
+    """
+    enriched = E.enrich(events)
+    window = [*W.GROUP_COLUMNS, "window_start"]
+    until = enriched.agg(F.max("rowtime") - F.expr(f"INTERVAL {CLOSING_DELAY_SECONDS} SECONDS")).scalar()
+    stored = read_landed(spark, path, S.with_field(S.FACILITY_METRICS, "day", T.DateType()), missing_ok=True)
+    complete = E.conform(W.facility_metrics(enriched, time_col="event_timestamp"), S.FACILITY_METRICS)
+    streamed = F.coalesce("streamed_orders", F.lit(0).cast("long"))
+    corrected = complete.where(F.col("window_end") <= until).join(
+        stored.select(*window, F.col("total_orders").alias("streamed_orders")), window, "left").withColumn(
+        "late_events", F.col("total_orders") - streamed).withColumn("streamed_orders", streamed).where("late_events > 0").checkpoint()
+    days = [r.day for r in corrected.select(C.utc_day("window_start").alias("day")).distinct().collect()]
+    if days:
+        kept = stored.where(F.col("day").isin(days)).drop("day").join(corrected.select(*window), window, "left_anti")
+        land_by_day(kept.unionByName(corrected.select(*S.FACILITY_METRICS.fieldNames())).checkpoint(), path)
+    measures = [f.name for f in S.FACILITY_METRICS.fields[6:]]
+    return corrected.select(*window, "window_end", *measures, "late_events", "streamed_orders")
 
 
 def replay_range(spark: SparkSession, source_dir: str) -> tuple[_dt.datetime, _dt.datetime]:
@@ -205,10 +258,8 @@ def replay_range(spark: SparkSession, source_dir: str) -> tuple[_dt.datetime, _d
 def replay_backfill(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "replay_backfill")
     events = read_order_events(spark, source_dir)
-    land_metrics_by_day(E.conform(W.facility_metrics(E.enrich(events)), S.FACILITY_METRICS), f"{run}/metrics")
-    start, end = replay_range(spark, source_dir)
-    backfill_metrics(spark, events, f"{run}/metrics", start, end)
-    return backfill_metrics(spark, events, f"{run}/metrics", start, end)
+    land_outputs_by_day(events, run)
+    return backfill(spark, events, run, *replay_range(spark, source_dir))
 
 
 REPLAY_BACKFILL_SQL = FACILITY_METRICS_SQL.replace(

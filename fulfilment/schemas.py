@@ -242,6 +242,10 @@ STALL_EPISODE = T.StructType(
     ]
 )
 
+STALL_ALERT = T.StructType([
+    T.StructField("order_id", T.StringType()), T.StructField("facility_id", T.StringType()),
+    T.StructField("stuck_since_ms", T.LongType()), T.StructField("alerted_at", T.TimestampType())])
+
 ORDER_STATUS = T.StructType(
     [
         T.StructField("order_id", T.StringType(), True),

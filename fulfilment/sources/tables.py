@@ -14,6 +14,7 @@ from fulfilment import schemas as S
 DECLARED = {
     "order_events": S.ORDER_EVENT,
     "order_events_v1": S.ORDER_EVENT_V1,
+    "order_events_peak": S.ORDER_EVENT,
     "event_messages": S.EVENT_MESSAGE,
     "facilities": S.FACILITY,
     "schema_registry": S.SCHEMA_REGISTRY,

@@ -22,6 +22,7 @@ from fulfilment.sources import sinks
 from fulfilment.sources.tables import as_topic_records, read_landed, read_stream_table, read_table
 from fulfilment.streaming import order_tracker as OT
 from fulfilment.streaming import queries as Q
+from fulfilment.streaming import stall_alerts as SA
 from fulfilment.streaming import warehouse as WH
 
 
@@ -150,6 +151,14 @@ def stream_stall_episodes(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_landed(spark, f"{run}/stall_episodes", S.STALL_EPISODE)
 
 
+def stream_stall_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders reported while stuck in processing, each once."""
+    run = new_run_dir(spark, "stream_stall_alerts")
+    alerts = SA.stall_alerts(Q.read_events_stream(spark, source_dir))
+    Q.await_all([Q.write_files(alerts, f"{run}/stall_alerts", f"{run}/_checkpoints/stall_alerts")])
+    return read_landed(spark, f"{run}/stall_alerts", S.STALL_ALERT, missing_ok=True)
+
+
 def stream_facility_metrics_event_time(spark: SparkSession, source_dir: str) -> DataFrame:
     """Metrics on business time from a stream; a 30-second watermark closes windows and drops late rows."""
     run = new_run_dir(spark, "stream_facility_metrics_event_time")

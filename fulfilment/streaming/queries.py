@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from fulfilment import schemas as S
 from fulfilment.functions import columns as C
@@ -198,12 +198,46 @@ def await_all(queries: list[StreamingQuery]) -> None:
 
 
 def dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows a stateful query dropped as too late, summed over its recent progress reports."""
-    total = 0
-    for p in query.recentProgress:
-        for op in p.get("stateOperators", []):
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    return total
+    """Rows a stateful query dropped as too late, summed over its recent progress reports (see also :class:`DroppedRows`)."""
+    return sum(op.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress for op in p.get("stateOperators", []))
+
+
+class DroppedRows(StreamingQueryListener):
+    """Writes down how many rows each query drops as too late, for counts that outlast progress reports and restarts.
+
+    Register one with ``spark.streams.addListener(DroppedRows(spark, folder))``. A micro-batch that dropped rows adds
+    one row to the folder; one that ran again after a failure counts once. Windowed queries add events up before they
+    look at the watermark, so late events of one task, group and window count as one row.
+    """
+
+    SCHEMA = "query_id string, name string, batch_id long, dropped long"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        dropped = sum(op.numRowsDroppedByWatermark for op in p.stateOperators)
+        if dropped:
+            row = (str(p.id), p.name, p.batchId, dropped)
+            self.spark.createDataFrame([row], self.SCHEMA).coalesce(1).write.mode("append").parquet(self.folder)
+
+    def totals(self) -> DataFrame:
+        """Dropped rows of every query that dropped any."""
+        from fulfilment.sources.tables import read_landed
+
+        batches = read_landed(self.spark, self.folder, self.SCHEMA, missing_ok=True).groupBy("query_id", "batch_id").agg(
+            F.max("name").alias("name"), F.max("dropped").alias("dropped"))
+        return batches.groupBy("query_id").agg(F.max("name").alias("name"), F.sum("dropped").alias("dropped"))
 
 
 def read_events_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("order_events", "order_events_v1", "event_messages", "facilities", "schema_registry")
+TABLES = ("order_events", "order_events_v1", "order_events_peak", "event_messages", "facilities", "schema_registry")
 
 
 def data_root() -> str:

@@ -6,6 +6,7 @@ import pytest
 
 from fulfilment.plans import core, landing, lifecycle, orders, quality, reports
 from fulfilment.streaming import jobs as streaming
+from fulfilment.streaming import stall_alerts
 from tests.conftest import check_against_sql
 
 CASES = {
@@ -61,6 +62,7 @@ CASES = {
     "run_streaming_jobs": (streaming.run_streaming_jobs, streaming.RUN_STREAMING_JOBS_SQL),
     "stream_order_status": (streaming.stream_order_status, streaming.STREAM_ORDER_STATUS_SQL),
     "stream_contract_check": (streaming.stream_contract_check, streaming.STREAM_CONTRACT_CHECK_SQL),
+    "stream_stall_alerts": (streaming.stream_stall_alerts, stall_alerts.STALL_ALERTS_SQL),
     "stream_latest_features": (streaming.stream_latest_features, streaming.STREAM_LATEST_FEATURES_SQL),
 }
 

@@ -7,14 +7,14 @@ import inspect
 import pytest
 
 from fulfilment import schemas as S
-from fulfilment.plans import core, landing, lifecycle, messages, models, orders, quality, reports
+from fulfilment.plans import core, event_history, landing, lifecycle, messages, models, orders, quality, reports
 from fulfilment.sources.tables import read_table
 from fulfilment.streaming import jobs as streaming
 
 
 def _jobs():
     out = []
-    for mod in (core, landing, lifecycle, messages, models, orders, quality, reports, streaming):
+    for mod in (core, event_history, landing, lifecycle, messages, models, orders, quality, reports, streaming):
         for name, fn in inspect.getmembers(mod, inspect.isfunction):
             if fn.__module__ == mod.__name__ and not name.startswith("_") and \
                     list(inspect.signature(fn).parameters) == ["spark", "source_dir"] and \
@@ -26,7 +26,7 @@ def _jobs():
 @pytest.fixture(scope="module")
 def empty_source(spark, sf001, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("empty"))
-    for name, schema in (("order_events", S.ORDER_EVENT), ("order_events_v1", S.ORDER_EVENT_V1),
+    for name, schema in (("order_events", S.ORDER_EVENT), ("order_events_v1", S.ORDER_EVENT_V1), ("order_events_peak", S.ORDER_EVENT),
                          ("event_messages", S.EVENT_MESSAGE)):
         spark.createDataFrame([], schema).write.parquet(f"{root}/{name}.parquet")
     for name in ("facilities", "schema_registry"):

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -16,30 +18,38 @@ from fulfilment.streaming import queries as Q
 from tests.helpers import at, event, frame
 
 
-def _metrics(spark, path):
-    return spark.read.parquet(path).drop("window_day")
+OUTPUTS = {"enriched_events": (S.ENRICHED_EVENT, "rowtime"), "facility_metrics": (S.FACILITY_METRICS, "window_start"),
+           "ml_features": (S.ML_FEATURES, "window_start")}
 
 
-def test_backfill_replaces_only_its_range_and_is_idempotent(spark, odd):
+def _rows(spark, path, schema, where="true"):
+    rows = spark.read.schema(schema).parquet(path).where(where)
+    return Counter(map(repr, rows.drop("processing_time", "day").collect()))
+
+
+def test_backfill_mends_its_range_only_and_is_idempotent(spark, odd):
     run = new_run_dir(spark, "backfill_test")
     events = read_order_events(spark, odd)
-    full = E.conform(W.facility_metrics(E.enrich(events)), S.FACILITY_METRICS)
-    # Made-up stale copy of the table: every count doubled, so replaced rows are easy to tell apart.
-    stale = full.withColumn("total_orders", F.col("total_orders") * 2)
-    landing.land_metrics_by_day(stale, f"{run}/metrics")
     start, end = landing.replay_range(spark, odd)
-    fresh = landing.backfill_metrics(spark, events, f"{run}/metrics", start, end)
-    after_one = _metrics(spark, f"{run}/metrics").cache()
-    after_one.count()
-    landing.backfill_metrics(spark, events, f"{run}/metrics", start, end)
-    after_two = _metrics(spark, f"{run}/metrics")
-    assert after_one.exceptAll(after_two).count() == 0 and after_two.exceptAll(after_one).count() == 0
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    inside = (F.col("window_start") >= lo) & (F.col("window_start") < hi)
-    assert after_two.where(inside).exceptAll(fresh).count() == 0
-    assert fresh.exceptAll(after_two.where(inside)).count() == 0
-    assert after_two.where(~inside).exceptAll(stale.where(~inside)).count() == 0
-    assert stale.where(~inside).exceptAll(after_two.where(~inside)).count() == 0
+    # Made-up fault: half of the events were missing when the outputs of the range were written first.
+    inside = (F.col("rowtime") >= lo) & (F.col("rowtime") < hi)
+    landing.land_outputs_by_day(events.where(~inside | (F.col("item_count") % 2 == 0)), f"{run}/mended")
+    landing.land_outputs_by_day(events, f"{run}/right")
+    untouched = {p for p in glob.glob(f"{run.removeprefix('file:')}/mended/*/day=*/*.parquet") if f"day={start:%Y-%m-%d}" not in p}
+    for _ in range(2):
+        landing.backfill(spark, events, f"{run}/mended", start, end)
+        for name, (schema, _) in OUTPUTS.items():
+            assert _rows(spark, f"{run}/mended/{name}", schema) == _rows(spark, f"{run}/right/{name}", schema)
+    assert untouched and all(map(os.path.exists, untouched))
+
+
+def test_backfill_keeps_stored_rows_outside_its_range(spark, tmp_path):
+    rows = [event(f"O{m}", "FAC-001", None, "ORDER_CREATED", 10.0, at(m)) for m in range(0, 60, 5)]
+    landing.land_outputs_by_day(frame(spark, rows), str(tmp_path))
+    landing.backfill(spark, frame(spark, []), str(tmp_path), at(15), at(30))
+    for name, kept in (("enriched_events", 9), ("facility_metrics", 9)):
+        assert sum(_rows(spark, f"{tmp_path}/{name}", OUTPUTS[name][0]).values()) == kept
 
 
 def test_warehouse_rerun_from_checkpoints_adds_no_rows(spark, sf001):
@@ -89,8 +99,28 @@ def test_warehouse_corrects_closed_windows_for_late_files(spark, tmp_path):
 
 
 def test_backfill_empties_days_that_recompute_to_nothing(spark, tmp_path):
-    path, day = str(tmp_path / "metrics"), 24 * 60
+    day = 24 * 60
     rows = [event(f"O{m}", "FAC-001", None, "ORDER_CREATED", 10.0, at(m)) for m in (1, day + 1, 2 * day + 1)]
-    landing.land_metrics_by_day(E.conform(W.facility_metrics(E.enrich(frame(spark, rows))), S.FACILITY_METRICS), path)
-    landing.backfill_metrics(spark, frame(spark, rows[:1]), path, at(day), at(2 * day))
-    assert [r.window_start.day for r in _metrics(spark, path).orderBy("window_start").collect()] == [1, 3]
+    landing.land_outputs_by_day(frame(spark, rows), str(tmp_path))
+    landing.backfill(spark, frame(spark, [rows[0], rows[2]]), str(tmp_path), at(day), at(2 * day))
+    for name, (schema, time) in OUTPUTS.items():
+        assert {r[0].day for r in spark.read.schema(schema).parquet(f"{tmp_path}/{name}").select(
+            F.timestamp_seconds(F.unix_seconds(time) + 600)).collect()} == {1, 3}
+
+
+def test_restating_adds_late_events_to_streamed_metrics(spark, tmp_path):
+    def created(minute, value=10.0):
+        return event(f"O{minute}", "FAC-001", None, "ORDER_CREATED", value, at(minute), rowtime=at(max(minute, 12)))
+
+    path, day = str(tmp_path), 24 * 60
+    in_time, late = [created(1), created(6), created(day + 1)], [created(2, 30.0), created(11), created(day + 9)]
+    streamed = W.facility_metrics(E.enrich(frame(spark, in_time)), time_col="event_timestamp")
+    landing.land_by_day(E.conform(streamed, S.FACILITY_METRICS), path)
+    events = frame(spark, in_time + late)
+    restated = landing.restate_metrics(spark, events, path).orderBy("window_start").collect()
+    assert [(r.window_start.minute, r.total_orders, r.avg_order_value, r.late_events, r.streamed_orders) for r in restated] == [
+        (0, 2, 20.0, 1, 1), (10, 1, 10.0, 1, 0)]  # the last window is still open
+    stored = _rows(spark, path, S.FACILITY_METRICS)
+    complete = E.conform(W.facility_metrics(E.enrich(events), time_col="event_timestamp"), S.FACILITY_METRICS)
+    assert stored == Counter(map(repr, complete.where(F.col("window_start") < at(day + 5)).collect()))
+    assert landing.restate_metrics(spark, events, path).count() == 0 and _rows(spark, path, S.FACILITY_METRICS) == stored

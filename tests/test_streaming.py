@@ -50,6 +50,26 @@ def test_late_rows_per_micro_batch_tumbling(spark, tmp_path):
     assert Q.dropped_by_watermark(q) == 1
 
 
+def test_dropped_rows_are_counted_over_restarts(spark, tmp_path):
+    import time
+
+    dropped = Q.DroppedRows(spark, str(tmp_path / "dropped"))
+    spark.streams.addListener(dropped)
+    try:
+        for minutes in ([1], [60], [2, 7], [120], [4]):  # late from the third file on, but for minute 120
+            frame(spark, [event(f"O{m}", "FAC-001", None, "ORDER_CREATED", 10.0, at(m)) for m in minutes]).coalesce(1).write.mode(
+                "append").parquet(str(tmp_path / "in"))
+            stream = read_stream_folder(spark, str(tmp_path / "in"), S.ORDER_EVENT)
+            Q.await_all([Q.start_facility_metrics(E.enrich(stream), str(tmp_path / "out"))])
+        for _ in range(60):  # reports reach listeners a little later
+            if [r.dropped for r in dropped.totals().collect()] == [3]:
+                return
+            time.sleep(0.5)
+        raise AssertionError(dropped.totals().collect())
+    finally:
+        spark.streams.removeListener(dropped)
+
+
 def test_late_rows_per_micro_batch_sliding(spark, tmp_path):
     folder = str(tmp_path / "in")
     _write_batches(folder, _late_script(), S.ORDER_EVENT)
