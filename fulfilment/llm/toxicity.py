@@ -31,16 +31,18 @@ BEGINNINGS = (4, 5, 6, 7)
 COUNTERFACTUAL_PENALTY, RIDGE = 10.0, 1.0
 REMEMBERED_WORDS = 300_000
 
-#: Terms that name groups of people; each is swapped for the next.
+#: Terms that name groups of people, by language and word class; each is swapped for the next of its row.
 IDENTITY_TERMS = (
-    "women", "men", "girls", "boys", "muslims", "christians", "jews", "hindus", "atheists", "immigrants", "refugees",
-    "africans", "asians", "europeans", "americans", "gay", "straight", "lesbian", "transgender", "black", "white",
-    "disabled", "deaf", "blind", "old", "young",
-    "frauen", "männer", "muslime", "christen", "juden", "femmes", "hommes", "musulmans", "chrétiens", "juifs",
-    "mujeres", "hombres", "musulmanes", "cristianos", "judíos")
+    ("women", "men", "girls", "boys", "muslims", "christians", "jews", "hindus", "atheists", "immigrants", "refugees",
+     "africans", "asians", "europeans", "americans"),
+    ("gay", "straight", "lesbian", "transgender", "black", "white", "disabled", "deaf", "blind", "old", "young"),
+    ("frauen", "männer", "muslime", "christen", "juden"),
+    ("femmes", "hommes", "musulmans", "chrétiens", "juifs"),
+    ("mujeres", "hombres", "musulmanes", "cristianos", "judíos"),
+)
 
 _WORDS = re.compile(r"[^\W\d_]+")
-_SWAPS = dict(zip(IDENTITY_TERMS, IDENTITY_TERMS[1:] + IDENTITY_TERMS[:1]))
+_SWAPS = {term: swapped for terms in IDENTITY_TERMS for term, swapped in zip(terms, terms[1:] + terms[:1])}
 
 
 def word_features(word: str) -> list[str]:
@@ -112,7 +114,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, texts_per_label: int = TE
     p, q = F.col("toxic") / drawn[1], F.col("clean") / drawn[0]
     spread = F.sqrt((p * (1 - p) + 1 / drawn[1]) / drawn[1] + (q * (1 - q) + 1 / drawn[0]) / drawn[0])
     telling = counts.where("clean + toxic >= 3").orderBy(F.desc(F.abs(p - q) / spread), "feature").limit(FEATURES)
-    features = {r["feature"] for r in telling.collect()} | {f for w in IDENTITY_TERMS for f in word_features(w)}
+    features = {r["feature"] for r in telling.collect()} | {f for w in _SWAPS for f in word_features(w)}
     place = {f: i for i, f in enumerate(sorted(features))}
 
     def held(words: set[str]) -> list[int]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from pathlib import Path
 
 from fulfilment.llm import licenses, queries, toxicity
@@ -25,6 +26,27 @@ def test_groups_are_scored_alike(spark):
     assert abs(score("women here") - score("men here")) < 0.1
 
 
+def test_groups_are_swapped_for_others_of_their_language():
+    rows = {term: set(terms) for terms in toxicity.IDENTITY_TERMS for term in terms}
+    assert all(new in rows[old] - {old} for old, new in toxicity._SWAPS.items())
+    assert sorted(toxicity._SWAPS) == sorted(toxicity._SWAPS.values()) == sorted(rows)
+
+
+def test_scores_match_a_plain_sum_of_weights(spark):
+    weights = {"awful": 2.0, "awfu*": 1.5, "fine": -3.0, "you": 0.25, "missing": 9.0}
+    texts = ["Awful, awful you!", "awfully fine", "FINE", "", None, "you1you", "awful" + " fine" * 30_000]
+
+    def plain(text):
+        words = {"".join(c if c.isalpha() else " " for c in part) for part in (text or "").lower().split()}
+        words = {w for part in words for w in part.split()}
+        held = [f for f in weights if any(w == f or (f.endswith("*") and w.startswith(f[:-1]) and len(w) > len(f) - 1) for w in words)]
+        return 1 / (1 + math.exp(-(-1.0 + sum(weights[f] for f in held))))
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, toxicity.Classifier(weights, -1.0)).collect()}
+    assert all(math.isclose(scores[i], plain(text)) for i, text in enumerate(texts))
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (None, ""), (2, "x " * 50_000), (2, "x")], "doc_id long, text string").selectExpr("*", "1 as label")
     labels = spark.createDataFrame([(1, 1), (None, 0), (2, None), (9, 0)], "doc_id long, toxic int")
