@@ -24,11 +24,25 @@ from fulfilment.operators.sequence import with_neighbours
 # Stall episodes split when consecutive stall events are this far apart or more.
 EPISODE_GAP_MS = 15 * 60_000
 BREACH_MINUTES = 8
+# Events of an order are processed together within spans of event time this long.
+SLICE_MS = 4 * 3_600_000
 
 
 def lifecycle_events(df: DataFrame) -> DataFrame:
-    """Enriched rows with redelivered and retried copies (equal but for rowtime) kept once."""
-    return df.where(C.enriched_ok()).dropDuplicates(list(S.V2_FIELDS)).withColumn("seq", C.lifecycle_sequence())
+    """Enriched rows with redelivered and retried copies (equal but for rowtime) kept once.
+
+    One shuffle brings the events of an order within a ``slice`` of event time together, and one sort puts copies
+    next to each other. What follows finds most orders whole and in sequence: aggregates per order send few rows on,
+    neighbours need no further shuffle. An order with very many events is spread over as many tasks as it has slices.
+    """
+    sliced = df.where(C.enriched_ok()).withColumn("slice", F.floor(F.col("event_timestamp") / F.lit(SLICE_MS))).repartition(
+        "order_id", "slice").withColumn("seq", C.lifecycle_sequence())
+    # With the order id, these two hold all columns but rowtime.
+    event = ("seq", "order_state")
+    in_sequence = Window.partitionBy("order_id", "slice").orderBy(*event)
+    before = sliced.select("*", *[F.lag(c).over(in_sequence).alias(f"{c}_before") for c in event])
+    return before.where(~(F.col("seq").eqNullSafe(F.col("seq_before")) & F.col("order_state").eqNullSafe(
+        F.col("order_state_before")))).drop(*[f"{c}_before" for c in event])
 
 
 def audit_transitions(events: DataFrame) -> DataFrame:
@@ -43,8 +57,8 @@ def audit_transitions(events: DataFrame) -> DataFrame:
         p = F.col("previous_state").isNull() if prev is None else F.col("previous_state") == F.lit(prev)
         c = p & (F.col("order_state") == F.lit(cur))
         legal = c if legal is None else legal | c
-    needed = events.select("order_id", "seq", "event_timestamp", "previous_state", "order_state")
-    e = with_neighbours(needed, "order_id", "seq", {"order_state": "prior_state"}, {})
+    needed = events.select("order_id", "slice", "seq", "event_timestamp", "previous_state", "order_state")
+    e = with_neighbours(needed, "order_id", "seq", {"order_state": "prior_state"}, {}, slice_column="slice")
     exempt = C.is_stalled() & F.coalesce(F.col("prior_state") == F.lit("FACILITY_ASSIGNED"), F.lit(False))
     verdict = (F.when(~F.coalesce(legal, F.lit(False)), F.lit("illegal_edge"))
                .when(~F.col("previous_state").eqNullSafe(F.col("prior_state")) & ~exempt, F.lit("broken_chain"))
@@ -132,13 +146,15 @@ def order_cycle_times(events: DataFrame) -> DataFrame:
 
 def time_in_state(events: DataFrame) -> DataFrame:
     """Mean per-order minutes spent in each state, per facility of the order's first event."""
-    needed = events.select("order_id", "seq", "event_timestamp", "order_state")
-    e = with_neighbours(needed, "order_id", "seq", {}, {"event_timestamp": "next_ms"})
+    needed = events.select("order_id", "slice", "seq", "event_timestamp", "order_state", "facility_id")
+    e = with_neighbours(needed, "order_id", "seq", {"event_timestamp": "previous_ms"}, {"event_timestamp": "next_ms"},
+                        slice_column="slice")
+    first_facility = F.max(F.when(F.col("previous_ms").isNull(), F.col("facility_id")))
     spans = e.where(F.col("next_ms").isNotNull()).groupBy("order_id", "order_state").agg(
-        F.sum(F.col("next_ms") - F.col("event_timestamp")).alias("ms")
-    )
-    first = events.groupBy("order_id").agg(F.min_by("facility_id", "seq").alias("facility_id"))
-    return spans.join(first, "order_id").groupBy("facility_id", "order_state").agg(
+        F.sum(F.col("next_ms") - F.col("event_timestamp")).alias("ms"), first_facility.alias("facility_id"))
+    # Only the state of the order's first event knows the facility; an order has few states.
+    facility = F.max("facility_id").over(Window.partitionBy("order_id"))
+    return spans.withColumn("facility_id", facility).groupBy("facility_id", "order_state").agg(
         F.count(F.lit(1)).alias("orders"), (F.avg("ms") / F.lit(60_000.0)).alias("mean_minutes")
     )
 

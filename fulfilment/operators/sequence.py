@@ -2,55 +2,46 @@
 
 A window partitioned by order id puts every event of an order into one task, so an
 order id that carries a large share of all rows (a junk or default id) would make one
-task process that share alone. Here the rows are range-partitioned on (order id,
-sequence key) instead, which cuts such an order into several slices that land in
-different tasks. The neighbours are found inside each slice by a window over
-(order id, slice); the first and last row of every slice then take their missing
-neighbour from the adjacent slice of the same order, looked up in a table with one
-row per slice. The sliced rows are checkpointed once, so a lost executor or a second
-read cannot re-slice them differently.
+task process that share alone. Here the rows of an order are cut into slices along the
+sequence key, which land in different tasks. The neighbours are found inside each slice
+by a window over (order id, slice); only the first and last row of every slice are then
+brought together by order id, to take their missing neighbour from the adjacent slice.
+
+Rows that come with a slice of their own, such as a span of event time, are sliced by it.
+Others are range-partitioned on (order id, sequence key) and checkpointed once, so a lost
+executor or a second read cannot re-slice them differently.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def with_neighbours(events: DataFrame, key: str, seq: str, prev: dict[str, str], next_: dict[str, str],
-                    slices: int | None = None) -> DataFrame:
+                    slices: int | None = None, slice_column: str | None = None) -> DataFrame:
     """Add, per row, columns of the previous (``prev``: source -> new name) and next (``next_``)
-    row of the same ``key`` in ``seq`` order; NULL where there is none."""
-    spark = events.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Range bounds come from a sample whose rows depend on shuffle fetch order, so the slice
-    # ids are written once (a reliable checkpoint) and both uses below read the same slices.
-    ranged = events.repartitionByRange(n, F.col(key), F.col(seq)).withColumn(
-        "_slice", F.spark_partition_id()).checkpoint()
-    w = Window.partitionBy(key, "_slice").orderBy(seq)
-    local = ranged
-    for src, name in prev.items():
-        local = local.withColumn(name, F.lag(src).over(w))
-    for src, name in next_.items():
-        local = local.withColumn(name, F.lead(src).over(w))
-    local = local.withColumn("_first", F.lag(F.lit(1)).over(w).isNull()).withColumn(
-        "_last", F.lead(F.lit(1)).over(w).isNull())
+    row of the same ``key`` in ``seq`` order; NULL where there is none.
 
-    def pack(cols) -> Column:
-        return F.struct(*[F.col(c).alias(c) for c in cols]) if cols else F.lit(None)
-
-    bounds = ranged.groupBy(key, "_slice").agg(
-        F.max_by(pack(list(prev)), F.col(seq)).alias("_tail"),
-        F.min_by(pack(list(next_)), F.col(seq)).alias("_head"),
-    )
-    bw = Window.partitionBy(key).orderBy("_slice")
-    bounds = bounds.select(key, "_slice", F.lag("_tail").over(bw).alias("_before"),
-                           F.lead("_head").over(bw).alias("_after"))
-    edges = local.where(F.col("_first") | F.col("_last")).join(bounds, [key, "_slice"], "left")
-    for src, name in prev.items():
-        edges = edges.withColumn(name, F.when(F.col("_first"), F.col(f"_before.{src}")).otherwise(F.col(name)))
-    for src, name in next_.items():
-        edges = edges.withColumn(name, F.when(F.col("_last"), F.col(f"_after.{src}")).otherwise(F.col(name)))
-    inner = local.where(~(F.col("_first") | F.col("_last")))
+    ``slice_column`` must never fall as ``seq`` rises; it is left out of the result."""
+    if slice_column:
+        sliced = events.withColumnRenamed(slice_column, "_slice")
+    else:
+        # Range bounds come from a sample whose rows depend on shuffle fetch order, so the slice
+        # ids are written once (a reliable checkpoint) and both uses below read the same slices.
+        n = slices or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sliced = events.repartitionByRange(n, F.col(key), F.col(seq)).withColumn(
+            "_slice", F.spark_partition_id()).checkpoint()
+    w = Window.partitionBy(key, "_slice").orderBy(seq)
+    local = sliced.select(
+        "*", *[F.lag(src).over(w).alias(name) for src, name in prev.items()],
+        *[F.lead(src).over(w).alias(name) for src, name in next_.items()],
+        F.lag(F.lit(1)).over(w).isNull().alias("_first"), F.lead(F.lit(1)).over(w).isNull().alias("_last"))
     cols = [c for c in local.columns if c not in ("_slice", "_first", "_last")]
-    return inner.select(*cols).unionByName(edges.select(*cols))
+    # A slice has at most two such rows, the first before the last.
+    across = Window.partitionBy(key).orderBy("_slice", "_last")
+    found = {name: F.when(F.col("_first"), F.lag(src).over(across)).otherwise(F.col(name)) for src, name in prev.items()}
+    found |= {name: F.when(F.col("_last"), F.lead(src).over(across)).otherwise(F.col(name)) for src, name in next_.items()}
+    edges = local.where(F.col("_first") | F.col("_last")).select(*[found.get(c, F.col(c)).alias(c) for c in cols])
+    inner = local.where(~(F.col("_first") | F.col("_last"))).select(*cols)
+    return inner.unionByName(edges)
