@@ -11,7 +11,7 @@ from fulfilment.functions import columns as C
 from fulfilment.operators import enrich as E
 from fulfilment.plans import messages as M
 from fulfilment.session import new_run_dir
-from fulfilment.sources.sinks import write_folder
+from fulfilment.sources.sinks import write_folder, write_unsorted
 from fulfilment.sources.tables import read_landed, read_order_events, read_table
 
 HISTORY = S.with_field(S.ORDER_EVENT, "day", T.DateType())
@@ -25,6 +25,7 @@ def _first_arrivals(events: DataFrame) -> DataFrame:
 
 
 def _write_days(events: DataFrame, path: str) -> None:
+    write_unsorted(events.sparkSession)
     events.withColumn("day", C.utc_day("rowtime")).write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 

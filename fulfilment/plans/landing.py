@@ -158,6 +158,7 @@ SELECT 'facility_metrics', count(*)::BIGINT FROM ({FACILITY_METRICS_SQL})
 
 def land_by_day(rows: DataFrame, path: str, time_column: str = "window_start", mode: str = "overwrite") -> None:
     """A table partitioned by the UTC day of ``time_column``, so a backfill rewrites only the days it touches."""
+    sinks.write_unsorted(rows.sparkSession)
     rows.withColumn("day", C.utc_day(time_column)).write.mode(mode).option(
         "partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
 

@@ -20,6 +20,7 @@ from fulfilment.operators import enrich as E
 from fulfilment.operators import windows as W
 from fulfilment.session import new_run_dir
 from fulfilment.sources import avro
+from fulfilment.sources.sinks import write_unsorted
 from fulfilment.sources.tables import read_landed, read_table
 
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
@@ -39,6 +40,7 @@ def decode(records: DataFrame, registry: DataFrame) -> DataFrame:
 def land_decoded(decoded: DataFrame, out_dir: str) -> None:
     """Land decodable records (``output=events``) and undecodable ones with their reason
     (``output=quarantine``) in one write under ``out_dir/landing``, each by UTC date of rowtime."""
+    write_unsorted(decoded.sparkSession)
     out = F.when(F.col("reason").isNull(), F.lit("events")).otherwise(F.lit("quarantine"))
     (decoded.select(*DECODED_COLUMNS, "reason", out.alias("output"), C.utc_day("rowtime").alias("event_date"))
      .write.mode("append").partitionBy("output", "event_date").parquet(f"{out_dir}/landing"))

@@ -12,6 +12,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+#: A task keeps at most this many files open; rows for further ones are sorted first.
+OPEN_FILES = 32
+
+
+def write_unsorted(spark: SparkSession) -> None:
+    """Let the session write to partitions and buckets without sorting: a task keeps the files open that its rows go to.
+
+    By default a task sorts all its rows by partition and bucket, to have one file open at a time. That takes many
+    times the memory of the input it reads. The setting stays, as a running stream looks it up at every micro-batch;
+    a number of files that the session already allows is kept.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    if int(spark.conf.get(name)) <= 0:
+        spark.conf.set(name, OPEN_FILES)
+
+
 def write_bucketed(df: DataFrame, table: str, path: str, buckets: int, key: str = "key",
                    mode: str = "append", partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as a Parquet table at ``path`` with ``buckets`` hash buckets on ``key``,
@@ -19,6 +35,7 @@ def write_bucketed(df: DataFrame, table: str, path: str, buckets: int, key: str
     w = df.write.mode(mode).format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)
+    write_unsorted(df.sparkSession)
     w.bucketBy(buckets, key).option("path", path).saveAsTable(table)
 
 
@@ -26,6 +43,7 @@ def write_folder(df: DataFrame, path: str, mode: str = "append", partition_by: t
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
+    write_unsorted(df.sparkSession)
     w.parquet(path)
 
 

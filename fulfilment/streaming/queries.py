@@ -24,6 +24,7 @@ from fulfilment import schemas as S
 from fulfilment.functions import columns as C
 from fulfilment.operators import enrich as E
 from fulfilment.operators import windows as W
+from fulfilment.sources.sinks import write_unsorted
 
 WATERMARK = "30 seconds"
 
@@ -42,6 +43,7 @@ def write_files(df: DataFrame, path: str, checkpoint: str, trigger: str | None =
         w = w.partitionBy(*partition_by)
     if name:
         w = w.queryName(name)
+    write_unsorted(df.sparkSession)
     return _trigger(w, trigger).start(path)
 
 

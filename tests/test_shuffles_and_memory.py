@@ -41,3 +41,27 @@ def test_neighbours_and_status_need_no_further_shuffle_of_events(spark):
     assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+, slice#\d+L", _plan(events))) == 1
     assert _plan(events).count("Exchange") == 1
     assert _plan(L.order_status(events)).count("Exchange") == 2
+
+
+@pytest.fixture
+def default_files(spark):
+    """The session as it is before any job has run."""
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+
+
+JOBS = [
+    core.enrich_events,
+]
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_partitions_and_buckets_are_written_unsorted(spark, sf001, default_files, job):
+    job(spark, sf001)
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == sinks.OPEN_FILES
+
+
+def test_a_session_may_allow_more_open_files(spark, default_files):
+    spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", 100)
+    sinks.write_unsorted(spark)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "100"
+    spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
