@@ -51,6 +51,7 @@ def default_files(spark):
 
 JOBS = [
     core.enrich_events,
+    reports.processing_latency,
 ]
 
 
