@@ -52,6 +52,7 @@ def default_files(spark):
 JOBS = [
     core.enrich_events,
     reports.processing_latency,
+    streaming.run_streaming_jobs,
 ]
 
 
