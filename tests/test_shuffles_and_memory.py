@@ -53,6 +53,7 @@ JOBS = [
     core.enrich_events,
     reports.processing_latency,
     streaming.run_streaming_jobs,
+    streaming.stream_enrich,
 ]
 
 
