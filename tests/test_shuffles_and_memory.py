@@ -54,6 +54,7 @@ JOBS = [
     reports.processing_latency,
     streaming.run_streaming_jobs,
     streaming.stream_enrich,
+    landing.replay_backfill,
 ]
 
 
