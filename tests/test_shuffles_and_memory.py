@@ -55,6 +55,7 @@ JOBS = [
     streaming.run_streaming_jobs,
     streaming.stream_enrich,
     landing.replay_backfill,
+    streaming.stream_contract_check,
 ]
 
 
