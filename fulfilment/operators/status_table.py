@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fulfilment import schemas as S
+from fulfilment.functions import columns as C
 from fulfilment.operators import lifecycle as L
 from fulfilment.sources.tables import read_landed
 
 
 def merge_order_events(store: str, batch: DataFrame, batch_id: int) -> None:
     """Merge one batch of raw order events into the table under ``store``."""
-    events = L.lifecycle_events(batch).select(*S.ORDER_EVENT.fieldNames(), F.lit(batch_id).alias("batch_id"))
+    events = batch.where(C.enriched_ok()).select(*S.ORDER_EVENT.fieldNames(), F.lit(batch_id).alias("batch_id"))
     events.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{store}/events")
 
 

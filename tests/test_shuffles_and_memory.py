@@ -43,6 +43,19 @@ def test_neighbours_and_status_need_no_further_shuffle_of_events(spark):
     assert _plan(L.order_status(events)).count("Exchange") == 2
 
 
+def test_merging_a_batch_shuffles_nothing(spark, tmp_path):
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("merge", "merge a batch")
+    try:
+        ST.merge_order_events(str(tmp_path), frame(spark, golden_rows() * 2), 0)
+        stages = [s for job in tracker.getJobIdsForGroup("merge") for s in tracker.getJobInfo(job).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(stages) == 1
+    expected = L.order_status(L.lifecycle_events(frame(spark, golden_rows())))
+    assert sorted(ST.read_status(spark, str(tmp_path)).collect()) == sorted(expected.collect())
+
+
 @pytest.fixture
 def default_files(spark):
     """The session as it is before any job has run."""
