@@ -69,6 +69,7 @@ JOBS = [
     streaming.stream_enrich,
     landing.replay_backfill,
     streaming.stream_contract_check,
+    landing.bucketed_write,
 ]
 
 
