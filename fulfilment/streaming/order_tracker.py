@@ -34,9 +34,11 @@ def new_events(events: DataFrame, timeout_ms: int = DAY_MS) -> DataFrame:
     Idle time is measured by the newest event of the order's group. A watermark would drop late events instead.
     """
     rows = events.where(C.enriched_ok()).select(
-        *S.V2_FIELDS, F.unix_micros("rowtime").alias("rowtime_us"), C.is_terminal().alias("ends"),
-        F.xxhash64("order_id").alias("order_hash"), F.xxhash64(*S.V2_FIELDS, F.lit(1)).alias("event_hash"))
-    grouped = rows.withColumn("orders", F.pmod("order_hash", F.lit(GROUPS))).groupBy("orders")
+        *S.V2_FIELDS, F.unix_micros("rowtime").alias("rowtime_us"), F.pmod(F.xxhash64("order_id"), F.lit(GROUPS)).alias("orders"))
+    # Hashes do not compress, so they are computed after the shuffle.
+    grouped = rows.repartition("orders").select(
+        "*", C.is_terminal().alias("ends"), F.xxhash64("order_id").alias("order_hash"),
+        F.xxhash64(*S.V2_FIELDS, F.lit(1)).alias("event_hash")).groupBy("orders")
 
     def pass_on(key, frames, state):
         import numpy as np

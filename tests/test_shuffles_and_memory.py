@@ -84,3 +84,10 @@ def test_a_session_may_allow_more_open_files(spark, default_files):
     sinks.write_unsorted(spark)
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "100"
     spark.conf.unset("spark.sql.maxConcurrentOutputFileWriters")
+
+
+def test_the_tracker_shuffles_no_hashes(spark, sf001):
+    query = OT.new_events(SQ.read_events_stream(spark, sf001))
+    plan = query._jdf.queryExecution().analyzed().toString()
+    shuffled = plan[plan.index("RepartitionByExpression"):]
+    assert "event_hash" in plan and "event_hash" not in shuffled and "order_hash" not in shuffled
