@@ -23,9 +23,16 @@ def checked_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def dedupe_events(df: DataFrame) -> DataFrame:
-    """One row per distinct event (all columns but rowtime, NULLs equal), with its first arrival and copy count."""
+    """One row per distinct event (all columns but rowtime, NULLs equal), with its first arrival and copy count.
+
+    Copies are put next to each other by a sort after the shuffle. As most events have no copy, a grouped aggregate
+    would hold nearly every row in memory before the shuffle, and again after it.
+    """
     keys = list(S.V2_FIELDS)
-    return df.groupBy(*keys).agg(F.min("rowtime").alias("rowtime"), F.count(F.lit(1)).alias("copies"))
+    same = Window.partitionBy(*keys)
+    arrivals = df.select(*keys, "rowtime", F.row_number().over(same.orderBy("rowtime")).alias("arrival"),
+                         F.count(F.lit(1)).over(same).alias("copies"))
+    return arrivals.where(F.col("arrival") == 1).drop("arrival")
 
 
 def order_attribute_conflicts(df: DataFrame) -> DataFrame:

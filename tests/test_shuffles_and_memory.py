@@ -56,6 +56,13 @@ def test_merging_a_batch_shuffles_nothing(spark, tmp_path):
     assert sorted(ST.read_status(spark, str(tmp_path)).collect()) == sorted(expected.collect())
 
 
+def test_copies_are_counted_without_a_hash_table(spark):
+    twice = [event("A", "FAC-001", None, "ORDER_CREATED", 1.0, at(0), rowtime=at(m)) for m in (7, 3, 5)]
+    found = Q.dedupe_events(frame(spark, [*twice, event("B", None, None, None, 1.0, at(0))]))
+    assert "HashAggregate" not in _plan(found)
+    assert {(r.order_id, r.rowtime.minute, r.copies) for r in found.collect()} == {("A", 3, 3), ("B", 0, 1)}
+
+
 @pytest.fixture
 def default_files(spark):
     """The session as it is before any job has run."""
