@@ -59,38 +59,44 @@ def average_order_value(enriched: DataFrame) -> DataFrame:
     )
 
 
-#: Lags are first counted by ranges of this size, in milliseconds.
-LAG_RANGE_MS = 60_000
+#: Lags are counted by day, then by minute and then one by one, in milliseconds.
+LAG_RANGES_MS = (86_400_000, 60_000, 1)
 
 
-def percentile_by_rank(counts: DataFrame, key: str, value: str, share: float, width: int) -> DataFrame:
-    """The exact percentile of ``value`` per ``key`` (linear interpolation) as ``percentile``.
+def percentile_by_rank(rows: DataFrame, key: str, value: str, share: float, widths: tuple[int, ...]) -> DataFrame:
+    """The exact percentile of the whole numbers ``value`` per ``key`` (linear interpolation) as ``percentile``.
 
-    ``counts`` has one row per key and value with its number ``n``. Values are counted by ranges of ``width``
-    first; only the ranges that hold the wanted ranks are looked into, so no task holds all values of a key.
+    Values are counted by ranges of the first of ``widths``; only the ranges that hold the wanted ranks are counted by the
+    next width, and so on down to 1. So no task holds all values of a key, or more counts than a range has parts.
+    Each width reads ``rows`` once more. Every width must be a multiple of the next.
     """
-    counts = counts.select(key, value, "n", F.floor(F.col(value) / width).alias("range"))
-    before = Window.partitionBy(key).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = counts.groupBy(key, "range").agg(F.sum("n").alias("in_range")).select(
-        key, "range", "in_range", F.coalesce(F.sum("in_range").over(before), F.lit(0)).alias("before"),
-        (share * (F.sum("in_range").over(Window.partitionBy(key)) - 1)).alias("rank"))
-    wanted = ranges.where((F.col("before") <= F.ceil("rank")) & (F.col("before") + F.col("in_range") > F.floor("rank")))
-    so_far = Window.partitionBy(key, "range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    placed = counts.join(wanted, [key, "range"]).withColumn("end", F.col("before") + F.sum("n").over(so_far))
+    wanted = rows.groupBy(key).agg((share * (F.count("*") - 1)).alias("rank")).select(
+        key, F.lit(0).cast("long").alias("within"), F.lit(0).cast("long").alias("before"), "rank")
+    within = F.lit(0).cast("long")
+    earlier = Window.partitionBy(key, "within").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    for width in widths:
+        start = F.col(value) - F.pmod(F.col(value), F.lit(width))
+        # One or two ranges per key are wanted, few enough for every task to hold.
+        counts = rows.select(key, within.alias("within"), start.alias("range")).join(F.broadcast(wanted), [key, "within"]).groupBy(
+            key, "within", "before", "rank", "range").agg(F.count("*").alias("n"))
+        wanted = counts.withColumn("before", F.col("before") + F.coalesce(F.sum("n").over(earlier), F.lit(0))).where(
+            (F.col("before") <= F.ceil("rank")) & (F.col("before") + F.col("n") > F.floor("rank"))).select(
+            key, F.col("range").alias("within"), "before", "rank", "n")
+        within = start
 
     def at(rank: Column) -> Column:
-        return F.min(F.when(F.col("end") > rank, F.col(value)))
+        return F.min(F.when(F.col("before") + F.col("n") > rank, F.col("within")))
 
-    return placed.groupBy(key).agg(at(F.floor("rank")).alias("low"), at(F.ceil("rank")).alias("high"), F.first("rank").alias("rank")).select(
+    return wanted.groupBy(key).agg(at(F.floor("rank")).alias("low"), at(F.ceil("rank")).alias("high"), F.first("rank").alias("rank")).select(
         key, (F.col("low") + (F.col("high") - F.col("low")) * (F.col("rank") - F.floor("rank"))).alias("percentile"))
 
 
 def _lag_summary(enriched: DataFrame, observed: str, *more: Column) -> DataFrame:
-    """Events, mean, 95th percentile and maximum of the lag per facility, all from the number of events per lag."""
-    counts = enriched.groupBy("facility_id", C.arrival_lag_ms(observed).alias("lag_ms")).agg(F.count("*").alias("n"))
-    summed = counts.groupBy("facility_id").agg(
-        F.sum("n").alias("events"), (F.sum(F.col("lag_ms") * F.col("n")) / F.sum("n")).alias("mean_ms"), F.max("lag_ms").alias("max_ms"), *more)
-    p95 = percentile_by_rank(counts, "facility_id", "lag_ms", 0.95, LAG_RANGE_MS).withColumnRenamed("percentile", "p95_ms")
+    """Events, mean, 95th percentile and maximum of the lag per facility, and ``more`` aggregates of ``lag_ms``."""
+    lags = enriched.select("facility_id", C.arrival_lag_ms(observed).alias("lag_ms"))
+    summed = lags.groupBy("facility_id").agg(
+        F.count("*").alias("events"), (F.sum("lag_ms") / F.count("*")).alias("mean_ms"), F.max("lag_ms").alias("max_ms"), *more)
+    p95 = percentile_by_rank(lags, "facility_id", "lag_ms", 0.95, LAG_RANGES_MS).withColumnRenamed("percentile", "p95_ms")
     return summed.join(p95, "facility_id").select("facility_id", "events", "mean_ms", "p95_ms", *summed.columns[3:])
 
 
@@ -101,10 +107,8 @@ def latency_summary(enriched: DataFrame, observed: str = "processing_time") -> D
 
 def arrival_lag_by_facility(enriched: DataFrame, late_ms: int = 30_000) -> DataFrame:
     """Arrival lag per facility, with counts of late (over ``late_ms``) and early (negative) arrivals."""
-    def events(condition: Column, name: str) -> Column:
-        return F.sum(F.when(condition, F.col("n")).otherwise(0)).alias(name)
-
-    return _lag_summary(enriched, "rowtime", events(F.col("lag_ms") > late_ms, "late_events"), events(F.col("lag_ms") < 0, "early_events"))
+    return _lag_summary(enriched, "rowtime", F.count_if(F.col("lag_ms") > late_ms).alias("late_events"),
+                        F.count_if(F.col("lag_ms") < 0).alias("early_events"))
 
 
 def region_rollup(enriched: DataFrame, size: str = "5 minutes") -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from fulfilment.operators import lifecycle as L
 from fulfilment.operators import quality as Q
+from fulfilment.operators import reports as R
 from fulfilment.operators import status_table as ST
 from fulfilment.plans import core, landing, reports
 from fulfilment.sources import sinks
@@ -63,6 +64,32 @@ def test_copies_are_counted_without_a_hash_table(spark):
     assert {(r.order_id, r.rowtime.minute, r.copies) for r in found.collect()} == {("A", 3, 3), ("B", 0, 1)}
 
 
+def _shuffled_rows(spark, action) -> int:
+    """Rows that the jobs of ``action`` wrote to shuffles."""
+    context = spark.sparkContext
+    context.setJobGroup("counted", "count shuffled rows")
+    try:
+        action()
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        stages = {s for job in tracker.getJobIdsForGroup("counted") for s in tracker.getJobInfo(job).stageIds}
+        return sum(store.lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_latencies_are_summed_up_before_they_are_shuffled(spark):
+    """Made-up events, each an hour later after its event time than the one before, so that no two latencies agree."""
+    hours = [event("A", "FAC-001", None, "ORDER_CREATED", 1.0, at(0), rowtime=at(60 * i)) for i in range(3000)]
+    found = []
+    shuffled = _shuffled_rows(spark, lambda: found.extend(R.latency_summary(frame(spark, hours), "rowtime").collect()))
+    (row,) = found
+    hour = 3_600_000
+    assert (row.events, row.mean_ms, row.max_ms) == (3000, 1499.5 * hour, 2999 * hour)
+    assert row.p95_ms == pytest.approx(2849.05 * hour)
+    assert shuffled < 1500
+
+
 @pytest.fixture
 def default_files(spark):
     """The session as it is before any job has run."""
