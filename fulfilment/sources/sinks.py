@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-#: A task keeps at most this many files open; rows for further ones are sorted first.
-OPEN_FILES = 32
+#: A task keeps at most this many files open; rows for further ones are sorted first. Enough for a year written by day.
+OPEN_FILES = 400
 
 
 def write_unsorted(spark: SparkSession) -> None:

@@ -113,6 +113,13 @@ def test_partitions_and_buckets_are_written_unsorted(spark, sf001, default_files
     assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) == sinks.OPEN_FILES
 
 
+def test_a_year_by_day_is_written_unsorted(spark, default_files, tmp_path):
+    year = [event("A", "FAC-001", None, "ORDER_CREATED", 1.0, at(1440 * i)) for i in range(366)]
+    landing.land_by_day(frame(spark, year).coalesce(1), str(tmp_path / "events"), "rowtime")
+    assert len(list((tmp_path / "events").glob("day=*/*.parquet"))) == 366
+    assert int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")) >= 366
+
+
 def test_a_session_may_allow_more_open_files(spark, default_files):
     spark.conf.set("spark.sql.maxConcurrentOutputFileWriters", 100)
     sinks.write_unsorted(spark)
