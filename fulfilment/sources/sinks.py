@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 #: A task keeps at most this many files open; rows for further ones are sorted first. Enough for a year written by day.
 OPEN_FILES = 400
 
+#: Rows of one landed file. A file's rows are read by one task, whatever the size of the pieces that files are read in.
+ROWS_PER_FILE = 500_000
+
 
 def write_unsorted(spark: SparkSession) -> None:
     """Let the session write to partitions and buckets without sorting: a task keeps the files open that its rows go to.
@@ -32,7 +35,7 @@ def write_bucketed(df: DataFrame, table: str, path: str, buckets: int, key: str
                    mode: str = "append", partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as a Parquet table at ``path`` with ``buckets`` hash buckets on ``key``,
     optionally partitioned (each partition bucketed the same way)."""
-    w = df.write.mode(mode).format("parquet")
+    w = df.write.mode(mode).format("parquet").option("maxRecordsPerFile", ROWS_PER_FILE)
     if partition_by:
         w = w.partitionBy(*partition_by)
     write_unsorted(df.sparkSession)

@@ -8,6 +8,8 @@ processing-time trigger.
 
 from __future__ import annotations
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,9 +19,9 @@ from fulfilment.functions import columns as C
 from fulfilment.operators import enrich as E
 from fulfilment.operators import lifecycle as L
 from fulfilment.operators import windows as W
-from fulfilment.session import new_run_dir
+from fulfilment.session import new_run_dir, tasks_by_size
 from fulfilment.sources import sinks
-from fulfilment.sources.tables import as_topic_records, read_landed, read_stream_table, read_table
+from fulfilment.sources.tables import as_topic_records, read_landed, read_order_events, read_stream_table, read_table
 from fulfilment.streaming import order_tracker as OT
 from fulfilment.streaming import queries as Q
 from fulfilment.streaming import stall_alerts as SA
@@ -35,14 +37,16 @@ def stream_enrich(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_facility_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_facility_metrics")
     enriched = E.enrich(Q.read_events_stream(spark, source_dir))
-    Q.await_all([Q.start_facility_metrics(enriched, run)])
+    with tasks_by_size(read_order_events(spark, source_dir)):
+        Q.await_all([Q.start_facility_metrics(enriched, run)])
     return read_landed(spark, f"{run}/facility_metrics", S.FACILITY_METRICS)
 
 
 def stream_ml_features(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream_ml_features")
     enriched = E.enrich(Q.read_events_stream(spark, source_dir))
-    Q.await_all([Q.start_ml_features(enriched, run)])
+    with tasks_by_size(read_order_events(spark, source_dir)):
+        Q.await_all([Q.start_ml_features(enriched, run)])
     return read_landed(spark, f"{run}/ml_features", S.ML_FEATURES)
 
 
@@ -57,9 +61,10 @@ def run_pipeline(spark: SparkSession, events: DataFrame, out_dir: str, trigger:
     if bounded:
         Q.await_all(enrich_queries)
     enriched = Q.stream_enriched(spark, out_dir)
-    downstream = [Q.start_facility_metrics(enriched, out_dir, trigger), Q.start_ml_features(enriched, out_dir, trigger)]
-    if bounded:
-        Q.await_all(downstream)
+    with tasks_by_size(Q.read_enrichment(spark, out_dir)) if bounded else nullcontext():
+        downstream = [Q.start_facility_metrics(enriched, out_dir, trigger), Q.start_ml_features(enriched, out_dir, trigger)]
+        if bounded:
+            Q.await_all(downstream)
     return enrich_queries + downstream
 
 

@@ -24,7 +24,7 @@ from fulfilment import schemas as S
 from fulfilment.functions import columns as C
 from fulfilment.operators import enrich as E
 from fulfilment.operators import windows as W
-from fulfilment.sources.sinks import write_unsorted
+from fulfilment.sources.sinks import ROWS_PER_FILE, write_unsorted
 
 WATERMARK = "30 seconds"
 
@@ -38,7 +38,8 @@ def _trigger(writer, trigger: str | None):
 def write_files(df: DataFrame, path: str, checkpoint: str, trigger: str | None = "availableNow",
                 partition_by: tuple[str, ...] = (), name: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet folder through the exactly-once file sink."""
-    w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    w = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option(
+        "maxRecordsPerFile", ROWS_PER_FILE)
     if partition_by:
         w = w.partitionBy(*partition_by)
     if name:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 import pytest
 
+from fulfilment import session
 from fulfilment.operators import lifecycle as L
 from fulfilment.operators import quality as Q
 from fulfilment.operators import reports as R
@@ -132,3 +134,13 @@ def test_the_tracker_shuffles_no_hashes(spark, sf001):
     plan = query._jdf.queryExecution().analyzed().toString()
     shuffled = plan[plan.index("RepartitionByExpression"):]
     assert "event_hash" in plan and "event_hash" not in shuffled and "order_hash" not in shuffled
+
+
+def test_streamed_windows_are_kept_in_more_partitions_for_more_events(spark, sf001, monkeypatch, tmp_path):
+    monkeypatch.setattr(session, "EVENTS_PER_TASK", 250)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    queries = streaming.run_pipeline(spark, SQ.read_events_stream(spark, sf001), str(tmp_path))
+    expected = math.ceil(SQ.read_enrichment(spark, str(tmp_path)).count() / 250)
+    assert expected > int(before)
+    assert [q.lastProgress["stateOperators"][0]["numShufflePartitions"] for q in queries[1:]] == [expected] * 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
