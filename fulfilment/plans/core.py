@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fulfilment import schemas as S
 from fulfilment.operators import enrich as E
 from fulfilment.operators import windows as W
-from fulfilment.session import new_run_dir
+from fulfilment.session import new_run_dir, tasks_by_size
 from fulfilment.sources import sinks
 from fulfilment.sources.tables import read_landed, read_order_events
 
@@ -74,8 +74,9 @@ def facility_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Facility metrics per 5-minute arrival window, landed in 3 key buckets."""
     run = new_run_dir(spark, "facility_metrics")
     metrics = E.conform(W.facility_metrics(enriched_events(spark, source_dir)), S.FACILITY_METRICS)
-    sinks.write_bucketed(metrics, sinks.table_name("facility_metrics", run), f"{run}/facility_metrics",
-                         METRICS_BUCKETS)
+    with tasks_by_size(read_order_events(spark, source_dir)):
+        sinks.write_bucketed(metrics, sinks.table_name("facility_metrics", run), f"{run}/facility_metrics",
+                             METRICS_BUCKETS)
     return read_landed(spark, f"{run}/facility_metrics", S.FACILITY_METRICS)
 
 
@@ -113,7 +114,8 @@ def ml_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rolling features per 15-minute window sliding every 5, flag raised by a healthy entry into processing; landed in 3 buckets."""
     run = new_run_dir(spark, "ml_features")
     feats = E.conform(W.ml_features(enriched_events(spark, source_dir)), S.ML_FEATURES)
-    sinks.write_bucketed(feats, sinks.table_name("ml_features", run), f"{run}/ml_features", FEATURES_BUCKETS)
+    with tasks_by_size(read_order_events(spark, source_dir)):
+        sinks.write_bucketed(feats, sinks.table_name("ml_features", run), f"{run}/ml_features", FEATURES_BUCKETS)
     return read_landed(spark, f"{run}/ml_features", S.ML_FEATURES)
 
 

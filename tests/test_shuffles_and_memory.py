@@ -144,3 +144,20 @@ def test_streamed_windows_are_kept_in_more_partitions_for_more_events(spark, sf0
     assert expected > int(before)
     assert [q.lastProgress["stateOperators"][0]["numShufflePartitions"] for q in queries[1:]] == [expected] * 2
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_metrics_and_features_are_written_from_more_partitions_for_more_events(spark, sf001, monkeypatch):
+    monkeypatch.setattr(session, "EVENTS_PER_TASK", 250)
+    before, found, write = spark.conf.get("spark.sql.shuffle.partitions"), {}, sinks.write_bucketed
+
+    def spy(df, table, path, *args, **kwargs):
+        found[path.rsplit("/", 1)[1]] = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        write(df, table, path, *args, **kwargs)
+
+    monkeypatch.setattr(sinks, "write_bucketed", spy)
+    report = landing.bucketed_write(spark, sf001)
+    events = report.where("output = 'enriched_events'").selectExpr("sum(rows)").first()[0]
+    expected = math.ceil(events / 250)
+    assert expected > int(before)
+    assert found == {"enriched_events": int(before), "facility_metrics": expected, "ml_features": expected}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
