@@ -28,6 +28,10 @@ from fulfilment.llm.components import connected_components
 
 #: Counters that estimate how many texts hold a shingle (4 MB, whatever the number of texts), in rows of so many.
 COUNTERS, ROW = 1 << 20, 1 << 14
+#: Bytes of text that are hashed together.
+PIECE = 1 << 19
+#: Words of more bytes are hashed one by one.
+LONG_WORD = 64
 #: The most shingles that two prefixes may have to share.
 MOST_SHARED = 4
 #: What comparing two texts adds to the cost of listing them together: few of the listed pairs are compared.
@@ -42,43 +46,105 @@ BROADCAST_KEYS = 1_000_000
 KEY = "struct<hi:long,lo:long>"
 
 
+def lower_case(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "replace").lower()
+
+
 def split_words(text: str | None) -> list[bytes]:
-    return (text or "").encode("utf-8", "replace").lower().split()
+    return lower_case(text).split()
 
 
-def text_key(words: list[bytes]) -> dict[str, int]:
-    """128 bits that stand for the words in order."""
+def text_keys(texts: list[bytes]):
+    """A row of two 64-bit numbers for each lower-cased text, which stand for its words in order."""
     from hashlib import md5
 
-    digest = md5(b" ".join(words), usedforsecurity=False).digest()
-    return {"hi": int.from_bytes(digest[:8], "little", signed=True), "lo": int.from_bytes(digest[8:], "little", signed=True)}
+    import numpy as np
 
+    digests = [md5(b" ".join(text.split()), usedforsecurity=False).digest() for text in texts]
+    return np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
 
-class WordHashes(dict):
-    """64-bit hashes of words, remembered up to a bound."""
 
-    def __missing__(self, word: bytes) -> int:
-        from xxhash import xxh3_64_intdigest
+def _pieces(batches, column: int):
+    """Slices of Arrow batches with their lower-cased texts: ``PIECE`` bytes of them, beside the first text."""
+    import numpy as np
 
-        if len(self) > 200_000:
-            self.clear()
-        value = self[word] = xxh3_64_intdigest(word)
-        return value
+    for batch in batches:
+        texts = [lower_case(text) for text in batch.column(column).to_pylist()]
+        piece = np.cumsum([len(text) for text in texts]) // PIECE
+        starts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), len(texts)]
+        for start, end in zip(starts, starts[1:]):
+            if start < end:
+                yield batch.slice(start, end - start), texts[start:end]
 
 
-def shingle_hashes(words: list[bytes], n: int, hashes: WordHashes):
-    """The distinct shingles of a text as sorted 64-bit hashes."""
+def mixed(values):
+    """Spreads every bit of 64-bit numbers over all bits, one to one."""
     import numpy as np
 
-    if not words:
-        return np.zeros(0, np.uint64)
-    h = np.array([hashes[w] for w in words], np.uint64)
-    size = min(n, len(h))
-    out = np.zeros(len(h) - size + 1, np.uint64)
-    for i in range(size):  # mixes after every word, so that their order matters
-        out = (out ^ h[i:len(h) - size + 1 + i]) * np.uint64(0x9E3779B97F4A7C15)
-        out ^= out >> np.uint64(29)
-    return np.unique(out)
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        values = (values ^ (values >> np.uint64(33))) * np.uint64(factor)
+    return values ^ (values >> np.uint64(33))
+
+
+def ranges(starts, sizes):
+    """The positions ``start`` to ``start + size - 1`` of every range, one range after the other."""
+    import numpy as np
+
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
+def word_hashes(texts: list[bytes]):
+    """The words of lower-cased texts as 64-bit hashes, and the number of words in each text."""
+    import numpy as np
+    from xxhash import xxh3_64_intdigest
+
+    joined = b" ".join([*texts, b" " * 8])  # eight bytes can be read from any place in a word
+    spaces = np.zeros(256, bool)
+    spaces[list(b" \t\n\r\v\f")] = True
+    outside = np.concatenate([[True], spaces[np.frombuffer(joined, np.uint8)]])
+    edges = np.flatnonzero(outside[1:] != outside[:-1])
+    starts, sizes = edges[::2], edges[1::2] - edges[::2]
+
+    eight = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,))
+    masks = np.array([(1 << 8 * k) - 1 for k in range(9)], np.uint64)
+    hashes = sizes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    for at in range(0, LONG_WORD, 8):
+        more = np.flatnonzero(sizes > at)
+        if not len(more):
+            break
+        hashes[more] = mixed(hashes[more] ^ (eight[starts[more] + at] & masks[np.minimum(sizes[more] - at, 8)]))
+    for i in np.flatnonzero(sizes > LONG_WORD):
+        hashes[i] = xxh3_64_intdigest(joined[starts[i]:starts[i] + sizes[i]])
+    ends = np.searchsorted(starts, np.cumsum([len(text) + 1 for text in texts]))
+    return hashes, np.diff(ends, prepend=0)
+
+
+def shingle_hashes(texts: list[bytes], n: int):
+    """The shingles of lower-cased texts as 64-bit hashes, repeats included, and their number in each text."""
+    import numpy as np
+
+    words, counts = word_hashes(texts)
+    found = np.where(counts > 0, np.maximum(counts - n + 1, 1), 0)
+    at, sizes = ranges(np.cumsum(counts) - counts, found), np.repeat(np.minimum(counts, n), found)
+    words, out = np.append(words, np.zeros(n, np.uint64)), np.zeros(len(at), np.uint64)
+    for i in range(min(n, counts.max(initial=0))):  # mixes after every word, so that their order matters
+        longer = (out ^ words[at + i]) * np.uint64(0x9E3779B97F4A7C15)
+        longer ^= longer >> np.uint64(29)
+        out = np.where(i < sizes, longer, out)
+    return out, found
+
+
+def distinct(values, counts):
+    """The distinct values of each text in ascending order, and their number in each text."""
+    import numpy as np
+
+    ends = np.cumsum(counts)
+    for start, end in zip((ends - counts).tolist(), ends.tolist()):
+        values[start:end].sort()
+    new = np.append(True, values[1:] != values[:-1])[:len(values)]
+    new[(ends - counts)[counts > 0]] = True
+    before = np.append(0, np.cumsum(new))
+    return values[new], before[ends] - before[ends - counts]
 
 
 def shingles(words: list[bytes], n: int) -> set:
@@ -96,25 +162,13 @@ def _survey(docs: DataFrame, n: int) -> DataFrame:
         import numpy as np
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        arrow, hashes, counters = to_arrow_schema(schema), WordHashes(), np.zeros(COUNTERS, np.uint32)
-        waiting, held = [], 0
-        for batch in batches:
-            keys, sizes = [], []
-            for text in batch.column(2).to_pylist():
-                words = split_words(text)
-                found = shingle_hashes(words, n, hashes)
-                keys.append(text_key(words))
-                sizes.append(len(found))
-                waiting.append((found % np.uint64(COUNTERS)).astype(np.int64))
-                held += len(found)
-                if held > COUNTERS:
-                    counters += np.bincount(np.concatenate(waiting), minlength=COUNTERS).astype(np.uint32)
-                    waiting, held = [], 0
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(keys, arrow.field("key").type),
-                                              pa.array(sizes, pa.int64()), pa.nulls(len(keys), pa.int32()),
-                                              pa.nulls(len(keys), pa.binary())], schema=arrow)
-        if waiting:
-            counters += np.bincount(np.concatenate(waiting), minlength=COUNTERS).astype(np.uint32)
+        arrow, counters = to_arrow_schema(schema), np.zeros(COUNTERS, np.uint32)
+        for batch, texts in _pieces(batches, 2):
+            found, sizes = distinct(*shingle_hashes(texts, n))
+            np.add.at(counters, (found % np.uint64(COUNTERS)).astype(np.int64), np.uint32(1))
+            keys = pa.StructArray.from_arrays([pa.array(x) for x in text_keys(texts).T], fields=list(arrow.field("key").type))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), keys, pa.array(sizes, pa.int64()),
+                                              pa.nulls(len(texts), pa.int32()), pa.nulls(len(texts), pa.binary())], schema=arrow)
         parts = [(i, part) for i, part in enumerate(counters.reshape(-1, ROW)) if part.any()]
         yield pa.RecordBatch.from_arrays(
             [pa.nulls(len(parts), t) for t in arrow.types[:4]]
@@ -141,6 +195,18 @@ def _sum_counters(rows: DataFrame) -> dict[int, bytes]:
     return {r["row"]: bytes(r["counters"]) for r in added.collect()}
 
 
+def _by_rarity(counters: dict[int, bytes]):
+    """The place of each counter among all, from low to high, and the counters in that order."""
+    import numpy as np
+
+    table, place = np.zeros(COUNTERS, np.int64), np.zeros(COUNTERS, np.uint32)
+    for row, part in counters.items():
+        table[row * ROW:(row + 1) * ROW] = np.frombuffer(part, np.int64)
+    order = np.argsort(table, kind="stable")
+    place[order] = np.arange(COUNTERS)
+    return place, table[order]
+
+
 def _prefixes(texts: DataFrame, n: int, percent: int, counters: dict[int, bytes]) -> DataFrame:
     """A row per prefix shingle: the text's key, number of shingles, the shingle's place and how many must be shared."""
     import pyarrow as pa
@@ -152,46 +218,31 @@ def _prefixes(texts: DataFrame, n: int, percent: int, counters: dict[int, bytes]
         import numpy as np
         from pyspark.sql.pandas.types import to_arrow_schema
 
-        arrow, hashes = to_arrow_schema(schema), WordHashes()
-        table = np.zeros(COUNTERS, np.uint64)
-        for row, part in shared.value.items():
-            table[row * ROW:(row + 1) * ROW] = np.frombuffer(part, np.uint64)
-        usual = float(table.mean())  # what a counter holds anyway, from shingles that share it
+        arrow, (place, table) = to_arrow_schema(schema), _by_rarity(shared.value)
+        usual = int(table.mean())  # what a counter holds anyway, from shingles that share it
+        rest = np.uint64(2**64 // COUNTERS)  # hashes that share a counter
         entry = arrow.field("entry").type
-        for batch in batches:
-            his, los, sizes, counts, places, tokens, parts, musts = [], [], [], [], [], [], [], []
-            for text in batch.column(0).to_pylist():
-                words = split_words(text)
-                found = shingle_hashes(words, n, hashes)
-                if not len(found):
-                    continue
-                often = table[(found % np.uint64(COUNTERS)).astype(np.int64)]
-                least = -(-percent * len(found) // 100)
-                order = np.lexsort((found, often))[:len(found) - least + min(MOST_SHARED, least)]
-                often = often[order].astype(float)
-                cost = np.cumsum(np.maximum(often - usual, 0))
-                first = len(found) - least
-                # Every listed text is looked at; about one in m of them shares m shingles and is compared.
-                m = 1 + int(np.argmin([cost[first + k] * (1 + COMPARING / (k + 1)) for k in range(len(order) - first)]))
-                order, often = order[:first + m], often[:first + m]
-                key = text_key(words)
-                his.append(key["hi"])
-                los.append(key["lo"])
-                sizes.append(len(found))
-                musts.append(m)
-                counts.append(len(order))
-                places.append(np.arange(len(order), dtype=np.int32))
-                tokens.append(found[order].view(np.int64))
-                lists = np.maximum(1, np.ceil((often - 2 * usual) / LIST)).astype(np.int64)
-                parts.append(np.where(lists > 1, key["lo"] % lists, WHOLE).astype(np.int32))
-            if not counts:
-                continue
-            hi, lo = (pa.array(np.repeat(np.array(x, np.int64), counts)) for x in (his, los))
-            size, must = (pa.array(np.repeat(np.array(x, np.int32), counts)) for x in (sizes, musts))
-            key = pa.StructArray.from_arrays([hi, lo], fields=list(entry.field("key").type))
-            entries = pa.StructArray.from_arrays([key, size, pa.array(np.concatenate(places)), must], fields=list(entry))
+        for _, texts in _pieces(batches, 0):
+            found, counts = shingle_hashes(texts, n)
+            # The counter's place among all, then the rest of the hash: as numbers, these run from rare to frequent.
+            found, counts = distinct(place[(found % np.uint64(COUNTERS)).astype(np.int64)] * rest + found // np.uint64(COUNTERS), counts)
+            often = table[(found // rest).astype(np.int64)]
+            cost = np.append(0, np.cumsum(np.maximum(often - usual, 0)))
+            starts, least = np.cumsum(counts) - counts, -(-percent * counts // 100)
+            first = counts - least
+            # Every listed text is looked at; about one in m of them shares m shingles and is compared.
+            costs = [(cost[starts + first + np.minimum(k + 1, least)] - cost[starts]) * (1 + COMPARING / (k + 1))
+                     for k in range(MOST_SHARED)]
+            m = 1 + np.argmin([np.where(k < least, c, np.inf) for k, c in enumerate(costs)], axis=0)
+            sizes = np.where(counts > 0, first + m, 0)
+            at, text = ranges(starts, sizes), np.repeat(np.arange(len(texts)), sizes)
+            keys, lists = text_keys(texts)[text], np.maximum(1, -(-(often[at] - 2 * usual) // LIST))
+            key = pa.StructArray.from_arrays([pa.array(x) for x in keys.T], fields=list(entry.field("key").type))
+            entries = pa.StructArray.from_arrays(
+                [key, *(pa.array(x.astype(np.int32)) for x in (counts[text], at - starts[text], m[text]))], fields=list(entry))
+            parts = np.where(lists > 1, keys[:, 1] % lists, WHOLE).astype(np.int32)
             yield from pa.Table.from_arrays(
-                [pa.array(np.concatenate(tokens)), pa.array(np.concatenate(parts)), entries], schema=arrow).to_batches(100_000)
+                [pa.array(found[at].view(np.int64)), pa.array(parts), entries], schema=arrow).to_batches(100_000)
 
     return texts.mapInArrow(in_slices(prefixes), schema)
 

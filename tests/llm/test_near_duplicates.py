@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import sys
 
 import pytest
 from fulfilment.llm import near_duplicates as N
@@ -84,3 +85,27 @@ def test_text_with_many_copies_keeps_its_near_duplicates(spark):
         rows += [" ".join(words)] * (N.LIST + 500) + [" ".join([*words, "more"])]
     docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
     assert N.near_duplicates(docs).select("component_id").distinct().count() == 8
+
+
+def test_hashes_tell_shingles_apart():
+    odd = [b"", b" ", b"a", b"a\0", b"a\0\0 a", b"c\0", b"`", b"x" * 64, b"x" * 65, b"x" * 65 + b" " + b"x" * 64 + b"y", b"a b c",
+           b"a b c d e a b c d e", b"\x1c\x85 \x0b\xa0z", b"", "é ü".encode()]
+    for n in (1, 2, 4):
+        sets = [N.shingles(text.split(), n) for text in odd]
+        hashes, counts = N.distinct(*N.shingle_hashes(odd, n))
+        assert counts.tolist() == [len(x) for x in sets]
+        assert len(set(hashes.tolist())) == len(set().union(*sets))
+
+
+def test_hashing_takes_no_python_step_per_word():
+    def calls(words):
+        text, seen = " ".join(f"w{i:05}" for i in range(words)).encode(), []
+        sys.setprofile(lambda frame, event, arg: seen.append(event))
+        try:
+            N.distinct(*N.shingle_hashes([text], 4))
+        finally:
+            sys.setprofile(None)
+        return len(seen)
+
+    calls(10)  # imports
+    assert calls(20_000) == calls(20)
