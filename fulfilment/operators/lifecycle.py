@@ -28,6 +28,17 @@ BREACH_MINUTES = 8
 SLICE_MS = 4 * 3_600_000
 
 
+def _in_slices(df: DataFrame) -> DataFrame:
+    """Enriched rows with ``seq``, those of an order within a ``slice`` of event time in one task."""
+    return df.where(C.enriched_ok()).withColumn("slice", F.floor(F.col("event_timestamp") / F.lit(SLICE_MS))).repartition(
+        "order_id", "slice").withColumn("seq", C.lifecycle_sequence())
+
+
+def status_events(df: DataFrame) -> DataFrame:
+    """What :func:`order_status` reads of every enriched event, copies kept once without sorting the events."""
+    return _in_slices(df).select("order_id", "slice", "seq", "order_state", "facility_id", "event_timestamp").distinct()
+
+
 def lifecycle_events(df: DataFrame) -> DataFrame:
     """Enriched rows with redelivered and retried copies (equal but for rowtime) kept once.
 
@@ -35,8 +46,7 @@ def lifecycle_events(df: DataFrame) -> DataFrame:
     next to each other. What follows finds most orders whole and in sequence: aggregates per order send few rows on,
     neighbours need no further shuffle. An order with very many events is spread over as many tasks as it has slices.
     """
-    sliced = df.where(C.enriched_ok()).withColumn("slice", F.floor(F.col("event_timestamp") / F.lit(SLICE_MS))).repartition(
-        "order_id", "slice").withColumn("seq", C.lifecycle_sequence())
+    sliced = _in_slices(df)
     # With the order id, these two hold all columns but rowtime.
     event = ("seq", "order_state")
     in_sequence = Window.partitionBy("order_id", "slice").orderBy(*event)

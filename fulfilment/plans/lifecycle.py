@@ -85,7 +85,7 @@ FROM ordered GROUP BY order_id
 
 
 def order_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return L.order_status(L.lifecycle_events(read_order_events(spark, source_dir)))
+    return L.order_status(L.status_events(read_order_events(spark, source_dir)))
 
 
 STALL_EPISODES_SQL = LIFECYCLE_CTE + _EPISODES_CTE + """
